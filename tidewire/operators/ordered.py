@@ -61,24 +61,31 @@ def count_at_or_above(keys: DataFrame, thresholds: DataFrame, group: list[str],
     key is ever paired with more than the thresholds of its own bucket.
     """
     lowest = F.lit(-(1 << 62)).cast("long")
-    t = (thresholds.select(*ids, *group, F.coalesce(F.col(threshold).cast("long"), lowest).alias("_thr"))
+    t = (thresholds.select(*[F.col(i).alias(f"_id_{i}") for i in ids],
+                           *[F.col(g).alias(f"_g_{g}") for g in group],
+                           F.coalesce(F.col(threshold).cast("long"), lowest).alias("_thr"))
          .withColumn("_tb", F.shiftright(F.col("_thr"), bucket_bits)))
     t = broadcast_if_small(t)
-    k = keys.select(*group, F.col(order).cast("long").alias("_ord")) \
-        .withColumn("_kb", F.shiftright(F.col("_ord"), bucket_bits))
-    hist = k.groupBy(*group, "_kb").agg(F.count(F.lit(1)).alias("_n"))
+    k = (keys.select(*[F.col(g).alias(f"_g_{g}") for g in group],
+                     F.col(order).cast("long").alias("_ord"))
+         .withColumn("_kb", F.shiftright(F.col("_ord"), bucket_bits)))
+    hist = k.groupBy(*[f"_g_{g}" for g in group], "_kb").agg(F.count(F.lit(1)).alias("_n"))
+    gcols = [f"_g_{g}" for g in group]
+    idcols = [f"_id_{i}" for i in ids]
 
-    def on_group(left: DataFrame, right: DataFrame):
+    def same_group(left: str, right: str):
         cond = None
-        for g in group:
-            c = left[g] == right[g]
+        for g in gcols:
+            c = F.col(f"{left}.{g}") == F.col(f"{right}.{g}")
             cond = c if cond is None else cond & c
         return cond
 
-    above = (t.join(hist, on_group(t, hist) & (hist["_kb"] > t["_tb"]))
-             .groupBy(*[t[i] for i in ids]).agg(F.sum("_n").alias("_above")))
-    edge = (k.join(t, on_group(k, t) & (k["_kb"] == t["_tb"]) & (k["_ord"] >= t["_thr"]))
-            .groupBy(*[t[i] for i in ids]).agg(F.count(F.lit(1)).alias("_edge")))
-    return (thresholds.select(*ids).join(above, ids, "left").join(edge, ids, "left")
-            .select(*ids, (F.coalesce("_above", F.lit(0)) + F.coalesce("_edge", F.lit(0)))
-                    .cast("long").alias(out)))
+    above = (t.alias("t").join(hist.alias("h"), same_group("t", "h") & (F.col("h._kb") > F.col("t._tb")))
+             .groupBy(*[F.col(f"t.{i}") for i in idcols]).agg(F.sum("h._n").alias("_above")))
+    edge = (k.alias("k").join(t.alias("t"), same_group("k", "t") & (F.col("k._kb") == F.col("t._tb"))
+                              & (F.col("k._ord") >= F.col("t._thr")))
+            .groupBy(*[F.col(f"t.{i}") for i in idcols]).agg(F.count(F.lit(1)).alias("_edge")))
+    base = thresholds.select(*[F.col(i).alias(f"_id_{i}") for i in ids])
+    total = (F.coalesce("_above", F.lit(0)) + F.coalesce("_edge", F.lit(0))).cast("long")
+    return (base.join(above, idcols, "left").join(edge, idcols, "left")
+            .select(*[F.col(f"_id_{i}").alias(i) for i in ids], total.alias(out)))
