@@ -132,12 +132,26 @@ FROM {_DISTINCT_SQL} WHERE value IS NOT NULL
 """
 
 
-def message_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Messages the record encoders cannot carry faithfully, with the reason."""
-    v = profile.validation_reasons(capture(spark, tables_dir))
-    return v.filter(F.col("reason").isNotNull()).select(
+def message_validation(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Check every message before encoding: messages the record encoders cannot
+    carry faithfully go to a quarantine folder with a reason, all others pass
+    on unchanged to a clean folder.  Returns the quarantine, read back."""
+    from tidewire.operators.dedup import distinct_messages
+    from tidewire.session import new_work_dir
+
+    root = work_dir or new_work_dir(spark, "message_validation")
+    cap = capture(spark, tables_dir)
+    v = profile.validation_reasons(cap)
+    bad = v.filter(F.col("reason").isNotNull()).select(
         F.col("topic").alias("src_topic"), F.col("partition").alias("src_partition"),
         F.col("offset").alias("src_offset"), "reason", "bytes")
+    bad.write.mode("errorifexists").parquet(f"{root}/quarantine")
+    held = spark.read.parquet(f"{root}/quarantine")
+    keys = held.select(F.col("src_topic").alias("topic"), F.col("src_partition").alias("partition"),
+                       F.col("src_offset").alias("offset"))
+    clean = distinct_messages(cap, MESSAGE_KEY).join(keys, MESSAGE_KEY, "left_anti")
+    clean.write.mode("errorifexists").parquet(f"{root}/clean")
+    return held
 
 
 MESSAGE_VALIDATION_SQL = f"""
@@ -152,15 +166,19 @@ SELECT * FROM (
 
 
 def capture_dedup(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Messages the capture holds more than once, with the number of copies.
+    """Messages the capture holds more than once, with the number of copies
+    and whether the copies are identical.
 
-    When ``out_dir`` is given, the de-duplicated capture (one row per message,
-    all columns) is written there as Parquet first.
+    The de-duplicated capture (one row per message, all columns) is written to
+    ``out_dir`` (default: a new folder under the checkpoint root) first, so
+    later jobs can read it instead of de-duplicating again.
     """
+    from tidewire.operators.dedup import distinct_messages
+    from tidewire.session import new_work_dir
+
     cap = capture(spark, tables_dir)
-    if out_dir is not None:
-        from tidewire.operators.dedup import distinct_messages
-        distinct_messages(cap, MESSAGE_KEY).write.mode("errorifexists").parquet(out_dir)
+    target = out_dir or new_work_dir(spark, "capture_dedup")
+    distinct_messages(cap, MESSAGE_KEY).write.mode("errorifexists").parquet(target)
     return profile.capture_copies(cap)
 
 

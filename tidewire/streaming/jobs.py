@@ -26,7 +26,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewire.functions.avro import framed, name_job_datum
@@ -37,18 +37,23 @@ from tidewire.operators.registry import RegistrySchema, registry_datum
 Transform = Callable[[DataFrame], DataFrame]
 
 
+LINEAGE = ["src_topic", "src_partition", "src_offset", "src_timestamp"]
+
+
 def source_texts(frame: DataFrame) -> DataFrame:
-    """src_topic, src_partition, src_offset and the decoded text of each message."""
+    """The lineage columns (source topic, partition, offset and timestamp) and
+    the decoded text of each message."""
     return frame.select(F.col("topic").alias("src_topic"),
                         F.col("partition").alias("src_partition"),
                         F.col("offset").alias("src_offset"),
+                        F.col("timestamp").alias("src_timestamp"),
                         decode_utf8("value").alias("text"))
 
 
 def prefix_transform(prefix: str = DEFAULT_PREFIX) -> Transform:
     def run(frame: DataFrame) -> DataFrame:
         t = source_texts(frame)
-        return t.select("src_topic", "src_partition", "src_offset",
+        return t.select(*LINEAGE,
                         prefix_text("text", prefix).alias("value"))
     return run
 
@@ -63,7 +68,7 @@ def mirror_transform() -> Transform:
 def json_transform(label: str) -> Transform:
     def run(frame: DataFrame) -> DataFrame:
         t = source_texts(frame)
-        return t.select("src_topic", "src_partition", "src_offset",
+        return t.select(*LINEAGE,
                         name_job_json("text", label).alias("value"))
     return run
 
@@ -71,7 +76,7 @@ def json_transform(label: str) -> Transform:
 def avro_transform(label: str) -> Transform:
     def run(frame: DataFrame) -> DataFrame:
         t = source_texts(frame)
-        return t.select("src_topic", "src_partition", "src_offset",
+        return t.select(*LINEAGE,
                         name_job_datum("text", label).alias("value"))
     return run
 
@@ -80,7 +85,7 @@ def registry_transform(schema: RegistrySchema, label: str) -> Transform:
     def run(frame: DataFrame) -> DataFrame:
         t = source_texts(frame)
         datum = registry_datum(schema, F.col("text"), label)
-        return t.select("src_topic", "src_partition", "src_offset",
+        return t.select(*LINEAGE,
                         framed(schema.id, datum).alias("value"))
     return run
 

@@ -26,18 +26,16 @@ from pyspark.sql import functions as F
 from tidewire.session import new_work_dir
 from tidewire.sources import kafka
 
-# Columns a published message carries in a folder topic.
-PUBLISHED_COLUMNS = ["key", "value", "topic", "src_topic", "src_partition", "src_offset"]
-
 
 def published(df: DataFrame, out_topic: str) -> DataFrame:
-    """Shape ``df`` (src_topic, src_partition, src_offset, value) as published
-    messages of ``out_topic``: value as bytes, no key."""
+    """Shape ``df`` (``value`` plus ``src_*`` lineage columns) as published
+    messages of ``out_topic``: value as bytes, no key, lineage kept."""
     value = F.col("value")
     if dict(df.dtypes)["value"] == "string":
         value = F.encode(value, "UTF-8")
+    lineage = [c for c in df.columns if c.startswith("src_")]
     return df.select(F.lit(None).cast("binary").alias("key"), value.alias("value"),
-                     F.lit(out_topic).alias("topic"), "src_topic", "src_partition", "src_offset")
+                     F.lit(out_topic).alias("topic"), *lineage)
 
 
 @dataclass
@@ -62,7 +60,7 @@ class KafkaTopic:
     topic: str
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
-        kafka.write_kafka_batch(published(df, self.topic), self.broker, self.topic)
+        kafka.write_kafka_batch(published(df, self.topic).select("value"), self.broker, self.topic)
 
 
 @dataclass
