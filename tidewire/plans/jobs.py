@@ -292,7 +292,8 @@ JSON_JOB_SQL = _topic_sql(
 
 AVRO_JOB_SQL = _topic_sql(
     "audit-trail", f"\"partition\" AS src_partition, \"offset\" AS src_offset, "
-    f"{S.avro_string_hex(_TEXT)} || {S.avro_string_hex_const('PublishAvroJob')} AS value_hex")
+    f"CASE WHEN value IS NULL THEN error('null in a required field: Name') "
+    f"ELSE {S.avro_string_hex(_TEXT)} || {S.avro_string_hex_const('PublishAvroJob')} END AS value_hex")
 
 AVRO_JOB_WITH_QUARANTINE_SQL = _topic_sql(
     "payments", f"\"partition\" AS src_partition, \"offset\" AS src_offset, "

@@ -102,7 +102,8 @@ def avro_documents(spark: SparkSession, tables_dir: str, label: str = AVRO_LABEL
 
 AVRO_DOCUMENTS_SQL = f"""
 SELECT doc_id AS src_offset,
-       {S.avro_string_hex('text')} || {S.avro_string_hex_const(AVRO_LABEL)} AS value_hex
+       CASE WHEN text IS NULL THEN error('null in a required field: Name')
+            ELSE {S.avro_string_hex('text')} || {S.avro_string_hex_const(AVRO_LABEL)} END AS value_hex
 FROM documents
 """
 
@@ -114,7 +115,8 @@ def avro_pages(spark: SparkSession, tables_dir: str, label: str = AVRO_LABEL) ->
 
 AVRO_PAGES_SQL = f"""
 SELECT page_id AS src_offset,
-       {S.avro_string_hex('html')} || {S.avro_string_hex_const(AVRO_LABEL)} AS value_hex
+       CASE WHEN html IS NULL THEN error('null in a required field: Name')
+            ELSE {S.avro_string_hex('html')} || {S.avro_string_hex_const(AVRO_LABEL)} END AS value_hex
 FROM pages
 """
 
