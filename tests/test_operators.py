@@ -68,12 +68,16 @@ def test_count_at_or_above_without_matches(spark):
     assert count_at_or_above(kdf, tdf, ["topic", "partition"], ["id"]).first()["count"] == 0
 
 
-def test_no_python_in_per_message_plans(spark, tiny):
+def test_per_message_plans_have_no_keyed_shuffle_and_no_python(spark, tiny):
+    """Per-message jobs need no shuffle by key; the only exchange allowed is
+    the round-robin spread of an input that arrives in fewer splits than
+    there are task slots."""
     from tidewire.plans import tables
     for fn in (tables.prefix_events, tables.json_events, tables.avro_documents,
                tables.registry_avro_events):
         plan = fn(spark, tiny)._jdf.queryExecution().executedPlan().toString()
-        assert "Exchange" not in plan
+        assert "hashpartitioning" not in plan and "rangepartitioning" not in plan
+        assert plan.count("Exchange") <= 1
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 

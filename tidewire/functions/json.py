@@ -11,7 +11,8 @@ quoted with these escapes:
 * everything else, ``/`` included, is written as is.
 
 Spark's ``to_json`` already produces the first two rules; only the two extra
-ranges are patched afterwards, and only for the rows that contain one.
+ranges are patched afterwards (see :func:`escape_extra`), and only for the
+rows that contain one.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 
 # Characters the record printer escapes as \uXXXX beyond the JSON control range.
 EXTRA_ESCAPED = "[\\x{7F}-\\x{9F}\\x{2000}-\\x{20FF}]"
+
+
 # Splits a string so that every extra-escaped character is a token of its own.
 _AROUND_EXTRA = f"(?={EXTRA_ESCAPED})|(?<={EXTRA_ESCAPED})"
 
@@ -29,23 +32,38 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def json_string(text: Column | str) -> Column:
-    """The text as a quoted JSON string, or the bare word null for null."""
-    wrapped = F.to_json(F.array(_col(text)))
-    # to_json(array(x)) is '[' + json(x) + ']'; drop the brackets.
-    body = wrapped.substr(F.lit(2), F.length(wrapped) - F.lit(2))
-    patched = F.array_join(
+def _is_extra(token: Column) -> Column:
+    """A one-character token in the extra ranges (integer tests, no regex)."""
+    cp = F.ascii(token)
+    return (F.length(token) == 1) & (((cp >= 0x7F) & (cp <= 0x9F)) | ((cp >= 0x2000) & (cp <= 0x20FF)))
+
+
+def escape_extra(body: Column) -> Column:
+    """Escape the extra ranges of an already JSON-escaped string.
+
+    The string is split so that each extra character is a token of its own;
+    those tokens become ``\\u`` + four upper-case hex digits and the tokens
+    are joined again.
+    """
+    return F.array_join(
         F.transform(
             F.split(body, _AROUND_EXTRA),
             lambda tok: F.when(
-                tok.rlike(f"^{EXTRA_ESCAPED}$"),
+                _is_extra(tok),
                 F.concat(F.lit("\\u"), F.lpad(F.hex(F.ascii(tok)), 4, "0")),
             ).otherwise(tok),
         ),
         "",
     )
-    # The tokenising path only runs for rows that need it.
-    return F.when(body.rlike(EXTRA_ESCAPED), patched).otherwise(body)
+
+
+def json_string(text: Column | str) -> Column:
+    """The text as a quoted JSON string, or the bare word null for null."""
+    wrapped = F.to_json(F.array(_col(text)))
+    # to_json(array(x)) is '[' + json(x) + ']'; drop the brackets.
+    body = wrapped.substr(F.lit(2), F.length(wrapped) - F.lit(2))
+    # The extra passes only run for rows that need them.
+    return F.when(body.rlike(EXTRA_ESCAPED), escape_extra(body)).otherwise(body)
 
 
 def record_json(fields: list[tuple[str, Column]]) -> Column:

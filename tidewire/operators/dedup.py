@@ -20,25 +20,43 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tidewire.session import checkpoint_root
+from tidewire.session import new_work_dir
 
 # Largest number of rows a computed summary may have to be broadcast.  A key row
 # is tens of bytes, so this bounds a broadcast to tens of megabytes.
 BROADCAST_MAX_ROWS = 1_000_000
 
 
-def materialize_small(df: DataFrame) -> tuple[DataFrame, int]:
-    """Write ``df`` to the shared checkpoint folder and count its rows.
+def materialize_small(df: DataFrame, name: str = "summary") -> tuple[DataFrame, int]:
+    """Write ``df`` as a table under the shared checkpoint folder, read it
+    back and count its rows.
 
-    Cuts the lineage, so later stages neither recompute it nor lose it with
-    an executor.  Only meant for summaries that are small compared to the data.
+    Computes ``df`` once and cuts the lineage, so later stages neither
+    recompute it nor lose it with an executor.  The count comes from the
+    Parquet footers.  Only meant for summaries that are small compared to the
+    data.
     """
-    checkpoint_root(df.sparkSession)
-    saved = df.checkpoint(eager=True)
-    return saved, saved.count()
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    rows = Observation(f"{name}_rows")
+    df.observe(rows, F.count(F.lit(1)).alias("n")).write.parquet(path)
+    return spark.read.parquet(path), rows.get["n"]
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Spread a scan's rows over all task slots when it has fewer splits.
+
+    A large input already has many splits and is returned unchanged; a small
+    file with a single row group would otherwise put all per-message work in
+    one task.  ``scan`` must be a file scan (with filters and projections at
+    most): counting its splits only plans it, while on a plan with a shuffle
+    it would run the shuffle.
+    """
+    slots = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(slots) if scan.rdd.getNumPartitions() < slots else scan
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -62,12 +80,18 @@ def repeated_keys(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def distinct_messages(df: DataFrame, keys: list[str],
-                      max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                      max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+                      spread_scan: bool = False) -> DataFrame:
     """One row per distinct ``keys`` value; rows sharing a key must be copies.
 
     See the module notes for the plan.  The result keeps ``df``'s columns.
+    With ``spread_scan``, ``df`` is a scan whose rows are spread over all task
+    slots for the per-row work that follows (the key pass does not need it).
     """
-    repeated, n = materialize_small(repeated_keys(df.select(*keys), keys).select(*keys))
+    repeated, n = materialize_small(repeated_keys(df.select(*keys), keys).select(*keys),
+                                    "repeated_keys")
+    if spread_scan:
+        df = spread(df)
     if n == 0:
         return df
     if n > max_broadcast_rows:

@@ -17,9 +17,13 @@ from tidewire.sources.frame import MESSAGE_KEY
 
 
 def distinct_values(capture: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """One row per message: topic, partition, offset, value and ``extra`` columns."""
+    """One row per message: topic, partition, offset, value and ``extra`` columns.
+
+    ``capture`` is a scan of the capture; it is spread over all task slots
+    when it arrives in fewer splits, so per-message work runs in parallel.
+    """
     cols = MESSAGE_KEY + ["value"] + list(extra or [])
-    return distinct_messages(capture.select(*cols), MESSAGE_KEY)
+    return distinct_messages(capture.select(*cols), MESSAGE_KEY, spread_scan=True)
 
 
 def message_texts(capture: DataFrame, extra: list[str] | None = None) -> DataFrame:

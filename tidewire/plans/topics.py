@@ -270,7 +270,7 @@ def prefix_backfill(spark: SparkSession, tables_dir: str, out_dir: str | None =
                     prefix_text("text", prefix).alias("value"))
     out = VersionedOutput.create(spark, "prefix_backfill", out_dir)
     out.write(rows.withColumn("topic", F.col("src_topic")), partition_by=["topic"])
-    return out.read_latest().select("src_topic", "src_partition", "src_offset", "value")
+    return out.read_own().select("src_topic", "src_partition", "src_offset", "value")
 
 
 PREFIX_BACKFILL_SQL = PREFIX_VALUE_SQL

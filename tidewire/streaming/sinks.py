@@ -129,8 +129,13 @@ class VersionedOutput:
         (df.withColumn("run_id", F.lit(self.run_id).cast("long"))
          .write.mode("append").partitionBy("run_id", *(partition_by or [])).parquet(self.root))
 
+    def read_own(self) -> DataFrame:
+        """The rows this run wrote (partition pruning reads only its folder)."""
+        df = self.spark.read.parquet(self.root)
+        return df.filter(F.col("run_id") == F.lit(self.run_id)).drop("run_id")
+
     def read_latest(self) -> DataFrame:
-        """Rows of the newest run under the root."""
+        """Rows of the newest run under the root, whoever wrote it."""
         df = self.spark.read.parquet(self.root)
         latest = df.agg(F.max("run_id")).first()[0]
         return df.filter(F.col("run_id") == F.lit(latest)).drop("run_id")
