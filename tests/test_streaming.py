@@ -138,3 +138,29 @@ def test_kafka_options():
     assert src["subscribe"] == "in" and src["kafka.bootstrap.servers"] == "b:9092"
     assert src["maxOffsetsPerTrigger"] == "1000"
     assert kafka.sink_options("b:9092", "out") == {"kafka.bootstrap.servers": "b:9092", "topic": "out"}
+
+
+def test_map_values_is_the_extension_point(spark, tmp_path):
+    from tidewire.streaming import jobs as J
+    from tidewire.streaming.sinks import FolderTopic
+    from tidewire.sources.capture import read_capture_stream
+
+    folder = write_capture(str(tmp_path / "in"), [msg(0, b"abc"), msg(1, None), msg(2, "é".encode())])
+    upper = FolderTopic(str(tmp_path / "upper"), "upper")
+    py = FolderTopic(str(tmp_path / "py"), "py")
+    J.StreamJob(source=read_capture_stream(spark, f"{folder}/topic_messages.parquet", "t"),
+                branches=[J.Branch("upper", J.map_values(F.upper), upper),
+                          J.Branch("py", J.python_map_values(lambda t: None if t is None else t[::-1] * 2), py)],
+                checkpoint=str(tmp_path / "ck")).run_until_caught_up()
+
+    def values(sink):
+        return {r["src_offset"]: None if r["value"] is None else bytes(r["value"]).decode()
+                for r in sink.read(spark).collect()}
+    assert values(upper) == {0: "ABC", 1: None, 2: "É"}
+    assert values(py) == {0: "cbacba", 1: None, 2: "éé"}
+
+
+def test_kafka_pipeline_wiring_needs_a_registry_for_the_registry_job(spark):
+    from tidewire.streaming.pipelines import kafka_pipeline
+    with pytest.raises(Exception):
+        kafka_pipeline(spark, "nope", broker="b:1", input_topic="i", output_topic="o", checkpoint="/x")

@@ -27,7 +27,7 @@ from tidewire.plans import sql_text as S
 from tidewire.session import new_work_dir
 from tidewire.sources.capture import read_capture, read_capture_stream
 from tidewire.sources.tables import read_table
-from tidewire.streaming import jobs, replay
+from tidewire.streaming import jobs, pipelines, replay
 from tidewire.streaming.sinks import ConsoleTap, FolderTable, FolderTopic
 
 CAPTURE = "topic_messages"
@@ -63,49 +63,56 @@ def _read_back(spark: SparkSession, sink: FolderTopic | FolderTable) -> DataFram
 
 
 def _run_single(spark: SparkSession, tables_dir: str, name: str, in_topic: str, out_topic: str,
-                transform: jobs.Transform, work_dir: str | None, tap: bool = False,
-                checks=None) -> DataFrame:
+                transform: jobs.Transform, work_dir: str | None) -> DataFrame:
     f = _folders(spark, name, work_dir)
     sink = FolderTopic(f.topic(out_topic), out_topic)
-    job = jobs.StreamJob(
-        source=read_capture_stream(spark, _capture_path(tables_dir), in_topic),
-        branches=[jobs.Branch(out_topic, transform, sink)],
-        checkpoint=f.checkpoint,
-        tap=ConsoleTap(f.side("tap")) if tap else None,
-        checks=list(checks or []))
-    job.run_until_caught_up()
+    jobs.StreamJob(source=read_capture_stream(spark, _capture_path(tables_dir), in_topic),
+                   branches=[jobs.Branch(out_topic, transform, sink)],
+                   checkpoint=f.checkpoint).run_until_caught_up()
     return _read_back(spark, sink)
 
 
+def _stream(spark: SparkSession, tables_dir: str, in_topic: str) -> DataFrame:
+    return read_capture_stream(spark, _capture_path(tables_dir), in_topic)
+
+
 def prefix_job(spark: SparkSession, tables_dir: str, in_topic: str = "payments",
                out_topic: str = "payments-out", prefix: str = DEFAULT_PREFIX,
                work_dir: str | None = None) -> DataFrame:
     """The documented job: print every input value (console tap) and publish
     each value with the prefix to ``out_topic``."""
-    out = _run_single(spark, tables_dir, "prefix_job", in_topic, out_topic,
-                      jobs.prefix_transform(prefix), work_dir, tap=True)
-    return out.select("src_partition", "src_offset", F.col("value").cast("string").alias("value"))
+    f = _folders(spark, "prefix_job", work_dir)
+    sink = FolderTopic(f.topic(out_topic), out_topic)
+    pipelines.prefix_pipeline(_stream(spark, tables_dir, in_topic), sink, f.checkpoint, prefix,
+                              tap=ConsoleTap(f.side("tap"))).run_until_caught_up()
+    return _read_back(spark, sink).select("src_partition", "src_offset",
+                                          F.col("value").cast("string").alias("value"))
 
 
 def json_job(spark: SparkSession, tables_dir: str, in_topic: str = "payments",
-             out_topic: str = "payments-out", label: str = "PublishJsonJob",
+             out_topic: str = "payments-out", label: str = pipelines.JSON_JOB_NAME,
              work_dir: str | None = None) -> DataFrame:
     """The default entry job: publish each value wrapped in the two-field
     record as one-line JSON text."""
-    out = _run_single(spark, tables_dir, "json_job", in_topic, out_topic,
-                      jobs.json_transform(label), work_dir)
-    return out.select("src_partition", "src_offset", F.col("value").cast("string").alias("value"))
+    f = _folders(spark, "json_job", work_dir)
+    sink = FolderTopic(f.topic(out_topic), out_topic)
+    pipelines.json_pipeline(_stream(spark, tables_dir, in_topic), sink, f.checkpoint,
+                            label).run_until_caught_up()
+    return _read_back(spark, sink).select("src_partition", "src_offset",
+                                          F.col("value").cast("string").alias("value"))
 
 
 def avro_job(spark: SparkSession, tables_dir: str, in_topic: str = "audit-trail",
-             out_topic: str = "audit-trail-out", label: str = "PublishAvroJob",
+             out_topic: str = "audit-trail-out", label: str = pipelines.AVRO_JOB_NAME,
              work_dir: str | None = None) -> DataFrame:
     """Publish each value as a bare Avro datum of (Name, Job).  A null value
     fails the job before anything of its batch is published."""
-    out = _run_single(spark, tables_dir, "avro_job", in_topic, out_topic,
-                      jobs.avro_transform(label), work_dir,
-                      checks=[jobs.fail_on_null_values("null in a required field: Name")])
-    return out.select("src_partition", "src_offset", F.hex("value").alias("value_hex"))
+    f = _folders(spark, "avro_job", work_dir)
+    sink = FolderTopic(f.topic(out_topic), out_topic)
+    pipelines.avro_pipeline(_stream(spark, tables_dir, in_topic), sink, f.checkpoint,
+                            label).run_until_caught_up()
+    return _read_back(spark, sink).select("src_partition", "src_offset",
+                                          F.hex("value").alias("value_hex"))
 
 
 def avro_job_with_quarantine(spark: SparkSession, tables_dir: str, in_topic: str = "payments",
@@ -145,13 +152,13 @@ def registry_avro_job(spark: SparkSession, tables_dir: str, label: str = "Conflu
     with the schema id.  The schema is resolved and checked before the stream
     starts; an unknown subject or unusable schema fails right there."""
     schema = resolve_subject(read_table(spark, tables_dir, "registry_schemas"), subject)
-    name_spec = next(s for s in schema.fields if s.name == "Name")
-    checks = [] if name_spec.null_index is not None else \
-        [jobs.fail_on_null_values("null in a required field: Name")]
     out_topic = out_topic or subject.removesuffix("-value")
-    out = _run_single(spark, tables_dir, "registry_avro_job", in_topic, out_topic,
-                      jobs.registry_transform(schema, label), work_dir, checks=checks)
-    return out.select("src_partition", "src_offset", F.hex("value").alias("value_hex"))
+    f = _folders(spark, "registry_avro_job", work_dir)
+    sink = FolderTopic(f.topic(out_topic), out_topic)
+    pipelines.registry_avro_pipeline(_stream(spark, tables_dir, in_topic), sink, f.checkpoint,
+                                     schema, label).run_until_caught_up()
+    return _read_back(spark, sink).select("src_partition", "src_offset",
+                                          F.hex("value").alias("value_hex"))
 
 
 def topic_mirror(spark: SparkSession, tables_dir: str, in_topic: str = "legacy-feed",

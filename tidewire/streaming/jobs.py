@@ -26,7 +26,8 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from typing import Callable
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewire.functions.avro import framed, name_job_datum
@@ -50,44 +51,53 @@ def source_texts(frame: DataFrame) -> DataFrame:
                         decode_utf8("value").alias("text"))
 
 
-def prefix_transform(prefix: str = DEFAULT_PREFIX) -> Transform:
+def map_values(fn: Callable[[Column], Column]) -> Transform:
+    """A transform applying ``fn`` to each message's decoded text.
+
+    ``fn`` maps the text column to the output value (text or bytes); it may
+    capture constants and change the type.  This is the extension point every
+    job below is built on.  Use built-in column functions for speed; for
+    arbitrary Python see :func:`python_map_values`.
+    """
     def run(frame: DataFrame) -> DataFrame:
         t = source_texts(frame)
-        return t.select(*LINEAGE,
-                        prefix_text("text", prefix).alias("value"))
+        return t.select(*LINEAGE, fn(F.col("text")).alias("value"))
     return run
 
 
+def python_map_values(fn: Callable[[str | None], str | None]) -> Transform:
+    """:func:`map_values` for an arbitrary Python function of one text.
+
+    Runs as an Arrow-batched pandas UDF: whole column batches cross to Python,
+    not single rows.  Slower than column expressions; use only when the logic
+    cannot be written with them.
+    """
+    @F.pandas_udf("string")
+    def apply(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: fn(None if pd.isna(t) else t), na_action=None)
+
+    return map_values(apply)
+
+
+def prefix_transform(prefix: str = DEFAULT_PREFIX) -> Transform:
+    return map_values(lambda text: prefix_text(text, prefix))
+
+
 def mirror_transform() -> Transform:
     """Values unchanged as text (re-encoded as UTF-8 on publishing)."""
-    def run(frame: DataFrame) -> DataFrame:
-        return source_texts(frame).withColumnRenamed("text", "value")
-    return run
+    return map_values(lambda text: text)
 
 
 def json_transform(label: str) -> Transform:
-    def run(frame: DataFrame) -> DataFrame:
-        t = source_texts(frame)
-        return t.select(*LINEAGE,
-                        name_job_json("text", label).alias("value"))
-    return run
+    return map_values(lambda text: name_job_json(text, label))
 
 
 def avro_transform(label: str) -> Transform:
-    def run(frame: DataFrame) -> DataFrame:
-        t = source_texts(frame)
-        return t.select(*LINEAGE,
-                        name_job_datum("text", label).alias("value"))
-    return run
+    return map_values(lambda text: name_job_datum(text, label))
 
 
 def registry_transform(schema: RegistrySchema, label: str) -> Transform:
-    def run(frame: DataFrame) -> DataFrame:
-        t = source_texts(frame)
-        datum = registry_datum(schema, F.col("text"), label)
-        return t.select(*LINEAGE,
-                        framed(schema.id, datum).alias("value"))
-    return run
+    return map_values(lambda text: framed(schema.id, registry_datum(schema, text, label)))
 
 
 def fail_on_null_values(message: str) -> Callable[[DataFrame], None]:
