@@ -110,3 +110,42 @@ def delivery_audit(log: DataFrame, message_keys: DataFrame) -> DataFrame:
         F.col("repeated").cast("long").alias("repeated"),
         (F.col("expected") - F.col("once") - F.col("repeated")).cast("long").alias("lost"),
         (F.col("acked_rows") - F.col("once") - F.col("repeated")).cast("long").alias("extra_acks"))
+
+
+def delivery_latency(log: DataFrame, messages: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per run and output topic: how long after a message's own timestamp its
+    first acknowledgement came, as approximate quantiles (milliseconds).
+
+    ``messages``: distinct (topic, partition, offset, timestamp).  Sketches are
+    combined map-side, so a hot run or topic costs nothing extra.
+    """
+    firsts = (acknowledgements(log).groupBy("run_id", "out_topic", *SOURCE)
+              .agg(F.min("acked_at").alias("first_acked_at")))
+    keyed = messages.select(F.col("topic").alias("src_topic"), F.col("partition").alias("src_partition"),
+                            F.col("offset").alias("src_offset"), "timestamp")
+    lat = firsts.join(keyed, SOURCE).select(
+        "run_id", "out_topic",
+        ((F.unix_micros("first_acked_at") - F.unix_micros("timestamp")) / 1000.0).alias("ms"))
+    q = F.percentile_approx("ms", [0.5, 0.9, 0.99], accuracy)
+    return (lat.groupBy("run_id", "out_topic")
+            .agg(F.count(F.lit(1)).alias("delivered"), q.alias("q"), F.max("ms").alias("max_ms"))
+            .select("run_id", "out_topic", "delivered", F.col("q")[0].alias("p50_ms"),
+                    F.col("q")[1].alias("p90_ms"), F.col("q")[2].alias("p99_ms"), "max_ms"))
+
+
+def run_summary(runs: DataFrame, log: DataFrame) -> DataFrame:
+    """Per submitted run: its state and duration, and what it delivered."""
+    acks = acknowledgements(log)
+    per_run = acks.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("acks"),
+        F.countDistinct("out_topic", *SOURCE).alias("delivered"),
+        F.min("acked_at").alias("first_acked_at"),
+        F.max("acked_at").alias("last_acked_at"))
+    duration = (F.unix_micros("ended_at") - F.unix_micros("submitted_at")) / 1_000_000
+    return (runs.select("run_id", "entry", "end_state", "submitted_at", "ended_at",
+                        duration.alias("duration_s"))
+            .join(per_run, "run_id", "left")
+            .select("run_id", "entry", "end_state", "submitted_at", "ended_at", "duration_s",
+                    F.coalesce("acks", F.lit(0)).alias("acks"),
+                    F.coalesce("delivered", F.lit(0)).alias("delivered"),
+                    "first_acked_at", "last_acked_at"))

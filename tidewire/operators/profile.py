@@ -92,3 +92,14 @@ def capture_copies(capture: DataFrame) -> DataFrame:
                 .groupBy(*MESSAGE_KEY).agg(F.count(F.lit(1)).alias("variants")))
     return (repeated.join(variants, MESSAGE_KEY)
             .select(*MESSAGE_KEY, "copies", (F.col("variants") == 1).alias("identical")))
+
+
+def hourly_volume(capture: DataFrame) -> DataFrame:
+    """Per topic and hour of message time: messages, payload bytes and
+    tombstones, to size triggers and sinks."""
+    msgs = capture.select(*MESSAGE_KEY, F.date_trunc("hour", "timestamp").alias("hour"),
+                          F.octet_length("value").cast("long").alias("L")).distinct()
+    return (msgs.groupBy("topic", "hour")
+            .agg(F.count(F.lit(1)).alias("messages"),
+                 F.coalesce(F.sum("L"), F.lit(0)).cast("long").alias("bytes"),
+                 F.count_if(F.col("L").isNull()).alias("null_values")))

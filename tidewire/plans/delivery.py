@@ -193,3 +193,29 @@ SELECT p.run_id, p.src_topic, p.src_partition, p.src_offset,
 FROM pub p JOIN runs r ON r.run_id = p.run_id
 JOIN msgs m ON m.topic = p.src_topic AND m."partition" = p.src_partition AND m."offset" = p.src_offset
 """
+
+
+def delivery_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run and output topic: approximate quantiles of the time from a
+    message's timestamp to its first acknowledgement."""
+    msgs = message_keys(capture(spark, tables_dir), ["timestamp"])
+    return delivery.delivery_latency(_log(spark, tables_dir), msgs)
+
+
+def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per submitted run: state, duration and deliveries."""
+    return delivery.run_summary(read_table(spark, tables_dir, "job_runs"), _log(spark, tables_dir))
+
+
+RUN_SUMMARY_SQL = """
+WITH log AS (SELECT DISTINCT * FROM delivery_log),
+     per AS (SELECT run_id, count(*) AS acks,
+                    count(DISTINCT (out_topic, src_topic, src_partition, src_offset)) AS delivered,
+                    min(acked_at) AS first_acked_at, max(acked_at) AS last_acked_at
+             FROM log GROUP BY run_id)
+SELECT r.run_id, r.entry, r.end_state, r.submitted_at, r.ended_at,
+       (epoch_us(r.ended_at) - epoch_us(r.submitted_at)) / 1000000.0 AS duration_s,
+       coalesce(p.acks, 0) AS acks, coalesce(p.delivered, 0) AS delivered,
+       p.first_acked_at, p.last_acked_at
+FROM job_runs r LEFT JOIN per p ON p.run_id = r.run_id
+"""

@@ -275,3 +275,17 @@ def prefix_backfill(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 PREFIX_BACKFILL_SQL = PREFIX_VALUE_SQL
 
+
+
+def topic_hourly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic and hour of message time: messages, bytes and tombstones."""
+    return profile.hourly_volume(capture(spark, tables_dir))
+
+
+TOPIC_HOURLY_VOLUME_SQL = """
+SELECT topic, date_trunc('hour', "timestamp") AS hour, count(*) AS messages,
+       coalesce(sum(octet_length(value)), 0)::BIGINT AS bytes,
+       count(*) FILTER (WHERE value IS NULL) AS null_values
+FROM (SELECT DISTINCT topic, "partition", "offset", "timestamp", value FROM topic_messages)
+GROUP BY ALL
+"""
