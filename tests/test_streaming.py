@@ -164,3 +164,11 @@ def test_kafka_pipeline_wiring_needs_a_registry_for_the_registry_job(spark):
     from tidewire.streaming.pipelines import kafka_pipeline
     with pytest.raises(Exception):
         kafka_pipeline(spark, "nope", broker="b:1", input_topic="i", output_topic="o", checkpoint="/x")
+
+
+def test_capture_folder_named_like_a_file_streams(spark, tiny, tmp_path):
+    """A capture written by Spark is a folder; its name may still end in .parquet."""
+    folder = tmp_path / "tables"
+    topics.capture(spark, tiny, "legacy-feed").write.parquet(str(folder / "topic_messages.parquet"))
+    out = jobs.topic_mirror(spark, str(folder), work_dir=str(tmp_path / "w"))
+    assert out.count() == topics.topic_scan(spark, tiny, "legacy-feed").count()

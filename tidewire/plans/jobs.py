@@ -32,6 +32,9 @@ from tidewire.streaming.sinks import ConsoleTap, FolderTable, FolderTopic
 
 CAPTURE = "topic_messages"
 SOURCE_KEY = ["src_topic", "src_partition", "src_offset"]
+# A backlog is processed in micro-batches of about this many input bytes, so a
+# batch that is persisted for several branches stays a bounded share of the data.
+MAX_BYTES_PER_TRIGGER = 256 << 30
 
 
 @dataclass
@@ -66,14 +69,15 @@ def _run_single(spark: SparkSession, tables_dir: str, name: str, in_topic: str,
                 transform: jobs.Transform, work_dir: str | None) -> DataFrame:
     f = _folders(spark, name, work_dir)
     sink = FolderTopic(f.topic(out_topic), out_topic)
-    jobs.StreamJob(source=read_capture_stream(spark, _capture_path(tables_dir), in_topic),
+    jobs.StreamJob(source=_stream(spark, tables_dir, in_topic),
                    branches=[jobs.Branch(out_topic, transform, sink)],
                    checkpoint=f.checkpoint).run_until_caught_up()
     return _read_back(spark, sink)
 
 
 def _stream(spark: SparkSession, tables_dir: str, in_topic: str) -> DataFrame:
-    return read_capture_stream(spark, _capture_path(tables_dir), in_topic)
+    return read_capture_stream(spark, _capture_path(tables_dir), in_topic,
+                               max_bytes_per_trigger=MAX_BYTES_PER_TRIGGER)
 
 
 def prefix_job(spark: SparkSession, tables_dir: str, in_topic: str = "payments",
@@ -128,7 +132,7 @@ def avro_job_with_quarantine(spark: SparkSession, tables_dir: str, in_topic: str
         return jobs.source_texts(frame).select(*jobs.LINEAGE, F.lit("null_value").alias("reason"))
 
     job = jobs.StreamJob(
-        source=read_capture_stream(spark, _capture_path(tables_dir), in_topic),
+        source=_stream(spark, tables_dir, in_topic),
         branches=[
             jobs.Branch("ok", jobs.avro_transform(label), sink,
                         keep=lambda b: b.filter(F.col("value").isNotNull())),
@@ -185,7 +189,7 @@ def fanout_job(spark: SparkSession, tables_dir: str, in_topic: str = "chat-lines
     raw = FolderTopic(f.topic(f"{in_topic}-raw"), f"{in_topic}-raw")
     prefixed = FolderTopic(f.topic(f"{in_topic}-prefixed"), f"{in_topic}-prefixed")
     job = jobs.StreamJob(
-        source=read_capture_stream(spark, _capture_path(tables_dir), in_topic),
+        source=_stream(spark, tables_dir, in_topic),
         branches=[jobs.Branch("raw", jobs.mirror_transform(), raw),
                   jobs.Branch("prefixed", jobs.prefix_transform(prefix), prefixed)],
         checkpoint=f.checkpoint,
@@ -204,7 +208,7 @@ def console_tap(spark: SparkSession, tables_dir: str, in_topic: str = "payments"
     printed, every value goes to the tap log, and the full counts come back."""
     f = _folders(spark, "console_tap", work_dir)
     tap = ConsoleTap(f.side("tap"), sample_rows)
-    job = jobs.StreamJob(source=read_capture_stream(spark, _capture_path(tables_dir), in_topic),
+    job = jobs.StreamJob(source=_stream(spark, tables_dir, in_topic),
                          branches=[], checkpoint=f.checkpoint, tap=tap)
     job.run_until_caught_up()
     logged = distinct_messages(tap.log.read(spark).drop("batch_id"), SOURCE_KEY)
@@ -225,7 +229,7 @@ def late_data_passthrough(spark: SparkSession, tables_dir: str, in_topic: str =
         return frame.select(F.col("topic").alias("src_topic"), F.col("partition").alias("src_partition"),
                             F.col("offset").alias("src_offset"), "timestamp", "timestampType")
 
-    job = jobs.StreamJob(source=read_capture_stream(spark, _capture_path(tables_dir), in_topic),
+    job = jobs.StreamJob(source=_stream(spark, tables_dir, in_topic),
                          branches=[jobs.Branch("passed", stamps, passed)], checkpoint=f.checkpoint)
     job.run_until_caught_up()
     return _read_back(spark, passed).select("src_partition", "src_offset", "timestamp", "timestampType")

@@ -13,11 +13,16 @@ from pyspark.sql import functions as F
 from tidewire.sources.frame import check_frame
 
 
-def _split_path(path: str) -> tuple[str, str | None]:
-    """A streaming file source needs a folder; a single file becomes its
-    folder plus a file-name filter."""
-    if path.rstrip("/").endswith(".parquet"):
-        folder, name = path.rstrip("/").rsplit("/", 1)
+def _stream_location(probe: DataFrame, path: str) -> tuple[str, str | None]:
+    """A streaming file source needs a folder: a single file becomes its
+    folder plus a file-name filter; a folder (even one named ``*.parquet``)
+    is used as it is."""
+    clean = path.rstrip("/")
+    if not clean.endswith(".parquet") or "/" not in clean:
+        return path, None
+    folder, name = clean.rsplit("/", 1)
+    files = probe.inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").rsplit("/", 1)[-1] == name:
         return folder, name
     return path, None
 
@@ -35,22 +40,27 @@ def read_capture(spark: SparkSession, path: str, topic: str | None = None) -> Da
 
 
 def read_capture_stream(spark: SparkSession, path: str, topic: str | None = None,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None,
+                        max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of a capture from its earliest message.
 
     The schema is taken from the files once and checked against the frame
     before the stream starts.  New files dropped into the folder later are
     picked up as new micro-batches.  No watermark is set: late and
-    out-of-order messages pass like any other.
+    out-of-order messages pass like any other.  A backlog is cut into
+    micro-batches of at most ``max_files_per_trigger`` files or about
+    ``max_bytes_per_trigger`` bytes (set one of them).
     """
-    folder, name = _split_path(path)
     probe = spark.read.parquet(path)
     check_frame(probe.schema)
+    folder, name = _stream_location(probe, path)
     reader = spark.readStream.schema(probe.schema)
     if name is not None:
         reader = reader.option("pathGlobFilter", name)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    elif max_bytes_per_trigger is not None:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     df = reader.parquet(folder)
     if topic is not None:
         df = df.filter(F.col("topic") == F.lit(topic))
