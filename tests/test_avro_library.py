@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from tidewire.functions import name_job_datum, name_job_json
 
-SCHEMA = ('{"type": "record", "name": "Employee", "namespace": "Tutorialspoint", "fields": '
+SCHEMA = ('{"type": "record", "name": "Person", "namespace": "example", "fields": '
           '[{"name": "Name", "type": "string"}, {"name": "Job", "type": "string"}]}')
 TEXT = st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=40)
 

@@ -3,9 +3,8 @@
 A streaming file source turns each new file into (part of) a micro-batch, in
 the order the files appeared.  To replay a capture as a live topic would
 deliver it -- in several batches, or newest first -- the capture is written to
-a landing folder in slices, one write per slice, and a stream with
-``maxFilesPerTrigger`` reads them back in that order.  The rows are not
-changed, only laid out.
+a landing folder in slices and a stream with ``maxFilesPerTrigger`` reads them
+back in that order.  The rows are not changed, only laid out.
 """
 
 from __future__ import annotations
@@ -15,11 +14,10 @@ from pyspark.sql import functions as F
 
 
 def stage_slices(df: DataFrame, landing: str, slices: int) -> int:
-    """Write ``df`` to ``landing`` in ``slices`` writes of about equal size,
-    split by a hash of the message coordinates.  Returns the slice count."""
-    slot = F.pmod(F.xxhash64("topic", "partition", "offset"), F.lit(slices))
-    for i in range(slices):
-        df.filter(slot == i).write.mode("append").parquet(landing)
+    """Write ``df`` to ``landing`` as ``slices`` files of about equal size in
+    one pass (round-robin), so a stream reading one file per trigger sees at
+    least that many micro-batches.  Returns the slice count."""
+    df.repartition(slices).write.mode("append").parquet(landing)
     return slices
 
 
@@ -30,19 +28,22 @@ def stage_newest_first(df: DataFrame, landing: str, slices: int) -> int:
     Slice borders are approximate timestamp quantiles (a few numbers brought to
     the driver); every row lands in exactly one slice.
     """
-    micros = F.unix_micros("timestamp")
     probs = [i / slices for i in range(1, slices)]
-    borders = df.select(micros.alias("t")).approxQuantile("t", probs, 0.001) if probs else []
-    borders = sorted(set(borders))
+    borders = df.select(F.unix_micros("timestamp").alias("t")).approxQuantile("t", probs, 0.001) \
+        if probs else []
+    borders = sorted({int(b) for b in borders})
     edges = [None] + borders + [None]
+    ts = F.col("timestamp")
     written = 0
     for hi_i in range(len(edges) - 1, 0, -1):
         lo, hi = edges[hi_i - 1], edges[hi_i]
+        # Comparisons with timestamp literals reach the Parquet reader, which
+        # skips row groups outside the slice.
         cond = F.lit(True)
         if lo is not None:
-            cond = cond & (micros >= F.lit(int(lo)))
+            cond = cond & (ts >= F.timestamp_micros(F.lit(lo)))
         if hi is not None:
-            cond = cond & (micros < F.lit(int(hi)))
+            cond = cond & (ts < F.timestamp_micros(F.lit(hi)))
         df.filter(cond).write.mode("append").parquet(landing)
         written += 1
     return written
