@@ -87,3 +87,23 @@ def test_topic_filter_reaches_the_scan(spark, tiny):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,payments)]" in plan
     assert "ReadSchema: struct<value:binary,topic:string>" in plan
+
+
+def test_distinct_messages_on_files_keeps_one_copy_by_position(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    schema = pa.schema([("topic", pa.string()), ("partition", pa.int32()), ("offset", pa.int64()),
+                        ("value", pa.binary())])
+    first = [("t", 0, 1, b"a"), ("t", 0, 2, b"b"), ("t", 0, 1, b"a"), ("u", 1, 9, None)]
+    second = [("t", 0, 1, b"a"), ("t", 0, 3, b""), ("u", 1, 9, None), ("v", 2, 5, b"z")]
+    for name, rows in (("one", first), ("two", second)):
+        cols = list(zip(*rows))
+        pq.write_table(pa.table(cols, schema=schema), str(tmp_path / f"{name}.parquet"))
+    df = spark.read.parquet(str(tmp_path))
+    out = distinct_messages(df, KEY)
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert "row_index" in plan
+    got = [(r[0], r[1], r[2], None if r[3] is None else bytes(r[3])) for r in out.collect()]
+    assert len(got) == len(set(got)) == 5
+    assert set(got) == set(first) | set(second)

@@ -7,10 +7,11 @@ usually rare, so :func:`distinct_messages` works in two passes instead:
 
 1. a key-only aggregate (a few bytes per row, hash-partitioned and combined
    map-side) finds the keys that occur more than once;
-2. if that set is small enough to broadcast, rows with unique keys stream
-   through a broadcast anti join with no shuffle at all, and only the rows of
-   repeated keys are de-duplicated.  Otherwise it falls back to a plain
-   ``dropDuplicates``, which is exact at any size.
+2. if that set is small enough to broadcast, a narrow pass over the copies
+   picks one keeper per repeated key by its position in the input files, and
+   a single scan of the payload keeps every unique row and each keeper
+   through a broadcast join -- no shuffle of payload at all.  Otherwise it
+   falls back to a plain ``dropDuplicates``, which is exact at any size.
 
 A key held by a huge number of copies is harmless: the aggregates combine
 copies inside each task before anything is shuffled.
@@ -46,17 +47,28 @@ def materialize_small(df: DataFrame, name: str = "summary") -> tuple[DataFrame,
     return spark.read.parquet(path), rows.get["n"]
 
 
+def _slots(df: DataFrame) -> int:
+    return df.sparkSession.sparkContext.defaultParallelism
+
+
+def needs_spread(scan: DataFrame) -> bool:
+    """True when a file scan has fewer splits than there are task slots.
+
+    ``scan`` must be a file scan (with filters and projections at most):
+    counting its splits only plans it, while on a plan with an exchange it
+    would run that exchange.
+    """
+    return scan.rdd.getNumPartitions() < _slots(scan)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Spread a scan's rows over all task slots when it has fewer splits.
 
     A large input already has many splits and is returned unchanged; a small
     file with a single row group would otherwise put all per-message work in
-    one task.  ``scan`` must be a file scan (with filters and projections at
-    most): counting its splits only plans it, while on a plan with a shuffle
-    it would run the shuffle.
+    one task.
     """
-    slots = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(slots) if scan.rdd.getNumPartitions() < slots else scan
+    return scan.repartition(_slots(scan)) if needs_spread(scan) else scan
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -79,27 +91,58 @@ def repeated_keys(df: DataFrame, keys: list[str]) -> DataFrame:
             .filter(F.col("copies") > 1))
 
 
+def _with_position(df: DataFrame) -> DataFrame | None:
+    """``df`` with the file and row position of each row, or None when its
+    rows do not come straight from files."""
+    try:
+        return df.select("*", F.col("_metadata.file_path").alias("_file"),
+                         F.col("_metadata.row_index").alias("_row"))
+    except Exception:
+        return None
+
+
 def distinct_messages(df: DataFrame, keys: list[str],
                       max_broadcast_rows: int = BROADCAST_MAX_ROWS,
                       spread_scan: bool = False) -> DataFrame:
     """One row per distinct ``keys`` value; rows sharing a key must be copies.
 
-    See the module notes for the plan.  The result keeps ``df``'s columns.
-    With ``spread_scan``, ``df`` is a scan whose rows are spread over all task
-    slots for the per-row work that follows (the key pass does not need it).
+    See the module notes for the plan.  When ``df`` reads files, each
+    repeated key keeps the copy at the smallest (file, row) position, chosen
+    in a narrow pass over the copies only; the payload is then read once and
+    filtered through a broadcast join, with no shuffle.  Other inputs keep
+    unique rows through a broadcast anti join and de-duplicate the copies.
+    With ``spread_scan``, ``df`` is a file scan whose rows are spread over all
+    task slots for the per-row work that follows.
     """
+    spread_out = spread_scan and needs_spread(df)
+
+    def finish(out: DataFrame) -> DataFrame:
+        return out.repartition(_slots(out)) if spread_out else out
+
     repeated, n = materialize_small(repeated_keys(df.select(*keys), keys).select(*keys),
                                     "repeated_keys")
-    if spread_scan:
-        df = spread(df)
     if n == 0:
-        return df
+        return finish(df)
     if n > max_broadcast_rows:
         return df.dropDuplicates(keys)
     small = F.broadcast(repeated)
-    singles = df.join(small, _null_safe_on(df, small, keys), "left_anti")
-    copies = df.join(small, _null_safe_on(df, small, keys), "left_semi").dropDuplicates(keys)
-    return singles.unionByName(copies)
+    positioned = _with_position(df)
+    if positioned is None:
+        singles = df.join(small, _null_safe_on(df, small, keys), "left_anti")
+        copies = df.join(small, _null_safe_on(df, small, keys), "left_semi").dropDuplicates(keys)
+        return finish(singles.unionByName(copies))
+    copies = positioned.select(*keys, "_file", "_row").join(
+        small, _null_safe_on(positioned, small, keys), "left_semi")
+    keepers, _ = materialize_small(
+        copies.groupBy(*keys).agg(F.min(F.struct("_file", "_row")).alias("_keep"))
+        .select(*[F.col(k).alias(f"_k_{k}") for k in keys],
+                F.col("_keep._file").alias("_kfile"), F.col("_keep._row").alias("_krow")),
+        "copy_keepers")
+    on = reduce(lambda a, b: a & b, [positioned[k].eqNullSafe(F.col(f"_k_{k}")) for k in keys])
+    joined = positioned.join(F.broadcast(keepers), on, "left")
+    kept = joined.filter(F.col("_kfile").isNull()
+                         | ((F.col("_file") == F.col("_kfile")) & (F.col("_row") == F.col("_krow"))))
+    return finish(kept.select(*df.columns))
 
 
 def unique_rows(df: DataFrame) -> DataFrame:
