@@ -1,6 +1,7 @@
 """Streaming jobs: golden pairs, restarts, replay order, fan-out and reruns."""
 
 import datetime as dt
+import json
 import os
 
 import pyarrow as pa
@@ -84,9 +85,18 @@ def test_newest_first_replay_delivers_newest_batches_first(spark, tiny, tmp_path
     out = jobs.newest_first_replay(spark, tiny, in_topic="sensor-feed", batches=4, work_dir=work)
     assert out.count() == topics.capture(spark, tiny, "sensor-feed").select(
         "partition", "offset").distinct().count()
-    raw = spark.read.parquet(f"{work}/topics/sensor-feed-out")
-    spans = sorted((r["batch_id"], r["lo"], r["hi"]) for r in raw.groupBy("batch_id").agg(
-        F.min("src_timestamp").alias("lo"), F.max("src_timestamp").alias("hi")).collect())
+    sink = f"{work}/topics/sensor-feed-out"
+    # The file sink's commit log names the files each micro-batch added.
+    log_dir = os.path.join(sink, "_spark_metadata")
+    spans = []
+    for name in sorted((n for n in os.listdir(log_dir) if n.isdigit()), key=int):
+        with open(os.path.join(log_dir, name)) as fh:
+            files = [json.loads(line)["path"] for line in fh.read().splitlines()[1:]]
+        if files:
+            r = spark.read.parquet(*files).agg(F.min("src_timestamp").alias("lo"),
+                                               F.max("src_timestamp").alias("hi")).first()
+            if r["lo"] is not None:
+                spans.append((int(name), r["lo"], r["hi"]))
     assert len(spans) >= 3
     for (_, lo, _), (_, _, hi_next) in zip(spans, spans[1:]):
         assert hi_next <= lo

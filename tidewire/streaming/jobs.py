@@ -18,7 +18,8 @@ replays that batch on restart and never loses it.  No watermark is set, so late
 and out-of-order messages pass like any other.
 
 One read feeds every branch of a job: the micro-batch is persisted once and
-written to each sink (and the console tap) in turn.
+written to each sink (and the console tap) in turn.  A job with a single sink
+and no per-batch checks streams straight into that sink instead.
 """
 
 from __future__ import annotations
@@ -147,9 +148,20 @@ class StreamJob:
             if shared:
                 batch.unpersist()
 
+    def _direct(self) -> bool:
+        """One sink and nothing else to do per batch: stream straight into it."""
+        return (len(self.branches) == 1 and self.tap is None and not self.checks
+                and self.after_publish is None
+                and hasattr(self.branches[0].sink, "stream_writer"))
+
     def start(self, available_now: bool = True, processing_time: str | None = None):
-        writer = (self.source.writeStream.foreachBatch(self._process)
-                  .option("checkpointLocation", self.checkpoint))
+        if self._direct():
+            branch = self.branches[0]
+            rows = branch.keep(self.source) if branch.keep else self.source
+            writer = branch.sink.stream_writer(branch.transform(rows))
+        else:
+            writer = self.source.writeStream.foreachBatch(self._process)
+        writer = writer.option("checkpointLocation", self.checkpoint)
         if self.query_name:
             writer = writer.queryName(self.query_name)
         if processing_time:

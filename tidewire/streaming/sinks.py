@@ -9,9 +9,12 @@ streaming job can fan one micro-batch out to several of them:
 * :class:`KafkaTopic` -- a live topic, written with Spark's Kafka sink, value
   only (no key, headers or partitioner).
 
-Both are at-least-once: a micro-batch replayed after a failure is written
-again and readers drop the repeats.  Nothing here deletes data: reruns and
-replays only ever add files.
+Written from ``foreachBatch`` they are at-least-once: a micro-batch replayed
+after a failure is written again and readers drop the repeats.  A job with a
+single sink streams into it directly (``stream_writer``): Spark's file sink
+is then exactly-once through its metadata log, and its Kafka sink
+at-least-once.  Nothing here deletes data: reruns and replays only ever add
+files.
 """
 
 from __future__ import annotations
@@ -48,6 +51,11 @@ class FolderTopic:
         (published(df, self.topic).withColumn("batch_id", F.lit(batch_id).cast("long"))
          .write.mode("append").partitionBy("batch_id").parquet(self.path))
 
+    def stream_writer(self, df: DataFrame):
+        """A streaming writer publishing ``df`` straight into the folder
+        (Spark's file sink: exactly-once through its metadata log)."""
+        return published(df, self.topic).writeStream.format("parquet").option("path", self.path)
+
     def read(self, spark: SparkSession) -> DataFrame:
         """Everything published so far, repeats included."""
         return spark.read.parquet(self.path)
@@ -62,6 +70,11 @@ class KafkaTopic:
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         kafka.write_kafka_batch(published(df, self.topic).select("value"), self.broker, self.topic)
 
+    def stream_writer(self, df: DataFrame):
+        """A streaming writer publishing ``df``'s values with Spark's Kafka sink."""
+        return (published(df, self.topic).select("value").writeStream.format("kafka")
+                .options(**kafka.sink_options(self.broker, self.topic)))
+
 
 @dataclass
 class FolderTable:
@@ -72,6 +85,9 @@ class FolderTable:
         (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
          .write.mode("append").partitionBy("batch_id").parquet(self.path))
 
+    def stream_writer(self, df: DataFrame):
+        return df.writeStream.format("parquet").option("path", self.path)
+
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.path)
 
