@@ -2,13 +2,23 @@
 
 import random
 
-from tidewire.operators.dedup import distinct_messages, repeated_keys
+import pytest
+
+from tidewire.operators.dedup import SMALL_INPUT_SPLITS_CONF, distinct_messages, repeated_keys
 from tidewire.operators.ordered import count_at_or_above, prior_max
 
 KEY = ["topic", "partition", "offset"]
 
 
-def test_distinct_messages_keeps_one_row_per_key(spark):
+@pytest.fixture
+def two_pass(spark):
+    """Route every input, however small, through the two-pass plan."""
+    spark.conf.set(SMALL_INPUT_SPLITS_CONF, "0")
+    yield
+    spark.conf.unset(SMALL_INPUT_SPLITS_CONF)
+
+
+def test_distinct_messages_keeps_one_row_per_key(spark, two_pass):
     rows = [("t", 0, 1, b"a"), ("t", 0, 1, b"a"), ("t", 0, 2, None), ("t", 1, 1, b""),
             ("u", 0, 1, b"x"), ("u", 0, 1, b"x"), ("u", 0, 1, b"x"), (None, None, 5, b"n"),
             (None, None, 5, b"n")]
@@ -19,14 +29,14 @@ def test_distinct_messages_keeps_one_row_per_key(spark):
     assert set(got) == set(rows)
 
 
-def test_distinct_messages_without_copies_is_a_pass_through(spark):
+def test_distinct_messages_without_copies_is_a_pass_through(spark, two_pass):
     df = spark.createDataFrame([("t", 0, i, b"v") for i in range(5)],
                                "topic string, partition int, offset long, value binary")
     assert distinct_messages(df, KEY).count() == 5
     assert repeated_keys(df, KEY).count() == 0
 
 
-def test_distinct_messages_falls_back_beyond_broadcast_bound(spark):
+def test_distinct_messages_falls_back_beyond_broadcast_bound(spark, two_pass):
     rows = [("t", 0, i % 7, b"v") for i in range(40)]
     df = spark.createDataFrame(rows, "topic string, partition int, offset long, value binary")
     assert distinct_messages(df, KEY, max_broadcast_rows=2).count() == 7
@@ -89,7 +99,7 @@ def test_topic_filter_reaches_the_scan(spark, tiny):
     assert "ReadSchema: struct<value:binary,topic:string>" in plan
 
 
-def test_distinct_messages_on_files_keeps_one_copy_by_position(spark, tmp_path):
+def test_distinct_messages_on_files_keeps_one_copy_by_position(spark, tmp_path, two_pass):
     import pyarrow as pa
     import pyarrow.parquet as pq
 
@@ -107,3 +117,20 @@ def test_distinct_messages_on_files_keeps_one_copy_by_position(spark, tmp_path):
     got = [(r[0], r[1], r[2], None if r[3] is None else bytes(r[3])) for r in out.collect()]
     assert len(got) == len(set(got)) == 5
     assert set(got) == set(first) | set(second)
+
+
+def test_small_inputs_take_one_shuffle(spark, tiny):
+    from tidewire.plans import topics
+    plan = topics.value_decode(spark, tiny)._jdf.queryExecution().optimizedPlan().toString()
+    assert "row_index" not in plan
+
+
+@pytest.mark.parametrize("name", ["value_decode", "topic_scan", "encode_json", "prefix_backfill",
+                                  "capture_dedup", "message_validation"])
+def test_two_pass_plan_matches_sql(spark, odd, two_pass, name):
+    from tests.reference import same_rows
+    from tests.test_reference_sql import duck
+    from tidewire.plans import topics
+    got = getattr(topics, name)(spark, odd).toPandas()
+    expected = duck(odd).execute(getattr(topics, name.upper() + "_SQL")).df()
+    assert same_rows(got, expected)

@@ -29,6 +29,11 @@ from tidewire.session import new_work_dir
 # Largest number of rows a computed summary may have to be broadcast.  A key row
 # is tens of bytes, so this bounds a broadcast to tens of megabytes.
 BROADCAST_MAX_ROWS = 1_000_000
+# Inputs of at most this many file splits (about 1 GB at Spark's default
+# 128 MB split size, whatever the cluster size) are de-duplicated with one
+# plain shuffle; the two-pass plan only pays off beyond that.  Session setting:
+SMALL_INPUT_SPLITS_CONF = "tidewire.dedup.smallInputSplits"
+SMALL_INPUT_SPLITS = 8
 
 
 def materialize_small(df: DataFrame, name: str = "summary") -> tuple[DataFrame, int]:
@@ -106,15 +111,23 @@ def distinct_messages(df: DataFrame, keys: list[str],
                       spread_scan: bool = False) -> DataFrame:
     """One row per distinct ``keys`` value; rows sharing a key must be copies.
 
-    See the module notes for the plan.  When ``df`` reads files, each
+    See the module notes for the plan.  A small input (at most
+    ``tidewire.dedup.smallInputSplits`` splits, default 8) takes a plain
+    ``dropDuplicates``: one shuffle of at most about a gigabyte costs less
+    than the fixed cost of two passes.  When a larger ``df`` reads files, each
     repeated key keeps the copy at the smallest (file, row) position, chosen
     in a narrow pass over the copies only; the payload is then read once and
     filtered through a broadcast join, with no shuffle.  Other inputs keep
     unique rows through a broadcast anti join and de-duplicate the copies.
     With ``spread_scan``, ``df`` is a file scan whose rows are spread over all
-    task slots for the per-row work that follows.
+    task slots for the per-row work that follows.  ``df`` must be a scan
+    (with filters and projections at most), as its splits are counted.
     """
-    spread_out = spread_scan and needs_spread(df)
+    splits = df.rdd.getNumPartitions()
+    small = int(df.sparkSession.conf.get(SMALL_INPUT_SPLITS_CONF, str(SMALL_INPUT_SPLITS)))
+    if splits <= small:
+        return df.dropDuplicates(keys)
+    spread_out = spread_scan and splits < _slots(df)
 
     def finish(out: DataFrame) -> DataFrame:
         return out.repartition(_slots(out)) if spread_out else out
