@@ -124,6 +124,7 @@ def test_framing(spark):
     assert got == "0000000102046869026A"
 
 
+# Deliberately malformed UTF-8, made up for the test.
 @pytest.mark.parametrize("raw,fixed", [
     ("61FF62", "61EFBFBD62"),
     ("61E282", "61EFBFBD"),
