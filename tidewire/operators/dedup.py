@@ -14,13 +14,16 @@ usually rare, so :func:`distinct_messages` works in two passes instead:
    falls back to a plain ``dropDuplicates``, which is exact at any size.
 
 A key held by a huge number of copies is harmless: the aggregates combine
-copies inside each task before anything is shuffled.
+copies inside each task before anything is shuffled.  Inputs of at most a few
+splits (about a gigabyte) skip the two passes: one plain shuffle costs less
+than their fixed cost.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -41,9 +44,9 @@ def materialize_small(df: DataFrame, name: str = "summary") -> tuple[DataFrame,
     back and count its rows.
 
     Computes ``df`` once and cuts the lineage, so later stages neither
-    recompute it nor lose it with an executor.  The count comes from the
-    Parquet footers.  Only meant for summaries that are small compared to the
-    data.
+    recompute it nor lose it with an executor.  The count is observed while
+    writing, so it costs no extra job.  Only meant for summaries that are small
+    compared to the data.
     """
     spark = df.sparkSession
     path = new_work_dir(spark, name)
@@ -102,7 +105,7 @@ def _with_position(df: DataFrame) -> DataFrame | None:
     try:
         return df.select("*", F.col("_metadata.file_path").alias("_file"),
                          F.col("_metadata.row_index").alias("_row"))
-    except Exception:
+    except AnalysisException:
         return None
 
 
@@ -124,8 +127,8 @@ def distinct_messages(df: DataFrame, keys: list[str],
     (with filters and projections at most), as its splits are counted.
     """
     splits = df.rdd.getNumPartitions()
-    small = int(df.sparkSession.conf.get(SMALL_INPUT_SPLITS_CONF, str(SMALL_INPUT_SPLITS)))
-    if splits <= small:
+    small_splits = int(df.sparkSession.conf.get(SMALL_INPUT_SPLITS_CONF, str(SMALL_INPUT_SPLITS)))
+    if splits <= small_splits:
         return df.dropDuplicates(keys)
     spread_out = spread_scan and splits < _slots(df)
 

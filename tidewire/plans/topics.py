@@ -15,10 +15,13 @@ from tidewire.functions.avro import framed, name_job_datum, registry_frame_heade
 from tidewire.functions.json import name_job_json
 from tidewire.functions.text import DEFAULT_PREFIX, prefix_text
 from tidewire.operators import offsets, profile
+from tidewire.operators.dedup import distinct_messages
 from tidewire.operators.messages import distinct_values, message_keys, message_texts
 from tidewire.plans import sql_text as S
+from tidewire.session import new_work_dir
 from tidewire.sources.capture import read_capture
 from tidewire.sources.frame import FRAME_COLUMNS, MESSAGE_KEY
+from tidewire.streaming.sinks import VersionedOutput
 
 CAPTURE = "topic_messages"
 JSON_LABEL = "PublishJsonJob"
@@ -136,9 +139,6 @@ def message_validation(spark: SparkSession, tables_dir: str, work_dir: str | Non
     """Check every message before encoding: messages the record encoders cannot
     carry faithfully go to a quarantine folder with a reason, all others pass
     on unchanged to a clean folder.  Returns the quarantine, read back."""
-    from tidewire.operators.dedup import distinct_messages
-    from tidewire.session import new_work_dir
-
     root = work_dir or new_work_dir(spark, "message_validation")
     cap = capture(spark, tables_dir)
     v = profile.validation_reasons(cap)
@@ -173,9 +173,6 @@ def capture_dedup(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     ``out_dir`` (default: a new folder under the checkpoint root) first, so
     later jobs can read it instead of de-duplicating again.
     """
-    from tidewire.operators.dedup import distinct_messages
-    from tidewire.session import new_work_dir
-
     cap = capture(spark, tables_dir)
     target = out_dir or new_work_dir(spark, "capture_dedup")
     distinct_messages(cap, MESSAGE_KEY).write.mode("errorifexists").parquet(target)
@@ -258,13 +255,13 @@ def prefix_backfill(spark: SparkSession, tables_dir: str, out_dir: str | None =
                     prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """The prefix job as one batch over every captured topic.
 
-    Writes one folder per input topic (``topic=<name>``) under a fresh run
-    folder of ``out_dir`` (default: a new folder under the checkpoint root) and
-    returns what was written, read back.  A rerun writes a new run folder and
-    the read-back only sees the latest run, so reruns replace rather than add.
+    Writes one folder per input topic (``topic=<name>``) under a fresh
+    ``run_id=`` folder of ``out_dir`` (default: a new folder under the
+    checkpoint root) and returns what this run wrote, read back.  Readers of
+    ``out_dir`` take the latest run (:meth:`VersionedOutput.read_latest`), so
+    a rerun replaces the output rather than adding to it, without deleting
+    anything.
     """
-    from tidewire.streaming.sinks import VersionedOutput
-
     t = message_texts(capture(spark, tables_dir))
     rows = t.select("src_topic", "src_partition", "src_offset",
                     prefix_text("text", prefix).alias("value"))
@@ -276,7 +273,6 @@ def prefix_backfill(spark: SparkSession, tables_dir: str, out_dir: str | None =
 PREFIX_BACKFILL_SQL = PREFIX_VALUE_SQL
 
 
-
 def topic_hourly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic and hour of message time: messages, bytes and tombstones."""
     return profile.hourly_volume(capture(spark, tables_dir))
