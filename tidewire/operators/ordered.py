@@ -8,9 +8,10 @@ task.  The helpers here cut the order key into fixed-width buckets instead:
 * the ordered work runs per (group, bucket), whose size is bounded by the
   bucket width when the order key is unique (offsets are);
 * what crosses bucket borders is carried by a tiny per-bucket summary with one
-  row per bucket, scanned in order per group.
+  row per bucket, scanned in order per group (for counts: per-bucket and
+  per-block histograms).
 
-Both results are exact.
+All results are exact.
 """
 
 from __future__ import annotations
@@ -50,28 +51,38 @@ def prior_max(df: DataFrame, group: list[str], order: str, value: str,
 
 def count_at_or_above(keys: DataFrame, thresholds: DataFrame, group: list[str],
                       ids: list[str], order: str = "offset", threshold: str = "threshold",
-                      bucket_bits: int = OFFSET_BUCKET_BITS, out: str = "count") -> DataFrame:
+                      bucket_bits: int = OFFSET_BUCKET_BITS, coarse_bits: int = 10,
+                      out: str = "count") -> DataFrame:
     """For every threshold row, how many ``keys`` rows of the same group have
     ``order`` >= ``threshold``.
 
     ``keys`` must be distinct.  ``thresholds`` has ``ids`` (unique per row),
     ``group`` and ``threshold``; a null threshold counts every row of its group.
-    Whole buckets above the threshold's bucket come from a per-bucket
-    histogram; only the threshold's own bucket is counted row by row, so no
-    key is ever paired with more than the thresholds of its own bucket.
+    The count is exact and made of three parts, none of which pairs a key or
+    bucket with more than a bounded number of thresholds:
+
+    * whole coarse blocks (2^coarse_bits fine buckets) above the threshold's
+      block, from a per-block histogram;
+    * whole fine buckets above the threshold's bucket inside its block, from a
+      per-bucket histogram;
+    * the keys of the threshold's own bucket, counted row by row.
     """
     lowest = F.lit(-(1 << 62)).cast("long")
+    fine, coarse = bucket_bits, bucket_bits + coarse_bits
+    gcols = [f"_g_{g}" for g in group]
+    idcols = [f"_id_{i}" for i in ids]
     t = (thresholds.select(*[F.col(i).alias(f"_id_{i}") for i in ids],
                            *[F.col(g).alias(f"_g_{g}") for g in group],
                            F.coalesce(F.col(threshold).cast("long"), lowest).alias("_thr"))
-         .withColumn("_tb", F.shiftright(F.col("_thr"), bucket_bits)))
+         .withColumn("_tb", F.shiftright(F.col("_thr"), fine))
+         .withColumn("_tc", F.shiftright(F.col("_thr"), coarse)))
     t = broadcast_if_small(t)
     k = (keys.select(*[F.col(g).alias(f"_g_{g}") for g in group],
                      F.col(order).cast("long").alias("_ord"))
-         .withColumn("_kb", F.shiftright(F.col("_ord"), bucket_bits)))
-    hist = k.groupBy(*[f"_g_{g}" for g in group], "_kb").agg(F.count(F.lit(1)).alias("_n"))
-    gcols = [f"_g_{g}" for g in group]
-    idcols = [f"_id_{i}" for i in ids]
+         .withColumn("_kb", F.shiftright(F.col("_ord"), fine))
+         .withColumn("_kc", F.shiftright(F.col("_ord"), coarse)))
+    hist = k.groupBy(*gcols, "_kc", "_kb").agg(F.count(F.lit(1)).alias("_n"))
+    blocks = hist.groupBy(*gcols, "_kc").agg(F.sum("_n").alias("_n"))
 
     def same_group(left: str, right: str):
         cond = None
@@ -80,12 +91,19 @@ def count_at_or_above(keys: DataFrame, thresholds: DataFrame, group: list[str],
             cond = c if cond is None else cond & c
         return cond
 
-    above = (t.alias("t").join(hist.alias("h"), same_group("t", "h") & (F.col("h._kb") > F.col("t._tb")))
-             .groupBy(*[F.col(f"t.{i}") for i in idcols]).agg(F.sum("h._n").alias("_above")))
+    def summed(joined: DataFrame, name: str) -> DataFrame:
+        return joined.groupBy(*[F.col(f"t.{i}") for i in idcols]).agg(F.sum("h._n").alias(name))
+
+    above_blocks = summed(t.alias("t").join(
+        blocks.alias("h"), same_group("t", "h") & (F.col("h._kc") > F.col("t._tc"))), "_blocks")
+    above_buckets = summed(t.alias("t").join(
+        hist.alias("h"), same_group("t", "h") & (F.col("h._kc") == F.col("t._tc"))
+        & (F.col("h._kb") > F.col("t._tb"))), "_buckets")
     edge = (k.alias("k").join(t.alias("t"), same_group("k", "t") & (F.col("k._kb") == F.col("t._tb"))
                               & (F.col("k._ord") >= F.col("t._thr")))
             .groupBy(*[F.col(f"t.{i}") for i in idcols]).agg(F.count(F.lit(1)).alias("_edge")))
     base = thresholds.select(*[F.col(i).alias(f"_id_{i}") for i in ids])
-    total = (F.coalesce("_above", F.lit(0)) + F.coalesce("_edge", F.lit(0))).cast("long")
-    return (base.join(above, idcols, "left").join(edge, idcols, "left")
+    total = sum(F.coalesce(F.col(c), F.lit(0)) for c in ("_blocks", "_buckets", "_edge")).cast("long")
+    return (base.join(above_blocks, idcols, "left").join(above_buckets, idcols, "left")
+            .join(edge, idcols, "left")
             .select(*[F.col(f"_id_{i}").alias(i) for i in ids], total.alias(out)))
