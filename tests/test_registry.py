@@ -140,3 +140,24 @@ def test_schema_check_on_registry_table(spark, data_root, folder):
             latest[r["subject"]] = r
     expected = {s: (_py_reason(r["schema"]) is None, _py_reason(r["schema"])) for s, r in latest.items()}
     assert got == expected
+
+
+def test_schema_check_agrees_with_its_sql_on_odd_schemas(spark):
+    import duckdb
+    import pandas as pd
+
+    from tidewire.plans.registry import REGISTRY_SCHEMA_CHECK_SQL
+    rows = [("a", 1, 1, record(("Name", "string", ...), ("Job", {"type": "string"}, ...),
+                                ("D", ["string", "null"], ...)), False),
+            ("b", 1, 1, record(("Name", ["string"], ...), ("Job", "string", ...), ("X", "null", ...)), False),
+            ("c", 1, 1, record(("Name", [], ...), ("Job", "string", ...)), False),
+            ("d", 1, 1, '["null", {"type": "record"}]', False),
+            ("e", 1, 1, "not json", False),
+            ("f", 2, 3, S_NJ, True), ("f", 1, 4, '"string"', False)] + \
+        [(f"u{i}", 1, i, schema, False) for i, (schema, _) in enumerate(UNFIT + VARIANTS)]
+    df = pd.DataFrame(rows, columns=["subject", "version", "id", "schema", "deleted"])
+    con = duckdb.connect()
+    con.register("registry_schemas", df)
+    expected = sorted(con.execute(REGISTRY_SCHEMA_CHECK_SQL).fetchall())
+    got = sorted(tuple(r) for r in schema_check(spark.createDataFrame(df, REG_SCHEMA)).collect())
+    assert got == expected

@@ -45,3 +45,48 @@ def wrap_registry_record(spark: SparkSession, tables_dir: str, in_topic: str = "
     return msgs.select(F.col("partition").alias("src_partition"),
                        F.col("offset").alias("src_offset"),
                        registry_record_json(schema, text, label).alias("record"))
+
+
+# A JSON type's primitive name: "string", or the "type" of {"type": "string"}.
+_TYPE_NAME_SQL = ("CASE json_type({t}) WHEN 'VARCHAR' THEN ({t})->>'$' "
+                  "WHEN 'OBJECT' THEN ({t})->>'type' END")
+_BRANCHES_SQL = ("CASE WHEN json_type({t}) = 'ARRAY' THEN list_transform(from_json({t}, '[\"JSON\"]'), "
+                 "lambda b: " + _TYPE_NAME_SQL.format(t="b") + ") END")
+
+
+def _string_like_sql(t: str) -> str:
+    br = _BRANCHES_SQL.format(t=t)
+    return (f"coalesce({_TYPE_NAME_SQL.format(t=t)} = 'string' OR (len({br}) > 0 "
+            f"AND list_bool_and(list_transform({br}, lambda x: x IN ('null', 'string'))) "
+            f"AND list_contains({br}, 'string')), false)")
+
+
+REGISTRY_SCHEMA_CHECK_SQL = f"""
+WITH cur AS (
+  SELECT subject, max(version) AS version, arg_max(id, version) AS id,
+         TRY_CAST(arg_max(schema, version) AS JSON) AS j
+  FROM registry_schemas WHERE NOT deleted GROUP BY subject),
+parsed AS (
+  SELECT subject, version, id,
+         coalesce(json_type(j) = 'OBJECT' AND j->>'type' = 'record'
+                  AND json_type(j->'fields') = 'ARRAY', false) AS is_record,
+         CASE WHEN json_type(j) = 'OBJECT' AND json_type(j->'fields') = 'ARRAY'
+              THEN from_json(j->'fields', '[{{"name": "VARCHAR", "type": "JSON"}}]') END AS fields
+  FROM cur),
+typed AS (
+  SELECT *, list_filter(fields, lambda f: f.name = 'Name')[1].type AS name_type,
+            list_filter(fields, lambda f: f.name = 'Job')[1].type AS job_type,
+            len(list_filter(fields, lambda f: f.name NOT IN ('Name', 'Job') AND NOT coalesce(
+                list_contains({_BRANCHES_SQL.format(t="f.type")}, 'null'), false))) AS required_others
+  FROM parsed),
+reasons AS (
+  SELECT subject, version, id,
+         CASE WHEN NOT is_record THEN 'not_a_record'
+              WHEN NOT list_contains(list_transform(fields, lambda f: f.name), 'Name') THEN 'no_Name'
+              WHEN NOT list_contains(list_transform(fields, lambda f: f.name), 'Job') THEN 'no_Job'
+              WHEN NOT {_string_like_sql("name_type")} THEN 'Name_not_string'
+              WHEN NOT {_string_like_sql("job_type")} THEN 'Job_not_string'
+              WHEN required_others > 0 THEN 'required_field' END AS reason
+  FROM typed)
+SELECT subject, version, id, reason IS NULL AS usable, reason FROM reasons
+"""
