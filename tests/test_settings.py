@@ -74,3 +74,19 @@ def test_run_settings_on_job_runs(spark, data_root, folder):
     got = {r["run_id"]: tuple(r)[2:] for r in run_settings(runs, "RegistryJob").collect()}
     expected = {r["run_id"]: py_settings(r["entry"], r["args"], "RegistryJob") for r in runs.collect()}
     assert got == expected
+
+
+def test_run_settings_agrees_with_its_sql_on_odd_arguments(spark):
+    import duckdb
+    import pandas as pd
+
+    from tidewire.plans.delivery import REGISTRY_JOB_NAME, RUN_SETTINGS_SQL
+    entries = list(ENTRY_DEFAULTS) + ["SomethingElse"]
+    rows = [(i, entries[i % len(entries)], args) for i, args in enumerate(CASES * 2)]
+    df = pd.DataFrame(rows, columns=["run_id", "entry", "args"])
+    con = duckdb.connect()
+    con.register("job_runs", df)
+    expected = sorted(con.execute(RUN_SETTINGS_SQL).fetchall())
+    runs = spark.createDataFrame(rows, "run_id long, entry string, args array<string>")
+    got = sorted(tuple(r) for r in run_settings(runs, REGISTRY_JOB_NAME).collect())
+    assert got == expected

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from tidewire.functions.json import json_string, record_json
 from tidewire.operators import delivery, offsets
 from tidewire.operators.messages import message_keys, message_texts
-from tidewire.operators.settings import parse_args, run_settings as resolve_settings, setting
+from tidewire.operators.settings import (
+    ENTRY_DEFAULTS,
+    REGISTRY_SUBJECT,
+    parse_args,
+    setting,
+)
+from tidewire.operators.settings import run_settings as resolve_settings
 from tidewire.plans import sql_text as S
 from tidewire.plans.topics import capture
 from tidewire.sources.tables import read_table
@@ -159,12 +165,70 @@ SELECT *, previous_max - next_offset AS rewound FROM (
 """
 
 
+REGISTRY_JOB_NAME = "ConfluentAvroPubSubJob"
+
+
 def run_settings(spark: SparkSession, tables_dir: str,
-                 registry_job_name: str = "ConfluentAvroPubSubJob") -> DataFrame:
+                 registry_job_name: str = REGISTRY_JOB_NAME) -> DataFrame:
     """Effective settings of every submitted run."""
     return resolve_settings(read_table(spark, tables_dir, "job_runs"), registry_job_name)
 
 
+def _run_settings_sql() -> str:
+    """The argument rules as a recursive fold over each run's arguments."""
+    number = r"[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?"
+    is_value = f"(NOT starts_with(tok, '-') OR regexp_full_match(tok, '{number}'))"
+    key = "regexp_replace(tok, '^--?', '')"
+
+    def setting(name: str, default: str | None) -> str:
+        d = "NULL" if default is None else S.sql_quote(default)
+        hits = f"list_filter(pairs, lambda p: p.k = '{name}')"
+        return f"CASE WHEN len({hits}) > 0 THEN {hits}[-1].v ELSE {d} END"
+
+    def per_entry(values: dict[str, str]) -> str:
+        return "CASE entry " + " ".join(f"WHEN '{e}' THEN {v}" for e, v in values.items()) + " END"
+
+    def topic_setting(name: str, index: int) -> str:
+        return per_entry({e: setting(name, d[index]) for e, d in ENTRY_DEFAULTS.items()})
+
+    job_name = per_entry({
+        "ModifyKafkaMessageJob": setting("jobName", ENTRY_DEFAULTS["ModifyKafkaMessageJob"][3]),
+        "PublishJsonJob": setting("jobName", ENTRY_DEFAULTS["PublishJsonJob"][3]),
+        "PublishGenericAvroJob": S.sql_quote(ENTRY_DEFAULTS["PublishGenericAvroJob"][3]),
+        "ConfluentAvroPubSubJob": S.sql_quote(REGISTRY_JOB_NAME)})
+    return f"""
+WITH RECURSIVE runs AS (SELECT run_id, entry, coalesce(args, []::VARCHAR[]) AS args FROM job_runs),
+fold(run_id, i, pending, pairs) AS (
+  SELECT run_id, 0, NULL::VARCHAR, []::STRUCT(k VARCHAR, v VARCHAR)[] FROM runs
+  UNION ALL
+  SELECT run_id, i + 1,
+         CASE WHEN pending IS NOT NULL AND {is_value} THEN NULL
+              WHEN starts_with(tok, '-') AND length({key}) > 0 THEN {key} END,
+         CASE WHEN pending IS NOT NULL AND {is_value} THEN list_append(pairs, {{'k': pending, 'v': tok}})
+              WHEN pending IS NOT NULL THEN list_append(pairs, {{'k': pending, 'v': NULL::VARCHAR}})
+              ELSE pairs END
+  FROM (SELECT f.run_id, f.i, f.pending, f.pairs, r.args[f.i + 1] AS tok
+        FROM fold f JOIN runs r ON r.run_id = f.run_id WHERE f.i < len(r.args))),
+parsed AS (
+  SELECT r.run_id, r.entry,
+         CASE WHEN f.pending IS NOT NULL THEN list_append(f.pairs, {{'k': f.pending, 'v': NULL::VARCHAR}})
+              ELSE f.pairs END AS pairs
+  FROM fold f JOIN runs r ON r.run_id = f.run_id AND f.i = len(r.args)),
+resolved AS (
+  SELECT run_id, entry, {topic_setting("inputTopic", 0)} AS input_topic,
+         {topic_setting("outputTopic", 1)} AS output_topic, {topic_setting("broker", 2)} AS broker,
+         {job_name} AS job_name
+  FROM parsed)
+SELECT run_id, entry, input_topic, output_topic, broker, job_name,
+       CASE WHEN entry = 'ModifyKafkaMessageJob' THEN NULL ELSE job_name END AS label,
+       CASE WHEN entry = 'ConfluentAvroPubSubJob' THEN {S.sql_quote(REGISTRY_SUBJECT)} END AS subject
+FROM resolved
+"""
+
+
+RUN_SETTINGS_SQL = _run_settings_sql()
+
+
 def json_republish_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each JSON run published: its acknowledged messages rendered with
     the run's own job-name label."""
