@@ -65,13 +65,19 @@ def test_count_at_or_above_matches_brute_force(spark):
     thresholds = [(i, "t", rnd.randint(0, 3), rnd.choice([None, rnd.randint(-5, 3100)]))
                   for i in range(40)]
     tdf = spark.createDataFrame(thresholds, "id int, topic string, partition int, threshold long")
-    for bits, coarse in ((6, 10), (3, 2), (0, 1)):
-        got = {r["id"]: r["n"] for r in count_at_or_above(
-            kdf, tdf, ["topic", "partition"], ["id"], bucket_bits=bits, coarse_bits=coarse,
-            out="n").collect()}
-        for i, _, part, thr in thresholds:
-            want = sum(1 for (_, p, o) in keys if p == part and (thr is None or o >= thr))
-            assert got[i] == want, (bits, coarse, i)
+    from tidewire.operators import ordered
+    for direct_max in (0, 100):
+        ordered.DIRECT_MAX_THRESHOLDS, saved = direct_max, ordered.DIRECT_MAX_THRESHOLDS
+        try:
+            for bits, coarse in ((6, 10), (3, 2), (0, 1)):
+                got = {r["id"]: r["n"] for r in count_at_or_above(
+                    kdf, tdf, ["topic", "partition"], ["id"], bucket_bits=bits, coarse_bits=coarse,
+                    out="n").collect()}
+                for i, _, part, thr in thresholds:
+                    want = sum(1 for (_, p, o) in keys if p == part and (thr is None or o >= thr))
+                    assert got[i] == want, (direct_max, bits, coarse, i)
+        finally:
+            ordered.DIRECT_MAX_THRESHOLDS = saved
 
 
 def test_count_at_or_above_without_matches(spark):

@@ -19,10 +19,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewire.operators.dedup import broadcast_if_small
+from tidewire.operators.dedup import BROADCAST_MAX_ROWS, broadcast_if_small, materialize_small
 
 # 2^20 offsets per bucket: at most about a million rows sorted together.
 OFFSET_BUCKET_BITS = 20
+# With at most this many thresholds in every group, a key meets at most this
+# many thresholds in a direct range join, so that join stays linear in the keys.
+DIRECT_MAX_THRESHOLDS = 8
 
 
 def prior_max(df: DataFrame, group: list[str], order: str, value: str,
@@ -58,8 +61,11 @@ def count_at_or_above(keys: DataFrame, thresholds: DataFrame, group: list[str],
 
     ``keys`` must be distinct.  ``thresholds`` has ``ids`` (unique per row),
     ``group`` and ``threshold``; a null threshold counts every row of its group.
-    The count is exact and made of three parts, none of which pairs a key or
-    bucket with more than a bounded number of thresholds:
+    When every group has at most ``DIRECT_MAX_THRESHOLDS`` thresholds, each
+    key is joined with its group's thresholds directly (a broadcast range
+    join, at most that many rows per key).  Otherwise the count is made of
+    three parts, none of which pairs a key or bucket with more than a bounded
+    number of thresholds:
 
     * whole coarse blocks (2^coarse_bits fine buckets) above the threshold's
       block, from a per-block histogram;
@@ -76,11 +82,25 @@ def count_at_or_above(keys: DataFrame, thresholds: DataFrame, group: list[str],
                            F.coalesce(F.col(threshold).cast("long"), lowest).alias("_thr"))
          .withColumn("_tb", F.shiftright(F.col("_thr"), fine))
          .withColumn("_tc", F.shiftright(F.col("_thr"), coarse)))
-    t = broadcast_if_small(t)
+    t, n = materialize_small(t, "thresholds")
     k = (keys.select(*[F.col(g).alias(f"_g_{g}") for g in group],
                      F.col(order).cast("long").alias("_ord"))
          .withColumn("_kb", F.shiftright(F.col("_ord"), fine))
          .withColumn("_kc", F.shiftright(F.col("_ord"), coarse)))
+    base = thresholds.select(*[F.col(i).alias(f"_id_{i}") for i in ids])
+    if n <= BROADCAST_MAX_ROWS:
+        widest = t.groupBy(*gcols).count().agg(F.max("count")).first()[0] or 0
+        if widest <= DIRECT_MAX_THRESHOLDS:
+            on = None
+            for g in gcols:
+                c = F.col(f"k.{g}") == F.col(f"t.{g}")
+                on = c if on is None else on & c
+            direct = (k.alias("k").join(F.broadcast(t).alias("t"), on & (F.col("k._ord") >= F.col("t._thr")))
+                      .groupBy(*[F.col(f"t.{i}") for i in idcols]).agg(F.count(F.lit(1)).alias("_n")))
+            return (base.join(direct, idcols, "left")
+                    .select(*[F.col(f"_id_{i}").alias(i) for i in ids],
+                            F.coalesce("_n", F.lit(0)).cast("long").alias(out)))
+        t = F.broadcast(t)
     hist = k.groupBy(*gcols, "_kc", "_kb").agg(F.count(F.lit(1)).alias("_n"))
     blocks = hist.groupBy(*gcols, "_kc").agg(F.sum("_n").alias("_n"))
 
@@ -102,7 +122,6 @@ def count_at_or_above(keys: DataFrame, thresholds: DataFrame, group: list[str],
     edge = (k.alias("k").join(t.alias("t"), same_group("k", "t") & (F.col("k._kb") == F.col("t._tb"))
                               & (F.col("k._ord") >= F.col("t._thr")))
             .groupBy(*[F.col(f"t.{i}") for i in idcols]).agg(F.count(F.lit(1)).alias("_edge")))
-    base = thresholds.select(*[F.col(i).alias(f"_id_{i}") for i in ids])
     total = sum(F.coalesce(F.col(c), F.lit(0)) for c in ("_blocks", "_buckets", "_edge")).cast("long")
     return (base.join(above_blocks, idcols, "left").join(above_buckets, idcols, "left")
             .join(edge, idcols, "left")
