@@ -193,7 +193,9 @@ def fanout_job(spark: SparkSession, tables_dir: str, in_topic: str = "chat-lines
         branches=[jobs.Branch("raw", jobs.mirror_transform(), raw),
                   jobs.Branch("prefixed", jobs.prefix_transform(prefix), prefixed)],
         checkpoint=f.checkpoint,
-        tap=ConsoleTap(f.side("tap")))
+        # The raw branch already keeps every unchanged value; the tap only
+        # prints a bounded sample and the counts.
+        tap=ConsoleTap(None))
     job.run_until_caught_up()
 
     def branch(sink: FolderTopic, name: str) -> DataFrame:

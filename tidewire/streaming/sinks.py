@@ -95,14 +95,14 @@ class FolderTable:
 class ConsoleTap:
     """The print side output, made safe at scale.
 
-    Every decoded input value is written to the tap log folder (the complete
-    side output); each micro-batch also prints a bounded sample of values and
-    the batch's full counts to the driver's standard output.  Null values are
-    printed as NULL and never fail the job.
+    Each micro-batch prints a bounded sample of values and the batch's full
+    counts to the driver's standard output; with ``log_path`` every decoded
+    input value is also written to that folder (the complete side output).
+    Null values are printed as NULL and never fail the job.
     """
 
-    def __init__(self, log_path: str, sample_rows: int = 20):
-        self.log = FolderTable(log_path)
+    def __init__(self, log_path: str | None, sample_rows: int = 20):
+        self.log = FolderTable(log_path) if log_path else None
         self.sample_rows = sample_rows
         self.counts: list[dict] = []
 
@@ -115,7 +115,10 @@ class ConsoleTap:
         rows = rows.observe(obs, F.count(F.lit(1)).alias("values"),
                             F.count_if("is_null").alias("null_values"),
                             F.count_if(F.coalesce(F.col("is_empty"), F.lit(False))).alias("empty_values"))
-        self.log.write_batch(rows, batch_id)
+        if self.log is not None:
+            self.log.write_batch(rows, batch_id)
+        else:
+            rows.write.format("noop").mode("overwrite").save()
         counts = dict(obs.get)
         self.counts.append({"batch_id": batch_id, **counts})
         sample = df.select("text").limit(self.sample_rows).collect()
