@@ -19,7 +19,7 @@ FRAME = pa.schema([("key", pa.binary()), ("value", pa.binary()), ("topic", pa.st
                    ("partition", pa.int32()), ("offset", pa.int64()),
                    ("timestamp", pa.timestamp("us", tz="UTC")), ("timestampType", pa.int32()),
                    ("headers", HEADER)])
-# The two messages of the documented manual check, with its four headers.
+# Two sample messages with repeated, null and empty headers.
 README_HEADERS = [{"key": "header1", "value": b"header value"}, {"key": "nullheader", "value": None},
                   {"key": "emptyheader", "value": b""}, {"key": "header1", "value": b"duplicateIsOk"}]
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The documented job's prefix; note there is no space after the colon.
+# The prefix job's prefix; note there is no space after the colon.
 DEFAULT_PREFIX = "modified value:"
 
 

@@ -83,7 +83,7 @@ def _stream(spark: SparkSession, tables_dir: str, in_topic: str) -> DataFrame:
 def prefix_job(spark: SparkSession, tables_dir: str, in_topic: str = "payments",
                out_topic: str = "payments-out", prefix: str = DEFAULT_PREFIX,
                work_dir: str | None = None) -> DataFrame:
-    """The documented job: print every input value (console tap) and publish
+    """The prefix job: print every input value (console tap) and publish
     each value with the prefix to ``out_topic``."""
     f = _folders(spark, "prefix_job", work_dir)
     sink = FolderTopic(f.topic(out_topic), out_topic)

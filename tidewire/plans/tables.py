@@ -43,7 +43,7 @@ def _prefixed(frame: DataFrame, prefix: str) -> DataFrame:
 
 
 def prefix_events(spark: SparkSession, tables_dir: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
-    """The documented job's data path over events: prefix every payload."""
+    """The prefix job's data path over events: prefix every payload."""
     return _prefixed(events_topic(spark, tables_dir), prefix)
 
 
