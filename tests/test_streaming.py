@@ -182,3 +182,13 @@ def test_capture_folder_named_like_a_file_streams(spark, tiny, tmp_path):
     topics.capture(spark, tiny, "legacy-feed").write.parquet(str(folder / "topic_messages.parquet"))
     out = jobs.topic_mirror(spark, str(folder), work_dir=str(tmp_path / "w"))
     assert out.count() == topics.topic_scan(spark, tiny, "legacy-feed").count()
+
+
+def test_rerun_on_the_same_checkpoint_publishes_nothing_new(spark, tiny, tmp_path):
+    work = str(tmp_path / "w")
+    first = jobs.json_job(spark, tiny, work_dir=work).count()
+    sink = f"{work}/topics/payments-out"
+    published = spark.read.parquet(sink).count()
+    second = jobs.json_job(spark, tiny, work_dir=work).count()
+    assert first == second > 0
+    assert spark.read.parquet(sink).count() == published
