@@ -63,52 +63,60 @@ def _branches(t: Column) -> Column:
         F.transform(F.from_json(t, "array<string>"), _type_name))
 
 
-def _is_string_like(t: Column) -> Column:
-    branches = _branches(t)
+def _string_like(f: Column) -> Column:
+    """A normalised field's type is string or a union of only null and string."""
+    branches = f["branches"]
     union_ok = (F.size(branches) > 0) \
         & F.forall(branches, lambda b: b.isin("null", "string")) \
         & F.exists(branches, lambda b: b == "string")
-    return F.coalesce((_type_name(t) == "string") | union_ok, F.lit(False))
+    return F.coalesce((f["tname"] == "string") | union_ok, F.lit(False))
 
 
-def _is_nullable_union(t: Column) -> Column:
-    return F.coalesce(F.exists(_branches(t), lambda b: b == "null"), F.lit(False))
+def _nullable_union(f: Column) -> Column:
+    return F.coalesce(F.exists(f["branches"], lambda b: b == "null"), F.lit(False))
 
 
-def unfit_reason(schema: Column | str) -> Column:
-    """Why the registry job cannot use ``schema`` (JSON text), or null.
+def with_unfit_reason(df: DataFrame, schema: str = "schema", out: str = "reason") -> DataFrame:
+    """``df`` plus ``out``: why the registry job cannot use the schema in
+    column ``schema`` (JSON text), or null.
 
     The first that applies of: not_a_record, no_Name, no_Job,
-    Name_not_string, Job_not_string, required_field.
+    Name_not_string, Job_not_string, required_field.  The schema is parsed
+    once and its fields normalised once (name, type name, union branches);
+    the checks then read that list.
     """
-    schema = F.col(schema) if isinstance(schema, str) else schema
-    parsed = F.from_json(schema, _RECORD_SHAPE)
-    fields = parsed["fields"]
-    is_record = F.coalesce(F.ltrim(schema).startswith("{") & (parsed["type"] == "record")
+    text = F.col(schema)
+    parsed = df.withColumn("_parsed", F.from_json(text, _RECORD_SHAPE))
+    normal = parsed.withColumn("_fields", F.transform(
+        F.col("_parsed.fields"),
+        lambda f: F.struct(f["name"].alias("name"), _type_name(f["type"]).alias("tname"),
+                           _branches(f["type"]).alias("branches"))))
+    fields = F.col("_fields")
+    is_record = F.coalesce(F.ltrim(text).startswith("{") & (F.col("_parsed.type") == "record")
                            & fields.isNotNull(), F.lit(False))
 
-    def field_type(name: str) -> Column:
-        return F.element_at(F.filter(fields, lambda f: f["name"] == name), 1)["type"]
+    def field(name: str) -> Column:
+        return F.element_at(F.filter(fields, lambda f: f["name"] == name), 1)
 
     def has(name: str) -> Column:
         return F.exists(fields, lambda f: f["name"] == name)
 
     required_other = F.exists(
-        fields, lambda f: ~f["name"].isin("Name", "Job") & ~_is_nullable_union(f["type"]))
-    return (F.when(~is_record, "not_a_record")
-            .when(~has("Name"), "no_Name")
-            .when(~has("Job"), "no_Job")
-            .when(~_is_string_like(field_type("Name")), "Name_not_string")
-            .when(~_is_string_like(field_type("Job")), "Job_not_string")
-            .when(required_other, "required_field"))
+        fields, lambda f: ~f["name"].isin("Name", "Job") & ~_nullable_union(f))
+    reason = (F.when(~is_record, "not_a_record")
+              .when(~has("Name"), "no_Name")
+              .when(~has("Job"), "no_Job")
+              .when(~_string_like(field("Name")), "Name_not_string")
+              .when(~_string_like(field("Job")), "Job_not_string")
+              .when(required_other, "required_field"))
+    return normal.withColumn(out, reason).drop("_parsed", "_fields")
 
 
 def schema_check(registry: DataFrame) -> DataFrame:
     """Per subject: current version and id, whether the job can use it, and why not."""
-    cur = current_schemas(registry)
-    reason = unfit_reason(F.col("schema"))
-    return cur.select("subject", "version", "id", reason.isNull().alias("usable"),
-                      reason.alias("reason"))
+    checked = with_unfit_reason(current_schemas(registry))
+    return checked.select("subject", "version", "id", F.col("reason").isNull().alias("usable"),
+                          "reason")
 
 
 @dataclass(frozen=True)
@@ -158,8 +166,7 @@ def resolve_subject(registry: DataFrame, subject: str) -> RegistrySchema:
     Runs one small job over the registry table and brings back a single row.
     """
     cur = current_schemas(registry.filter(F.col("subject") == F.lit(subject)))
-    rows = cur.select("subject", "version", "id", "schema",
-                      unfit_reason(F.col("schema")).alias("reason")).take(2)
+    rows = with_unfit_reason(cur).select("subject", "version", "id", "schema", "reason").take(2)
     if not rows:
         raise SchemaError(f"no current schema for subject {subject!r}")
     row = rows[0]
