@@ -161,3 +161,17 @@ def test_schema_check_agrees_with_its_sql_on_odd_schemas(spark):
     expected = sorted(con.execute(REGISTRY_SCHEMA_CHECK_SQL).fetchall())
     got = sorted(tuple(r) for r in schema_check(spark.createDataFrame(df, REG_SCHEMA)).collect())
     assert got == expected
+
+
+def test_field_order_changes(spark):
+    from tidewire.operators.registry import field_order_changes
+    nj = record(("Name", "string", ...), ("Job", "string", ...))
+    jn = record(("Job", "string", ...), ("Name", "string", ...))
+    rows = [("s", 1, 10, nj, False), ("s", 2, 11, jn, True), ("s", 3, 12, nj, False),
+            ("s", 4, 13, jn, False), ("s", 4, 13, jn, False), ("t", 1, 20, '"string"', False),
+            ("t", 2, 21, record(("Job", "string", ...)), False), ("t", 5, 22, nj, False)]
+    got = {(r["subject"], r["version"]): (r["name_pos"], r["job_pos"], r["prev_version"], r["moved"])
+           for r in field_order_changes(registry(spark, rows)).collect()}
+    assert got == {("s", 1): (1, 2, None, False), ("s", 3): (1, 2, 1, False),
+                   ("s", 4): (2, 1, 3, True), ("t", 1): (None, None, None, False),
+                   ("t", 2): (None, 1, 1, True), ("t", 5): (1, 2, 2, True)}

@@ -23,7 +23,7 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewire.functions.avro import (
@@ -119,6 +119,34 @@ def schema_check(registry: DataFrame) -> DataFrame:
                           "reason")
 
 
+def field_order_changes(registry: DataFrame) -> DataFrame:
+    """Per subject and non-deleted version: the positions of Name and Job
+    (1-based, null when absent) and whether either moved since the
+    subject's previous non-deleted version.
+
+    Avro writes fields by position, so a producer still using the older
+    layout would put the text where a reader expects the label.  Versions
+    are ordered by number, never by id.
+    """
+    live = registry.filter(~F.col("deleted")).select("subject", "version", "id", "schema").distinct()
+    names = F.transform(F.from_json("schema", _RECORD_SHAPE)["fields"], lambda f: f["name"])
+
+    def position(name: str) -> Column:
+        pos = F.array_position(names, name).cast("int")
+        return F.when(pos > 0, pos)
+
+    placed = live.select("subject", "version", "id", position("Name").alias("name_pos"),
+                         position("Job").alias("job_pos"))
+    prev = Window.partitionBy("subject").orderBy("version")
+    return (placed
+            .withColumn("prev_version", F.lag("version").over(prev))
+            .withColumn("prev_name_pos", F.lag("name_pos").over(prev))
+            .withColumn("prev_job_pos", F.lag("job_pos").over(prev))
+            .withColumn("moved", F.col("prev_version").isNotNull()
+                        & (~F.col("name_pos").eqNullSafe(F.col("prev_name_pos"))
+                           | ~F.col("job_pos").eqNullSafe(F.col("prev_job_pos")))))
+
+
 @dataclass(frozen=True)
 class FieldSpec:
     """One record field: its name and, for unions, where null and string sit."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidewire.operators.messages import distinct_values
 from tidewire.operators.registry import (
     current_schemas,
+    field_order_changes,
     registry_record_json,
     resolve_subject,
     schema_check,
@@ -90,3 +91,31 @@ reasons AS (
   FROM typed)
 SELECT subject, version, id, reason IS NULL AS usable, reason FROM reasons
 """
+
+
+def registry_field_order_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per subject version: where Name and Job sit, and whether they moved
+    since the previous version (a silent swap for producers on the old layout)."""
+    return field_order_changes(read_table(spark, tables_dir, REGISTRY))
+
+
+REGISTRY_FIELD_ORDER_CHANGES_SQL = """
+WITH live AS (SELECT DISTINCT subject, version, id, schema FROM registry_schemas WHERE NOT deleted),
+named AS (
+  SELECT subject, version, id,
+         CASE WHEN json_type(TRY_CAST(schema AS JSON)) = 'OBJECT'
+              AND json_type(TRY_CAST(schema AS JSON)->'fields') = 'ARRAY'
+              THEN list_transform(from_json(TRY_CAST(schema AS JSON)->'fields', '[{"name": "VARCHAR"}]'),
+                                  lambda f: f.name) END AS names
+  FROM live),
+placed AS (
+  SELECT subject, version, id,
+         CAST(nullif(list_position(names, 'Name'), 0) AS INTEGER) AS name_pos,
+         CAST(nullif(list_position(names, 'Job'), 0) AS INTEGER) AS job_pos
+  FROM named)
+SELECT *, prev_version IS NOT NULL AND (name_pos IS DISTINCT FROM prev_name_pos
+                                       OR job_pos IS DISTINCT FROM prev_job_pos) AS moved
+FROM (SELECT *, lag(version) OVER w AS prev_version, lag(name_pos) OVER w AS prev_name_pos,
+             lag(job_pos) OVER w AS prev_job_pos
+      FROM placed WINDOW w AS (PARTITION BY subject ORDER BY version))
+"""
