@@ -192,3 +192,19 @@ def test_rerun_on_the_same_checkpoint_publishes_nothing_new(spark, tiny, tmp_pat
     second = jobs.json_job(spark, tiny, work_dir=work).count()
     assert first == second > 0
     assert spark.read.parquet(sink).count() == published
+
+
+def test_capture_laid_out_by_topic_prunes_and_matches(spark, tiny, tmp_path):
+    from tidewire.sources.capture import read_capture, write_capture
+    tables = tmp_path / "tables"
+    write_capture(topics.capture(spark, tiny), str(tables / "topic_messages.parquet"))
+    pruned = read_capture(spark, str(tables / "topic_messages.parquet"), "payments")
+    plan = pruned._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(topic" in plan and "(topic#" in plan
+    key = ["topic", "partition", "offset"]
+    assert pruned.select(*key).exceptAll(
+        topics.capture(spark, tiny, "payments").select(*key)).count() == 0
+    streamed = jobs.prefix_job(spark, str(tables), work_dir=str(tmp_path / "w"))
+    batch = topics.prefix_value(spark, tiny).filter("src_topic = 'payments'")
+    assert streamed.count() == batch.count()
+    assert streamed.exceptAll(batch.select("src_partition", "src_offset", "value")).count() == 0

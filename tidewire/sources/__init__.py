@@ -1,6 +1,6 @@
 """Topic sources: the message frame, captured topics, tables as topics, Kafka."""
 
-from tidewire.sources.capture import read_capture, read_capture_stream
+from tidewire.sources.capture import read_capture, read_capture_stream, write_capture
 from tidewire.sources.frame import (
     FRAME_COLUMNS,
     FRAME_SCHEMA,
@@ -33,4 +33,5 @@ __all__ = [
     "read_capture_stream",
     "read_table",
     "table_as_topic",
+    "write_capture",
 ]

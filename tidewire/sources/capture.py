@@ -3,6 +3,10 @@
 A capture holds one row per captured message in the message frame.  It can be
 read as a batch (backfills, audits) or as a stream from its earliest offset,
 which is how a live topic is replayed offline.
+
+At scale a capture is best laid out with one folder per topic
+(:func:`write_capture`): a job on one topic then reads only that topic's
+folder (partition pruning) instead of filtering every file.
 """
 
 from __future__ import annotations
@@ -10,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewire.sources.frame import check_frame
+from tidewire.sources.frame import FRAME_COLUMNS, check_frame
 
 
 def _stream_location(probe: DataFrame, path: str) -> tuple[str, str | None]:
@@ -65,3 +69,12 @@ def read_capture_stream(spark: SparkSession, path: str, topic: str | None = None
     if topic is not None:
         df = df.filter(F.col("topic") == F.lit(topic))
     return df
+
+
+def write_capture(frame: DataFrame, path: str) -> None:
+    """Append messages in the message frame to a capture at ``path``, one
+    folder per topic (``topic=<name>``).  Nothing already there is changed."""
+    check_frame(frame.schema)
+    extra = ["headers"] if "headers" in frame.columns else []
+    (frame.select(*FRAME_COLUMNS, *extra).write.mode("append")
+     .partitionBy("topic").parquet(path))
