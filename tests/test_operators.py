@@ -142,3 +142,14 @@ def test_two_pass_plan_matches_sql(spark, odd, two_pass, name):
     got = getattr(topics, name)(spark, odd).toPandas()
     expected = duck(odd).execute(getattr(topics, name.upper() + "_SQL")).df()
     assert same_rows(got, expected)
+
+
+def test_hourly_volume_ignores_the_session_time_zone(spark, tiny):
+    from tidewire.plans import topics
+    utc = sorted(tuple(r) for r in topics.topic_hourly_volume(spark, tiny).collect())
+    spark.conf.set("spark.sql.session.timeZone", "America/St_Johns")
+    try:
+        other = sorted(tuple(r) for r in topics.topic_hourly_volume(spark, tiny).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc == other

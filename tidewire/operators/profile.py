@@ -97,7 +97,9 @@ def capture_copies(capture: DataFrame) -> DataFrame:
 def hourly_volume(capture: DataFrame) -> DataFrame:
     """Per topic and hour of message time: messages, payload bytes and
     tombstones, to size triggers and sinks."""
-    msgs = capture.select(*MESSAGE_KEY, F.date_trunc("hour", "timestamp").alias("hour"),
+    # UTC hours by epoch arithmetic, whatever the session time zone.
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("timestamp") / 3600) * 3600)
+    msgs = capture.select(*MESSAGE_KEY, hour.alias("hour"),
                           F.octet_length("value").cast("long").alias("L")).distinct()
     return (msgs.groupBy("topic", "hour")
             .agg(F.count(F.lit(1)).alias("messages"),
