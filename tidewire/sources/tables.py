@@ -61,9 +61,11 @@ def events_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     The table's own column named ``value`` is a number, not the payload.
     """
     events = read_table(spark, tables_dir, "events")
+    ts = F.col("ts")
+    # A time-zone-less column is read as UTC; a zoned one is already an instant.
+    stamp = wall_clock_as_utc(ts) if dict(events.dtypes)["ts"] == "timestamp_ntz" else ts
     return table_as_topic(events, topic="events", value="props", offset="event_id",
-                          partition_of="user_id", key="user_id",
-                          timestamp=wall_clock_as_utc(F.col("ts")))
+                          partition_of="user_id", key="user_id", timestamp=stamp)
 
 
 def documents_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
