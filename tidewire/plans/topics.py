@@ -279,7 +279,8 @@ def topic_hourly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 TOPIC_HOURLY_VOLUME_SQL = """
-SELECT topic, date_trunc('hour', "timestamp") AS hour, count(*) AS messages,
+SELECT topic, to_timestamp(floor(epoch_us("timestamp") / 3600000000) * 3600) AS hour,
+       count(*) AS messages,
        coalesce(sum(octet_length(value)), 0)::BIGINT AS bytes,
        count(*) FILTER (WHERE value IS NULL) AS null_values
 FROM (SELECT DISTINCT topic, "partition", "offset", "timestamp", value FROM topic_messages)
