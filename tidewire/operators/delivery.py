@@ -9,7 +9,7 @@ output position are the same acknowledgement and are counted once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewire.operators.dedup import broadcast_if_small, unique_rows
@@ -149,3 +149,30 @@ def run_summary(runs: DataFrame, log: DataFrame) -> DataFrame:
                     F.coalesce("acks", F.lit(0)).alias("acks"),
                     F.coalesce("delivered", F.lit(0)).alias("delivered"),
                     "first_acked_at", "last_acked_at"))
+
+
+def restart_redeliveries(settings: DataFrame, runs: DataFrame, log: DataFrame) -> DataFrame:
+    """Per run with a predecessor: how many source messages it acknowledged
+    to an output topic that the predecessor had already acknowledged there.
+
+    A run's predecessor is the previous run (by submission time, then id) of
+    the same entry point on the same input topic.  ``settings`` holds each
+    run's resolved input topic.
+    """
+    order = Window.partitionBy("entry", "input_topic").orderBy("submitted_at", "run_id")
+    chained = (settings.select("run_id", "entry", "input_topic")
+               .join(runs.select("run_id", "submitted_at", "end_state"), "run_id")
+               .withColumn("previous_run_id", F.lag("run_id").over(order))
+               .withColumn("previous_end_state", F.lag("end_state").over(order))
+               .filter(F.col("previous_run_id").isNotNull())
+               .select("run_id", "previous_run_id", "previous_end_state"))
+    delivered = acknowledgements(log).select("run_id", "out_topic", *SOURCE).distinct()
+    mine = delivered.join(chained, "run_id")
+    before = delivered.select(F.col("run_id").alias("previous_run_id"), "out_topic", *SOURCE)
+    again = (mine.join(before, ["previous_run_id", "out_topic", *SOURCE])
+             .groupBy("run_id").agg(F.count(F.lit(1)).alias("redelivered")))
+    totals = mine.groupBy("run_id").agg(F.count(F.lit(1)).alias("delivered"))
+    return (chained.join(totals, "run_id", "left").join(again, "run_id", "left")
+            .select("run_id", "previous_run_id", "previous_end_state",
+                    F.coalesce("delivered", F.lit(0)).alias("delivered"),
+                    F.coalesce("redelivered", F.lit(0)).alias("redelivered")))

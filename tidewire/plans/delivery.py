@@ -283,3 +283,32 @@ SELECT r.run_id, r.entry, r.end_state, r.submitted_at, r.ended_at,
        p.first_acked_at, p.last_acked_at
 FROM job_runs r LEFT JOIN per p ON p.run_id = r.run_id
 """
+
+
+def restart_redeliveries(spark: SparkSession, tables_dir: str,
+                         registry_job_name: str = REGISTRY_JOB_NAME) -> DataFrame:
+    """Per restarted run: messages it delivered again that its predecessor
+    on the same input topic had already delivered to the same output topic."""
+    runs = read_table(spark, tables_dir, "job_runs")
+    return delivery.restart_redeliveries(resolve_settings(runs, registry_job_name), runs,
+                                         _log(spark, tables_dir))
+
+
+RESTART_REDELIVERIES_SQL = f"""
+WITH settings AS ({RUN_SETTINGS_SQL}),
+chained AS (
+  SELECT * FROM (
+    SELECT s.run_id, lag(s.run_id) OVER w AS previous_run_id,
+           lag(r.end_state) OVER w AS previous_end_state
+    FROM settings s JOIN job_runs r ON r.run_id = s.run_id
+    WINDOW w AS (PARTITION BY s.entry, s.input_topic ORDER BY r.submitted_at, s.run_id))
+  WHERE previous_run_id IS NOT NULL),
+delivered AS (SELECT DISTINCT run_id, out_topic, src_topic, src_partition, src_offset FROM delivery_log)
+SELECT c.run_id, c.previous_run_id, c.previous_end_state,
+       (SELECT count(*) FROM delivered d WHERE d.run_id = c.run_id) AS delivered,
+       (SELECT count(*) FROM delivered d JOIN delivered p
+          ON p.run_id = c.previous_run_id AND p.out_topic = d.out_topic AND p.src_topic = d.src_topic
+         AND p.src_partition = d.src_partition AND p.src_offset = d.src_offset
+        WHERE d.run_id = c.run_id) AS redelivered
+FROM chained c
+"""
