@@ -134,3 +134,42 @@ def test_unknown_subject_fails_before_any_output(spark, tiny, tmp_path):
     with pytest.raises(SchemaError):
         jobs.registry_avro_job(spark, tiny, subject="payments-OUT-value", work_dir=str(tmp_path / "w"))
     assert not os.path.exists(tmp_path / "w")
+
+
+def test_json_republish_labels_on_odd_arguments(spark, tmp_path):
+    """Made-up runs whose --jobName is repeated, followed by another key, last, or single-dash."""
+    import datetime as dt
+
+    import pyarrow as pa
+
+    from tests.reference import same_rows
+    from tests.test_reference_sql import duck
+
+    t0 = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
+    argsets = [["--jobName", "a", "--jobName", "b c"], ["--jobName", "x", "--jobName", "--broker", "h"],
+               ["--broker", "h", "--jobName"], ["-jobName", "-7"], ["--jobname", "wrong case"], []]
+    runs = pa.table({"run_id": pa.array(range(1, len(argsets) + 1), pa.int64()),
+                     "entry": ["PublishJsonJob"] * len(argsets),
+                     "args": pa.array(argsets, pa.list_(pa.string())),
+                     "submitted_at": [t0] * len(argsets), "ended_at": [None] * len(argsets),
+                     "end_state": pa.array([None] * len(argsets), pa.string())})
+    n = len(argsets)
+    log = pa.table({"run_id": pa.array(range(1, n + 1), pa.int64()), "src_topic": ["t"] * n,
+                    "src_partition": pa.array([0] * n, pa.int32()),
+                    "src_offset": pa.array(range(n), pa.int64()), "out_topic": ["o"] * n,
+                    "out_partition": pa.array([0] * n, pa.int32()),
+                    "out_offset": pa.array(range(n), pa.int64()), "acked_at": [t0] * n})
+    caps = pa.table({"key": pa.array([None] * n, pa.binary()),
+                     "value": pa.array([f"m{i}".encode() for i in range(n)], pa.binary()),
+                     "topic": ["t"] * n, "partition": pa.array([0] * n, pa.int32()),
+                     "offset": pa.array(range(n), pa.int64()), "timestamp": [t0] * n,
+                     "timestampType": pa.array([0] * n, pa.int32())})
+    for name, tbl in (("job_runs", runs), ("delivery_log", log), ("topic_messages", caps)):
+        pq.write_table(tbl, str(tmp_path / f"{name}.parquet"))
+    got = delivery.json_republish_by_run(spark, str(tmp_path)).toPandas()
+    expected = duck(str(tmp_path)).execute(delivery.JSON_REPUBLISH_BY_RUN_SQL).df()
+    assert same_rows(got, expected)
+    labels = dict(zip(got["run_id"], got["value"]))
+    assert labels[1].endswith('"Job": "b c"}') and labels[2].endswith('"Job": "PublishJsonJob"}')
+    assert labels[3].endswith('"Job": "PublishJsonJob"}') and labels[4].endswith('"Job": "-7"}')
+    assert labels[5].endswith('"Job": "PublishJsonJob"}')

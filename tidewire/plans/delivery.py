@@ -245,10 +245,16 @@ def json_republish_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 JSON_REPUBLISH_BY_RUN_SQL = f"""
-WITH runs AS (SELECT run_id, coalesce(
-         args[list_filter(range(1, len(args) + 1), lambda i: args[i] IN ('--jobName', '-jobName'))[-1] + 1],
-         'PublishJsonJob') AS label
-     FROM job_runs WHERE entry = 'PublishJsonJob'),
+WITH named AS (
+       SELECT run_id,
+              args[list_filter(range(1, len(args) + 1),
+                               lambda i: args[i] IN ('--jobName', '-jobName'))[-1] + 1] AS nxt
+       FROM job_runs WHERE entry = 'PublishJsonJob'),
+     runs AS (
+       SELECT run_id, CASE WHEN nxt IS NOT NULL AND (NOT starts_with(nxt, '-')
+                               OR regexp_full_match(nxt, '[-+]?(\\d+\\.?\\d*|\\.\\d+)([eE][-+]?\\d+)?'))
+                           THEN nxt ELSE 'PublishJsonJob' END AS label
+       FROM named),
      pub AS (SELECT DISTINCT d.run_id, d.src_topic, d.src_partition, d.src_offset
              FROM delivery_log d JOIN runs r ON r.run_id = d.run_id),
      msgs AS (SELECT DISTINCT topic, "partition", "offset", value FROM topic_messages)
