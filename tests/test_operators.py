@@ -134,7 +134,8 @@ def test_small_inputs_take_one_shuffle(spark, tiny):
 
 
 @pytest.mark.parametrize("name", ["value_decode", "topic_scan", "encode_json", "prefix_backfill",
-                                  "capture_dedup", "message_validation"])
+                                  "capture_dedup", "message_validation", "offset_gap_report",
+                                  "out_of_order_messages"])
 def test_two_pass_plan_matches_sql(spark, odd, two_pass, name):
     from tests.reference import same_rows
     from tests.test_reference_sql import duck
@@ -153,3 +154,12 @@ def test_hourly_volume_ignores_the_session_time_zone(spark, tiny):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert utc == other
+
+
+def test_bucketed_commit_regressions_match_sql(spark, odd, two_pass):
+    from tests.reference import same_rows
+    from tests.test_reference_sql import duck
+    from tidewire.plans import delivery
+    got = delivery.commit_regressions(spark, odd).toPandas()
+    expected = duck(odd).execute(delivery.COMMIT_REGRESSIONS_SQL).df()
+    assert same_rows(got, expected)

@@ -55,6 +55,14 @@ def materialize_small(df: DataFrame, name: str = "summary") -> tuple[DataFrame,
     return spark.read.parquet(path), rows.get["n"]
 
 
+def is_small_input(scan: DataFrame) -> bool:
+    """True when a file scan has at most ``tidewire.dedup.smallInputSplits``
+    splits (default 8, about a gigabyte): small enough that one plain shuffle
+    or one window per group beats the fixed cost of the two-pass plans."""
+    limit = int(scan.sparkSession.conf.get(SMALL_INPUT_SPLITS_CONF, str(SMALL_INPUT_SPLITS)))
+    return scan.rdd.getNumPartitions() <= limit
+
+
 def _slots(df: DataFrame) -> int:
     return df.sparkSession.sparkContext.defaultParallelism
 
@@ -126,10 +134,9 @@ def distinct_messages(df: DataFrame, keys: list[str],
     task slots for the per-row work that follows.  ``df`` must be a scan
     (with filters and projections at most), as its splits are counted.
     """
-    splits = df.rdd.getNumPartitions()
-    small_splits = int(df.sparkSession.conf.get(SMALL_INPUT_SPLITS_CONF, str(SMALL_INPUT_SPLITS)))
-    if splits <= small_splits:
+    if is_small_input(df):
         return df.dropDuplicates(keys)
+    splits = df.rdd.getNumPartitions()
     spread_out = spread_scan and splits < _slots(df)
 
     def finish(out: DataFrame) -> DataFrame:

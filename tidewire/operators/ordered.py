@@ -30,12 +30,17 @@ DIRECT_MAX_THRESHOLDS = 8
 
 def prior_max(df: DataFrame, group: list[str], order: str, value: str,
               bucket_width: int = 1 << OFFSET_BUCKET_BITS,
-              out: str = "prior_max") -> DataFrame:
+              out: str = "prior_max", small: bool = False) -> DataFrame:
     """Add ``out`` = greatest ``value`` over rows of the same group whose
     ``order`` (a long) is strictly smaller; null when there is none.
 
-    Ties in ``order`` never see each other.
+    Ties in ``order`` never see each other.  With ``small`` (the caller knows
+    the input is small) one window per group is used instead of buckets.
     """
+    if small:
+        whole = (Window.partitionBy(*group).orderBy(F.col(order).cast("long"))
+                 .rangeBetween(Window.unboundedPreceding, -1))
+        return df.withColumn(out, F.max(value).over(whole))
     b = "_bucket"
     rows = df.withColumn(b, F.floor(F.col(order) / F.lit(bucket_width)).cast("long"))
     within = (Window.partitionBy(*group, b).orderBy(F.col(order).cast("long"))

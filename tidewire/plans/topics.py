@@ -15,7 +15,7 @@ from tidewire.functions.avro import framed, name_job_datum, registry_frame_heade
 from tidewire.functions.json import name_job_json
 from tidewire.functions.text import DEFAULT_PREFIX, prefix_text
 from tidewire.operators import offsets, profile
-from tidewire.operators.dedup import distinct_messages
+from tidewire.operators.dedup import distinct_messages, is_small_input
 from tidewire.operators.messages import distinct_values, message_keys, message_texts
 from tidewire.plans import sql_text as S
 from tidewire.session import new_work_dir
@@ -223,7 +223,8 @@ def payload_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def offset_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of missing offsets inside each captured partition."""
-    return offsets.offset_gaps(message_keys(capture(spark, tables_dir)))
+    cap = capture(spark, tables_dir)
+    return offsets.offset_gaps(message_keys(cap), small=is_small_input(cap))
 
 
 OFFSET_GAP_REPORT_SQL = """
@@ -238,7 +239,8 @@ WHERE "offset" > prev + 1
 
 def out_of_order_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages older than an earlier-offset message of the same partition."""
-    return offsets.late_messages(message_keys(capture(spark, tables_dir), ["timestamp"]))
+    cap = capture(spark, tables_dir)
+    return offsets.late_messages(message_keys(cap, ["timestamp"]), small=is_small_input(cap))
 
 
 OUT_OF_ORDER_MESSAGES_SQL = """
