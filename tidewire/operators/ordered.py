@@ -92,7 +92,8 @@ def count_at_or_above(keys: DataFrame, thresholds: DataFrame, group: list[str],
                      F.col(order).cast("long").alias("_ord"))
          .withColumn("_kb", F.shiftright(F.col("_ord"), fine))
          .withColumn("_kc", F.shiftright(F.col("_ord"), coarse)))
-    base = thresholds.select(*[F.col(i).alias(f"_id_{i}") for i in ids])
+    # The ids come from the written thresholds, not from their (possibly costly) plan.
+    base = t.select(*idcols)
     if n <= BROADCAST_MAX_ROWS:
         widest = t.groupBy(*gcols).count().agg(F.max("count")).first()[0] or 0
         if widest <= DIRECT_MAX_THRESHOLDS:
