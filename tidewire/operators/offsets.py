@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewire.operators.dedup import is_small_input
+from tidewire.operators.dedup import is_small_input, materialize_small
 from tidewire.operators.ordered import count_at_or_above, prior_max
 
 PARTITION = ["topic", "partition"]
@@ -50,7 +50,8 @@ def consumer_lag(message_keys: DataFrame, commits: DataFrame) -> DataFrame:
     runs, the lag between them and the messages at or after that position."""
     ends = message_keys.groupBy(*PARTITION).agg((F.max("offset") + 1).alias("end_offset"))
     latest = _latest(commits, PARTITION).select(*PARTITION, F.col("next_offset").alias("committed_offset"))
-    parts = ends.join(latest, PARTITION, "left")
+    # One row per partition: written once, then used for the thresholds and the output.
+    parts, _ = materialize_small(ends.join(latest, PARTITION, "left"), "partition_ends")
     pending = count_at_or_above(
         message_keys, parts.select(*PARTITION, F.col("committed_offset").alias("threshold")),
         PARTITION, PARTITION, out="pending")
