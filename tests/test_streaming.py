@@ -130,6 +130,10 @@ def test_prefix_backfill_rerun_replaces_output(spark, tiny, tmp_path):
     written = spark.read.parquet(out_dir)
     assert written.select("run_id").distinct().count() == 2
     assert written.select("topic").distinct().count() == 6
+    from tidewire.streaming.sinks import VersionedOutput
+    latest = VersionedOutput(spark, out_dir).read_latest()
+    assert latest.count() == second
+    assert written.agg(F.max("run_id")).first()[0] > written.agg(F.min("run_id")).first()[0]
 
 
 def test_frame_is_checked_before_reading(spark, tmp_path):
