@@ -22,12 +22,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewire.llm.packing import binary, joined
-from tidewire.llm.words import BETWEEN_SPACES, Texts, covered, find_words, hash_ranges, hash_windows, texts, whole_windows
+from tidewire.llm.words import (
+    BETWEEN_SPACES,
+    Texts,
+    covered,
+    find_words,
+    hash_ranges,
+    hash_windows,
+    mix,
+    texts,
+    whole_windows,
+)
 
 WINDOW_WORDS = 50
+NO_ID = -(1 << 63)
 _PACKED = "bucket int, kind int, docs binary, counts binary, hashes binary"
-_FOUND = "doc_id long, hashes binary"
-_BLOCK, _PROBE = 0, 1
+_BLOCK, _PROBE, _PASSAGE, _FOUND = range(4)
 
 
 def _pack(kind: int, ids: np.ndarray, document: np.ndarray, bucket: np.ndarray, hashes: np.ndarray,
@@ -49,7 +59,8 @@ def _pack(kind: int, ids: np.ndarray, document: np.ndarray, bucket: np.ndarray,
     runs = np.searchsorted(bucket[run], each)
     packed = [pa.array(each[:-1], pa.int32()), pa.array([kind] * buckets, pa.int32()),
               binary(ids[document[run]], runs), binary(counts, runs), binary(hashes, np.searchsorted(bucket, each))]
-    return pa.RecordBatch.from_arrays(packed, names=["bucket", "kind", "docs", "counts", "hashes"])
+    rows = pa.RecordBatch.from_arrays(packed, names=["bucket", "kind", "docs", "counts", "hashes"])
+    return rows.filter(pa.array(np.diff(runs) > 0))
 
 
 def _unpack(group: pa.Table, kind: int, of: type) -> tuple[np.ndarray, np.ndarray]:
@@ -59,10 +70,19 @@ def _unpack(group: pa.Table, kind: int, of: type) -> tuple[np.ndarray, np.ndarra
     return np.repeat(docs, counts), hashes
 
 
-def _by_document(docs: np.ndarray, hashes: np.ndarray) -> pa.Table:
+def _return(docs: np.ndarray, hashes: np.ndarray, buckets: int) -> pa.Table:
+    """What a bucket of hashes found, on its way back: one packed row a bucket of documents."""
+    ids, document = np.unique(docs, return_inverse=True)
+    home = (mix(ids.astype(np.uint64)) % np.uint64(buckets)).astype(np.uint32)
+    return pa.Table.from_batches([_pack(_FOUND, ids, document, home[document], hashes, buckets)])
+
+
+def _gather(group: pa.Table) -> pa.Table:
+    """All hashes found for each document of a bucket."""
+    docs, hashes = _unpack(group, _FOUND, np.uint64)
     order = np.argsort(docs, kind="stable")
     ids, first = np.unique(docs[order], return_index=True)
-    return pa.table([pa.array(ids), binary(hashes[order], np.append(first, len(order)))], names=["doc_id", "hashes"])
+    return pa.table([pa.array(ids), binary(hashes[order], np.append(first, len(order)))], names=["doc_id", "found"])
 
 
 def _spread(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -91,29 +111,30 @@ def _anchors(window: int, buckets: int):
     return run
 
 
-def _probe(group: pa.Table) -> pa.Table:
+def _probe(buckets: int):
     """Blocks that a later document holds anywhere, and probes that an earlier one has as a block."""
-    holder, block = _unpack(group, _BLOCK, np.uint32)
-    prober, probe = _unpack(group, _PROBE, np.uint32)
-    order = np.lexsort((holder, block))
-    holder, block = holder[order], block[order]
-    index, first = np.unique(block, return_index=True)
-    at = np.minimum(np.searchsorted(index, probe), max(len(index) - 1, 0))
-    hit = np.flatnonzero(index[at] == probe) if len(index) else at[:0]
-    at, prober, probe = at[hit], prober[hit], probe[hit]
-    latest = np.full(len(index), np.iinfo(np.int64).min)
-    np.maximum.at(latest, at, prober)
-    known = prober > holder[first][at]
-    used = latest[np.searchsorted(index, block)] > holder
-    hashes = np.concatenate([probe[known], block[used]]).astype(np.uint64)
-    bucket = group["bucket"][0].as_py() if len(group) else 0
-    return _by_document(np.concatenate([prober[known], holder[used]]), hashes | np.uint64(bucket << 32))
+    def run(group: pa.Table) -> pa.Table:
+        holder, block = _unpack(group, _BLOCK, np.uint32)
+        prober, probe = _unpack(group, _PROBE, np.uint32)
+        order = np.lexsort((holder, block))
+        holder, block = holder[order], block[order]
+        index, first = np.unique(block, return_index=True)
+        at = np.minimum(np.searchsorted(index, probe), max(len(index) - 1, 0))
+        hit = np.flatnonzero(index[at] == probe) if len(index) else at[:0]
+        at, prober, probe = at[hit], prober[hit], probe[hit]
+        latest = np.full(len(index), np.iinfo(np.int64).min)
+        np.maximum.at(latest, at, prober)
+        known = prober > holder[first][at]
+        used = latest[np.searchsorted(index, block)] > holder
+        hashes = np.concatenate([probe[known], block[used]]).astype(np.uint64)
+        return _return(np.concatenate([prober[known], holder[used]]),
+                       hashes | np.uint64(group["bucket"][0].as_py() << 32), buckets)
+    return run
 
 
 def _held(column: pa.Array, row: int) -> np.ndarray:
-    """All hashes of a document's list."""
-    entry = column[row].as_py()
-    return np.frombuffer(b"".join(entry), np.uint64) if entry else np.zeros(0, np.uint64)
+    """The hashes found for a document."""
+    return np.frombuffer(column[row].as_py() or b"", np.uint64)
 
 
 def _passages(part: Texts, window: int):
@@ -142,20 +163,22 @@ def _extend(window: int, buckets: int):
                 document = np.repeat(np.arange(len(found)), [len(f) for f in found])
                 at = np.concatenate([*found, np.zeros(0, np.int64)]).astype(np.int64)
                 second = hash_windows(hash_ranges(part.data, words.starts, words.ends, seed=1), window)
-                yield _pack(_BLOCK, ids[part.rows], document, (second[at] % np.uint64(buckets)).astype(np.uint32),
+                yield _pack(_PASSAGE, ids[part.rows], document, (second[at] % np.uint64(buckets)).astype(np.uint32),
                             whole[at], buckets)
     return run
 
 
-def _compare(group: pa.Table) -> pa.Table:
+def _compare(buckets: int):
     """Passages that an earlier document holds too."""
-    docs, hashes = _unpack(group, _BLOCK, np.uint64)
-    order = np.lexsort((docs, hashes))
-    docs, hashes = docs[order], hashes[order]
-    new = np.ones(len(order), bool)
-    new[1:] = hashes[1:] != hashes[:-1]
-    earliest = docs[new][np.cumsum(new) - 1] if len(order) else docs
-    return _by_document(docs[docs > earliest], hashes[docs > earliest])
+    def run(group: pa.Table) -> pa.Table:
+        docs, hashes = _unpack(group, _PASSAGE, np.uint64)
+        order = np.lexsort((docs, hashes))
+        docs, hashes = docs[order], hashes[order]
+        new = np.ones(len(order), bool)
+        new[1:] = hashes[1:] != hashes[:-1]
+        later = docs > docs[new][np.cumsum(new) - 1]
+        return _return(docs[later], hashes[later], buckets)
+    return run
 
 
 def _remove(window: int):
@@ -186,19 +209,22 @@ def remove_repeated_passages(docs: DataFrame, *, id_col: str = "doc_id", text_co
 
     Returns one row per input row: doc_id, text (the words left, one space between
     them), n_words (before), n_removed.  A null text has no words.  Rows that repeat an
-    id are one document, and rows without an id are kept whole.
+    id are one document.  So are rows without an id, which come before all others.
     """
     spark = docs.sparkSession
     buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    known = docs.filter("doc_id is not null")
+    # Computed columns, unlike renamed ones, look the same to Spark in both uses of ``by_id``.
+    docs = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("doc_id"),
+                       F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
-    def per_document(found: DataFrame) -> DataFrame:
-        return found.groupBy("doc_id").agg(F.collect_list("hashes").alias("found")).hint("shuffle_hash")
+    def per_document(packed: DataFrame, find) -> DataFrame:
+        """What ``find`` returns for the packed hashes, one row a document."""
+        return (packed.groupBy("bucket").applyInArrow(find(buckets), _PACKED)
+                .groupBy("bucket").applyInArrow(_gather, "doc_id long, found binary").hint("shuffle_hash"))
 
     by_id = docs.repartition("doc_id")
-    anchors = known.mapInArrow(_anchors(window, buckets), _PACKED).groupBy("bucket").applyInArrow(_probe, _FOUND)
-    passages = (by_id.join(per_document(anchors), "doc_id").mapInArrow(_extend(window, buckets), _PACKED)
-                .groupBy("bucket").applyInArrow(_compare, _FOUND))
-    return by_id.join(per_document(passages), "doc_id", "left").mapInArrow(
-        _remove(window), "doc_id long, text string, n_words long, n_removed long")
+    anchors = per_document(docs.mapInArrow(_anchors(window, buckets), _PACKED), _probe)
+    passages = per_document(by_id.join(anchors, "doc_id").mapInArrow(_extend(window, buckets), _PACKED), _compare)
+    return (by_id.join(passages, "doc_id", "left")
+            .mapInArrow(_remove(window), "doc_id long, text string, n_words long, n_removed long")
+            .withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID))))
