@@ -8,11 +8,14 @@ Relations between sets save most of the work that is left:
 
 * In a list, documents are compared by size and by position in the prefix first, which
   rules out most pairs without a look at their texts.
+* Every set has a mark of fixed size: for each of its bits, whether the set holds an odd
+  number of n-grams with that bit.  Sets differ in at least as many n-grams as marks in bits,
+  so most pairs that can't link are found out by their marks.
 * Each list has a hub, the document with the fewest rarer n-grams before the shared one.
-  All others are compared with the hub only.  A document that links to the hub takes
-  over what is known of the hub: its group.  Only those that don't are compared with the
-  other members.  So a group of thousands of near-copies takes thousands of comparisons,
-  not millions, and still no link between groups is lost.
+  All others are compared with the hub only.  A document that links to the hub takes over
+  what is known of the hub: its group.  Only those that don't are compared with the other
+  documents of that hub.  So a group of thousands of near-copies takes thousands of
+  comparisons, not millions, and still no link between groups is lost.
 
 The order needs no exact counts, just the same order everywhere, so n-grams are counted
 in a sketch of fixed size, over all documents.
@@ -35,6 +38,7 @@ from tidewire.session import new_work_dir
 
 SLOT_BITS = 18
 SEGMENTS = 16
+MARKS = [f"mark{k}" for k in range(16)]  # of 64 bits each
 
 
 def _sets(column: pa.Array, size: int) -> Iterator[tuple[slice, list[np.ndarray]]]:
@@ -53,11 +57,16 @@ def _slots(grams: np.ndarray) -> np.ndarray:
     return (grams >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
+def _mark(grams: np.ndarray) -> np.ndarray:
+    bits = 64 * len(MARKS)
+    return np.packbits(np.bincount((grams % np.uint64(bits)).astype(np.int64), minlength=bits) & 1).view(np.int64)
+
+
 def _describe(size: int):
     """A row for each document, and at a task's end rows with its part of the sketch."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketch = np.zeros(1 << SLOT_BITS, np.uint32)
-        names = ["doc_id", "n_shingles", "set_key", "segment", "counts"]
+        names = ["doc_id", "n_shingles", "set_key", "segment", "counts", *MARKS]
         for batch in batches:
             for rows, sets in _sets(batch.column(1), size):
                 for own in sets:
@@ -65,11 +74,13 @@ def _describe(size: int):
                 keys = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[rows], pa.array([len(s) for s in sets], pa.int64()), pa.array(keys, pa.binary()),
-                     pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.binary())], names=names)
+                     pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.binary()),
+                     *(pa.array(m) for m in np.stack([_mark(s) for s in sets]).T)], names=names)
         yield pa.RecordBatch.from_arrays(
             [pa.nulls(SEGMENTS, pa.int64()), pa.nulls(SEGMENTS, pa.int64()), pa.nulls(SEGMENTS, pa.binary()),
              pa.array(range(SEGMENTS), pa.int32()),
-             pa.array([s.tobytes() for s in np.split(sketch, SEGMENTS)], pa.binary())], names=names)
+             pa.array([s.tobytes() for s in np.split(sketch, SEGMENTS)], pa.binary()),
+             *(pa.nulls(SEGMENTS, pa.int64()) for _ in MARKS)], names=names)
     return run
 
 
@@ -134,6 +145,12 @@ def _can_link(percent: int, size: str, place: str, other_size: str, other_place:
                   f" >= {percent} * ({size} + {other_size})")
 
 
+def _marks_allow(percent: int, one: str, other: str) -> Column:
+    """Whether two marks, with the sets' sizes beside them, differ little enough for a link."""
+    differ = " + ".join(f"bit_count({one}.{m} ^ {other}.{m})" for m in MARKS)
+    return F.expr(f"{100 + percent} * ({differ}) <= {100 - percent} * ({one}.n_shingles + {other}.n_shingles)")
+
+
 def _compare(size: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -168,7 +185,8 @@ def link_similar(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
         return spark.read.schema(table.schema).parquet(f"{work}/{name}")
 
     described = written(docs.mapInArrow(
-        _describe(ngram), "doc_id long, n_shingles long, set_key binary, segment int, counts binary"), "sets")
+        _describe(ngram), "doc_id long, n_shingles long, set_key binary, segment int, counts binary, "
+        + ", ".join(f"{m} long" for m in MARKS)), "sets")
     sets = described.filter("segment is null").select("doc_id", "n_shingles", "set_key")
     sketch = (described.filter("segment is not null").select("segment", "counts").groupBy("segment")
               .applyInArrow(_add_up, "segment int, counts binary").toArrow().sort_by("segment"))
@@ -188,17 +206,25 @@ def link_similar(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
         return written(pairs.join(one, "a").join(other, "b").select("a", "b", "text_a", "text_b").mapInArrow(
             _compare(ngram, percent), "a long, b long, linked boolean"), name)
 
-    with_hub = (members.filter("doc != hub").filter(_can_link(percent, "size", "place", "hub_size", "hub_place"))
-                .select(F.col("doc").alias("a"), F.col("hub").alias("b")).distinct())
-    first = compared(with_hub, "hub-links")
+    marks = described.filter("segment is null").select("doc_id", F.struct("n_shingles", *MARKS).alias("mark"))
+
+    def marked(column: str) -> DataFrame:
+        return marks.select(F.col("doc_id").alias(column), F.col("mark").alias(f"{column}_mark"))
+
+    # What a document has in common with a hub: the best position at which they met.
+    met = (members.filter("doc != hub").groupBy("doc", "hub")
+           .agg(F.max(_can_link(percent, "size", "place", "hub_size", "hub_place")).alias("can_link"))
+           .join(marked("doc"), "doc").join(marked("hub"), "hub")
+           .withColumn("can_link", F.col("can_link") & _marks_allow(percent, "doc_mark", "hub_mark")))
+    met = written(met.drop("hub_mark"), "met")
+    first = compared(met.filter("can_link").select(F.col("doc").alias("a"), F.col("hub").alias("b")), "hub-links")
 
-    # Members that don't link to their hub, against the rest of the list.
+    # Documents that don't link to a hub, against the others that met it.
     linked = first.filter("linked").select(F.col("a").alias("doc"), F.col("b").alias("hub"))
-    alone = (members.filter("doc != hub").join(linked, ["doc", "hub"], "left_anti")
-             .select("gram", F.col("doc").alias("a"), F.col("size").alias("a_size"), F.col("place").alias("a_place")))
-    rest = (alone.join(members.filter("doc != hub"), "gram").filter("a != doc")
-            .filter(_can_link(percent, "size", "place", "a_size", "a_place"))
-            .select(F.greatest("a", "doc").alias("a"), F.least("a", "doc").alias("b")).distinct())
+    alone = (met.join(linked, ["doc", "hub"], "left_anti")
+             .select("hub", F.col("doc").alias("other"), F.col("doc_mark").alias("other_mark")))
+    rest = (alone.join(met, "hub").filter("other != doc").filter(_marks_allow(percent, "doc_mark", "other_mark"))
+            .select(F.greatest("other", "doc").alias("a"), F.least("other", "doc").alias("b")).distinct())
     second = compared(rest, "other-links")
 
     # Documents with the same set are one node, so links of copies aren't followed one by one.
