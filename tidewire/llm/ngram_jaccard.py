@@ -8,9 +8,10 @@ Relations between sets save most of the work that is left:
 
 * In a list, documents are compared by size and by position in the prefix first, which
   rules out most pairs without a look at their texts.
-* Every set has a mark of fixed size: for each of its bits, whether the set holds an odd
-  number of n-grams with that bit.  Sets differ in at least as many n-grams as marks in bits,
-  so most pairs that can't link are found out by their marks.
+* Every set has a mark: for each of its bits, whether the set holds an odd number of
+  n-grams with that bit.  Sets differ in at least as many n-grams as marks in bits, so most
+  pairs that can't link are found out by their marks.  One of fixed size travels with each
+  document; one that grows with the set screens what is left, before texts move.
 * Each list has a hub, the document with the fewest rarer n-grams before the shared one.
   All others are compared with the hub only.  A document that links to the hub takes over
   what is known of the hub: its group.  Only those that don't are compared with the other
@@ -57,9 +58,8 @@ def _slots(grams: np.ndarray) -> np.ndarray:
     return (grams >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
-def _mark(grams: np.ndarray) -> np.ndarray:
-    bits = 64 * len(MARKS)
-    return np.packbits(np.bincount((grams % np.uint64(bits)).astype(np.int64), minlength=bits) & 1).view(np.int64)
+def _mark(grams: np.ndarray, bits: int) -> np.ndarray:
+    return np.packbits(np.bincount((grams % np.uint64(bits)).astype(np.int64), minlength=bits) & 1)
 
 
 def _describe(size: int):
@@ -75,7 +75,7 @@ def _describe(size: int):
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[rows], pa.array([len(s) for s in sets], pa.int64()), pa.array(keys, pa.binary()),
                      pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.binary()),
-                     *(pa.array(m) for m in np.stack([_mark(s) for s in sets]).T)], names=names)
+                     *(pa.array(m) for m in np.stack([_mark(s, 64 * len(MARKS)).view(np.int64) for s in sets]).T)], names=names)
         yield pa.RecordBatch.from_arrays(
             [pa.nulls(SEGMENTS, pa.int64()), pa.nulls(SEGMENTS, pa.int64()), pa.nulls(SEGMENTS, pa.binary()),
              pa.array(range(SEGMENTS), pa.int32()),
@@ -151,6 +151,34 @@ def _marks_allow(percent: int, one: str, other: str) -> Column:
     return F.expr(f"{100 + percent} * ({differ}) <= {100 - percent} * ({one}.n_shingles + {other}.n_shingles)")
 
 
+def _with_wide_mark(size: int):
+    """Adds the set's size and a mark of at least two bits for each n-gram."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, sets in _sets(batch.column(1), size):
+                marks = [_mark(s, max(64, 1 << (2 * len(s)).bit_length())).tobytes() for s in sets]
+                yield pa.RecordBatch.from_arrays(
+                    [*(c[rows] for c in batch.columns), pa.array([len(s) for s in sets], pa.int64()),
+                     pa.array(marks, pa.binary())], names=["doc_id", "text", "size", "wide"])
+    return run
+
+
+def _differing_bits(one: bytes, other: bytes) -> int:
+    """Bits in which two marks differ, the longer one folded to the length of the shorter."""
+    one, other = sorted((np.frombuffer(one, np.uint8), np.frombuffer(other, np.uint8)), key=len)
+    return int(np.bitwise_count(one ^ np.bitwise_xor.reduce(other.reshape(-1, len(one)))).sum())
+
+
+def _screen(percent: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b, size_a, wide_a, size_b, wide_b = (c.to_pylist() for c in batch.columns)
+            possible = [(100 + percent) * _differing_bits(x, y) <= (100 - percent) * (m + n)
+                        for x, y, m, n in zip(wide_a, wide_b, size_a, size_b, strict=True)]
+            yield batch.select(["a", "b"]).filter(pa.array(possible, pa.bool_()))
+    return run
+
+
 def _compare(size: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -198,11 +226,18 @@ def link_similar(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
         .groupBy("bucket").applyInArrow(
             _lists(percent), "gram long, doc long, size long, place long, hub long, hub_size long, hub_place long"),
         "lists")
-    involved = written(known.join(members.select(F.col("doc").alias("doc_id")).distinct(), "doc_id"), "texts")
+    involved = written(
+        known.join(members.select(F.col("doc").alias("doc_id")).distinct(), "doc_id")
+        .mapInArrow(_with_wide_mark(ngram), "doc_id long, text string, size long, wide binary"), "texts")
+
+    def ends(*columns: str) -> list[DataFrame]:
+        """What is known of the two documents of a pair (a, b), to join with it."""
+        return [involved.select(F.col("doc_id").alias(end), *(F.col(c).alias(f"{c}_{end}") for c in columns))
+                for end in "ab"]
 
     def compared(pairs: DataFrame, name: str) -> DataFrame:
         """Whether the two documents of each pair (a, b) link."""
-        one, other = (involved.select(F.col("doc_id").alias(i), F.col("text").alias(f"text_{i}")) for i in "ab")
+        one, other = ends("text")
         return written(pairs.join(one, "a").join(other, "b").select("a", "b", "text_a", "text_b").mapInArrow(
             _compare(ngram, percent), "a long, b long, linked boolean"), name)
 
@@ -225,7 +260,10 @@ def link_similar(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
              .select("hub", F.col("doc").alias("other"), F.col("doc_mark").alias("other_mark")))
     rest = (alone.join(met, "hub").filter("other != doc").filter(_marks_allow(percent, "doc_mark", "other_mark"))
             .select(F.greatest("other", "doc").alias("a"), F.least("other", "doc").alias("b")).distinct())
-    second = compared(rest, "other-links")
+    one, other = ends("size", "wide")
+    possible = written(rest.join(one, "a").join(other, "b").select("a", "b", "size_a", "wide_a", "size_b", "wide_b")
+                       .mapInArrow(_screen(percent), "a long, b long"), "possible")
+    second = compared(possible, "other-links")
 
     # Documents with the same set are one node, so links of copies aren't followed one by one.
     keyed = sets.filter("doc_id is not null and set_key is not null")
