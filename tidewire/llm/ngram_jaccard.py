@@ -134,8 +134,14 @@ def _lists(percent: int):
         new = np.ones(len(order), bool)
         new[1:] = gram[1:] != gram[:-1]
         hub = np.flatnonzero(new)[np.cumsum(new) - 1] if len(order) else order
+        # A list of two is one pair; if their positions rule it out, neither can link here.
+        left = (100 + percent) * np.minimum(size - place, size[hub] - place[hub])
+        possible = left >= percent * (size + size[hub])
+        length = np.diff(np.append(np.flatnonzero(new), len(order)))
+        hopeless = (length == 2) & ~np.minimum.reduceat(possible, np.flatnonzero(new)) if len(order) else length > 0
+        kept = ~np.repeat(hopeless, length)
         return pa.table({"gram": gram.view(np.int64), "doc": doc, "size": size, "place": place, "hub": doc[hub],
-                         "hub_size": size[hub], "hub_place": place[hub]})
+                         "hub_size": size[hub], "hub_place": place[hub]}).filter(pa.array(kept))
     return run
 
 
@@ -226,8 +232,22 @@ def link_similar(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
         .groupBy("bucket").applyInArrow(
             _lists(percent), "gram long, doc long, size long, place long, hub long, hub_size long, hub_place long"),
         "lists")
+    marks = described.filter("segment is null").select("doc_id", F.struct("n_shingles", *MARKS).alias("mark"))
+
+    def marked(column: str) -> DataFrame:
+        return marks.select(F.col("doc_id").alias(column), F.col("mark").alias(f"{column}_mark"))
+
+    # What a document has in common with a hub: the best position at which they met.
+    met = (members.filter("doc != hub").groupBy("doc", "hub")
+           .agg(F.max(_can_link(percent, "size", "place", "hub_size", "hub_place")).alias("can_link"))
+           .join(marked("doc"), "doc").join(marked("hub"), "hub")
+           .withColumn("can_link", F.col("can_link") & _marks_allow(percent, "doc_mark", "hub_mark")))
+    # A hub that met one document, and can't link to it, has nothing to say.
+    busy = met.groupBy("hub").agg((F.count("*") > 1).alias("busy"))
+    met = written(met.drop("hub_mark").join(busy, "hub").filter("can_link or busy").drop("busy"), "met")
     involved = written(
-        known.join(members.select(F.col("doc").alias("doc_id")).distinct(), "doc_id")
+        known.join(met.select(F.explode(F.when(F.col("can_link"), F.array("doc", "hub")).otherwise(F.array("doc")))
+                              .alias("doc_id")).distinct(), "doc_id")
         .mapInArrow(_with_wide_mark(ngram), "doc_id long, text string, size long, wide binary"), "texts")
 
     def ends(*columns: str) -> list[DataFrame]:
@@ -241,17 +261,6 @@ def link_similar(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
         return written(pairs.join(one, "a").join(other, "b").select("a", "b", "text_a", "text_b").mapInArrow(
             _compare(ngram, percent), "a long, b long, linked boolean"), name)
 
-    marks = described.filter("segment is null").select("doc_id", F.struct("n_shingles", *MARKS).alias("mark"))
-
-    def marked(column: str) -> DataFrame:
-        return marks.select(F.col("doc_id").alias(column), F.col("mark").alias(f"{column}_mark"))
-
-    # What a document has in common with a hub: the best position at which they met.
-    met = (members.filter("doc != hub").groupBy("doc", "hub")
-           .agg(F.max(_can_link(percent, "size", "place", "hub_size", "hub_place")).alias("can_link"))
-           .join(marked("doc"), "doc").join(marked("hub"), "hub")
-           .withColumn("can_link", F.col("can_link") & _marks_allow(percent, "doc_mark", "hub_mark")))
-    met = written(met.drop("hub_mark"), "met")
     first = compared(met.filter("can_link").select(F.col("doc").alias("a"), F.col("hub").alias("b")), "hub-links")
 
     # Documents that don't link to a hub, against the others that met it.
