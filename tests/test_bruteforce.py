@@ -120,13 +120,14 @@ def test_registry_avro_job_on_a_usable_subject(spark, tiny, tmp_path):
     assert got == expected
 
 
-def test_registry_jobs_fail_as_specified_with_defaults(spark, tiny, tmp_path):
+def test_registry_jobs_fail_on_a_null_value_in_a_plain_string_name(spark, tiny, tmp_path):
     # payments has null values and payments-out-value's current Name is a plain string.
+    plain = {"in_topic": "payments", "subject": "payments-out-value"}
     assert distinct_messages(tiny).query("topic == 'payments'")["value"].isna().any()
     with pytest.raises(Exception, match="null in a required field"):
-        registry.wrap_registry_record(spark, tiny).collect()
+        registry.wrap_registry_record(spark, tiny, **plain).collect()
     with pytest.raises(Exception, match="null in a required field"):
-        jobs.registry_avro_job(spark, tiny, work_dir=str(tmp_path / "w"))
+        jobs.registry_avro_job(spark, tiny, **plain, work_dir=str(tmp_path / "w"))
 
 
 def test_unknown_subject_fails_before_any_output(spark, tiny, tmp_path):

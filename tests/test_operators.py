@@ -4,21 +4,13 @@ import random
 
 import pytest
 
-from tidewire.operators.dedup import SMALL_INPUT_SPLITS_CONF, distinct_messages, repeated_keys
+from tidewire.operators.dedup import distinct_messages
 from tidewire.operators.ordered import count_at_or_above, prior_max
 
 KEY = ["topic", "partition", "offset"]
 
 
-@pytest.fixture
-def two_pass(spark):
-    """Route every input, however small, through the two-pass plan."""
-    spark.conf.set(SMALL_INPUT_SPLITS_CONF, "0")
-    yield
-    spark.conf.unset(SMALL_INPUT_SPLITS_CONF)
-
-
-def test_distinct_messages_keeps_one_row_per_key(spark, two_pass):
+def test_distinct_messages_keeps_one_row_per_key(spark):
     rows = [("t", 0, 1, b"a"), ("t", 0, 1, b"a"), ("t", 0, 2, None), ("t", 1, 1, b""),
             ("u", 0, 1, b"x"), ("u", 0, 1, b"x"), ("u", 0, 1, b"x"), (None, None, 5, b"n"),
             (None, None, 5, b"n")]
@@ -29,17 +21,16 @@ def test_distinct_messages_keeps_one_row_per_key(spark, two_pass):
     assert set(got) == set(rows)
 
 
-def test_distinct_messages_without_copies_is_a_pass_through(spark, two_pass):
+def test_distinct_messages_without_copies_is_a_pass_through(spark):
     df = spark.createDataFrame([("t", 0, i, b"v") for i in range(5)],
                                "topic string, partition int, offset long, value binary")
     assert distinct_messages(df, KEY).count() == 5
-    assert repeated_keys(df, KEY).count() == 0
 
 
-def test_distinct_messages_falls_back_beyond_broadcast_bound(spark, two_pass):
+def test_distinct_messages_with_many_copies(spark):
     rows = [("t", 0, i % 7, b"v") for i in range(40)]
     df = spark.createDataFrame(rows, "topic string, partition int, offset long, value binary")
-    assert distinct_messages(df, KEY, max_broadcast_rows=2).count() == 7
+    assert distinct_messages(df, KEY).count() == 7
 
 
 def test_prior_max_matches_brute_force(spark):
@@ -65,19 +56,21 @@ def test_count_at_or_above_matches_brute_force(spark):
     thresholds = [(i, "t", rnd.randint(0, 3), rnd.choice([None, rnd.randint(-5, 3100)]))
                   for i in range(40)]
     tdf = spark.createDataFrame(thresholds, "id int, topic string, partition int, threshold long")
-    from tidewire.operators import ordered
-    for direct_max in (0, 100):
-        ordered.DIRECT_MAX_THRESHOLDS, saved = direct_max, ordered.DIRECT_MAX_THRESHOLDS
-        try:
-            for bits, coarse in ((6, 10), (3, 2), (0, 1)):
-                got = {r["id"]: r["n"] for r in count_at_or_above(
-                    kdf, tdf, ["topic", "partition"], ["id"], bucket_bits=bits, coarse_bits=coarse,
-                    out="n").collect()}
-                for i, _, part, thr in thresholds:
-                    want = sum(1 for (_, p, o) in keys if p == part and (thr is None or o >= thr))
-                    assert got[i] == want, (direct_max, bits, coarse, i)
-        finally:
-            ordered.DIRECT_MAX_THRESHOLDS = saved
+    for width in (1, 8, 64, 1 << 20):
+        got = {r["id"]: r["n"] for r in count_at_or_above(
+            kdf, tdf, ["topic", "partition"], ["id"], bucket_width=width, out="n").collect()}
+        for i, _, part, thr in thresholds:
+            want = sum(1 for (_, p, o) in keys if p == part and (thr is None or o >= thr))
+            assert got[i] == want, (width, i)
+
+
+def test_many_thresholds_in_one_bucket_meet_no_key_in_a_join(spark):
+    keys = spark.range(2000).selectExpr("'t' topic", "0 partition", "id * 2 offset")
+    thresholds = spark.range(500).selectExpr("id", "'t' topic", "0 partition", "id * 7 threshold")
+    out = count_at_or_above(keys, thresholds, ["topic", "partition"], ["id"], out="n")
+    assert {r["id"]: r["n"] for r in out.collect()} == {
+        i: sum(2 * k >= 7 * i for k in range(2000)) for i in range(500)}
+    assert out._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1  # with the buckets' totals
 
 
 def test_count_at_or_above_without_matches(spark):
@@ -87,15 +80,13 @@ def test_count_at_or_above_without_matches(spark):
 
 
 def test_per_message_plans_have_no_keyed_shuffle_and_no_python(spark, tiny):
-    """Per-message jobs need no shuffle by key; the only exchange allowed is
-    the round-robin spread of an input that arrives in fewer splits than
-    there are task slots."""
+    """Per-message jobs need no shuffle at all."""
     from tidewire.plans import tables
     for fn in (tables.prefix_events, tables.json_events, tables.avro_documents,
                tables.registry_avro_events):
         plan = fn(spark, tiny)._jdf.queryExecution().executedPlan().toString()
         assert "hashpartitioning" not in plan and "rangepartitioning" not in plan
-        assert plan.count("Exchange") <= 1
+        assert "Exchange" not in plan
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
@@ -107,7 +98,7 @@ def test_topic_filter_reaches_the_scan(spark, tiny):
     assert "ReadSchema: struct<value:binary,topic:string>" in plan
 
 
-def test_distinct_messages_on_files_keeps_one_copy_by_position(spark, tmp_path, two_pass):
+def test_distinct_messages_across_files_keeps_one_copy(spark, tmp_path):
     import pyarrow as pa
     import pyarrow.parquet as pq
 
@@ -120,23 +111,15 @@ def test_distinct_messages_on_files_keeps_one_copy_by_position(spark, tmp_path,
         pq.write_table(pa.table(cols, schema=schema), str(tmp_path / f"{name}.parquet"))
     df = spark.read.parquet(str(tmp_path))
     out = distinct_messages(df, KEY)
-    plan = out._jdf.queryExecution().optimizedPlan().toString()
-    assert "row_index" in plan
     got = [(r[0], r[1], r[2], None if r[3] is None else bytes(r[3])) for r in out.collect()]
     assert len(got) == len(set(got)) == 5
     assert set(got) == set(first) | set(second)
 
 
-def test_small_inputs_take_one_shuffle(spark, tiny):
-    from tidewire.plans import topics
-    plan = topics.value_decode(spark, tiny)._jdf.queryExecution().optimizedPlan().toString()
-    assert "row_index" not in plan
-
-
 @pytest.mark.parametrize("name", ["value_decode", "topic_scan", "encode_json", "prefix_backfill",
                                   "capture_dedup", "message_validation", "offset_gap_report",
                                   "out_of_order_messages"])
-def test_two_pass_plan_matches_sql(spark, odd, two_pass, name):
+def test_job_on_odd_rows_matches_sql(spark, odd, name):
     from tests.reference import same_rows
     from tests.test_reference_sql import duck
     from tidewire.plans import topics
@@ -156,7 +139,7 @@ def test_hourly_volume_ignores_the_session_time_zone(spark, tiny):
     assert utc == other
 
 
-def test_bucketed_commit_regressions_match_sql(spark, odd, two_pass):
+def test_bucketed_commit_regressions_match_sql(spark, odd):
     from tests.reference import same_rows
     from tests.test_reference_sql import duck
     from tidewire.plans import delivery

@@ -151,6 +151,7 @@ def test_kafka_options():
     assert src["startingOffsets"] == "earliest"
     assert src["subscribe"] == "in" and src["kafka.bootstrap.servers"] == "b:9092"
     assert src["maxOffsetsPerTrigger"] == "1000"
+    assert src["failOnDataLoss"] == "true"
     assert kafka.sink_options("b:9092", "out") == {"kafka.bootstrap.servers": "b:9092", "topic": "out"}
 
 
@@ -174,10 +175,42 @@ def test_map_values_is_the_extension_point(spark, tmp_path):
     assert values(py) == {0: "cbacba", 1: None, 2: "éé"}
 
 
-def test_kafka_pipeline_wiring_needs_a_registry_for_the_registry_job(spark):
+def test_kafka_pipeline_rejects_unknown_kinds_and_a_missing_registry(spark):
     from tidewire.streaming.pipelines import kafka_pipeline
-    with pytest.raises(Exception):
-        kafka_pipeline(spark, "nope", broker="b:1", input_topic="i", output_topic="o", checkpoint="/x")
+    live = {"broker": "b:1", "input_topic": "i", "output_topic": "o", "checkpoint": "/x"}
+    with pytest.raises(ValueError, match="unknown pipeline 'nope'"):
+        kafka_pipeline(spark, "nope", **live)
+    with pytest.raises(ValueError, match="needs the registry table"):
+        kafka_pipeline(spark, "registry", **live)
+
+
+@pytest.mark.parametrize("job", ["prefix_job", "json_job", "avro_job", "avro_job_with_quarantine", "topic_mirror",
+                                 "topic_sink", "fanout_job", "late_data_passthrough", "restart_after_stop",
+                                 "newest_first_replay"])
+def test_topic_without_messages_gives_no_rows(spark, tmp_path, job):
+    folder = write_capture(str(tmp_path / "in"), [msg(0, b"a")])
+    out = getattr(jobs, job)(spark, folder, in_topic="silent", work_dir=str(tmp_path / "w"))
+    assert out.collect() == []
+
+
+def test_tap_of_a_topic_without_messages_counts_zero(spark, tmp_path):
+    folder = write_capture(str(tmp_path / "in"), [msg(0, b"a")])
+    out = jobs.console_tap(spark, folder, in_topic="silent", work_dir=str(tmp_path / "w"))
+    assert [tuple(r) for r in out.collect()] == [("silent", 0, 0, 0)]
+
+
+def test_quarantine_without_null_values_is_empty(spark, tmp_path):
+    folder = write_capture(str(tmp_path / "in"), [msg(0, b"a"), msg(1, b"b")])
+    out = jobs.avro_job_with_quarantine(spark, folder, in_topic="t", work_dir=str(tmp_path / "w"))
+    assert sorted(r["status"] for r in out.collect()) == ["ok", "ok"]
+
+
+def test_replay_keeps_messages_without_a_timestamp(spark, tmp_path):
+    rows = [msg(k, b"v", ts=dt.datetime(2026, 6, 1 + k, tzinfo=UTC)) for k in range(6)]
+    rows[3]["timestamp"] = None
+    folder = write_capture(str(tmp_path / "in"), rows)
+    out = jobs.newest_first_replay(spark, folder, in_topic="t", work_dir=str(tmp_path / "w"))
+    assert sorted(r["src_offset"] for r in out.collect()) == list(range(6))
 
 
 def test_capture_folder_named_like_a_file_streams(spark, tiny, tmp_path):

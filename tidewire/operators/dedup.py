@@ -1,30 +1,15 @@
-"""De-duplication of captured messages without shuffling payloads.
+"""De-duplication of captured messages, and small written summaries.
 
 A capture may hold the same message (same topic, partition and offset) on
-several identical rows.  ``dropDuplicates`` on payload-carrying rows plans a
-sort-based aggregate that sorts and shuffles every payload byte.  Copies are
-usually rare, so :func:`distinct_messages` works in two passes instead:
-
-1. a key-only aggregate (a few bytes per row, hash-partitioned and combined
-   map-side) finds the keys that occur more than once;
-2. if that set is small enough to broadcast, a narrow pass over the copies
-   picks one keeper per repeated key by its position in the input files, and
-   a single scan of the payload keeps every unique row and each keeper
-   through a broadcast join -- no shuffle of payload at all.  Otherwise it
-   falls back to a plain ``dropDuplicates``, which is exact at any size.
-
-A key held by a huge number of copies is harmless: the aggregates combine
-copies inside each task before anything is shuffled.  Inputs of at most a few
-splits (about a gigabyte) skip the two passes: one plain shuffle costs less
-than their fixed cost.
+several identical rows.  They are dropped by one shuffle on that key, at every
+size, so a plan never changes with the number of files or splits.  A job that
+reads a capture often should read the de-duplicated copy that ``capture_dedup``
+writes instead of paying for that shuffle each time.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tidewire.session import new_work_dir
@@ -32,11 +17,6 @@ from tidewire.session import new_work_dir
 # Largest number of rows a computed summary may have to be broadcast.  A key row
 # is tens of bytes, so this bounds a broadcast to tens of megabytes.
 BROADCAST_MAX_ROWS = 1_000_000
-# Inputs of at most this many file splits (about 1 GB at Spark's default
-# 128 MB split size, whatever the cluster size) are de-duplicated with one
-# plain shuffle; the two-pass plan only pays off beyond that.  Session setting:
-SMALL_INPUT_SPLITS_CONF = "tidewire.dedup.smallInputSplits"
-SMALL_INPUT_SPLITS = 8
 
 
 def materialize_small(df: DataFrame, name: str = "summary") -> tuple[DataFrame, int]:
@@ -55,38 +35,6 @@ def materialize_small(df: DataFrame, name: str = "summary") -> tuple[DataFrame,
     return spark.read.parquet(path), rows.get["n"]
 
 
-def is_small_input(scan: DataFrame) -> bool:
-    """True when a file scan has at most ``tidewire.dedup.smallInputSplits``
-    splits (default 8, about a gigabyte): small enough that one plain shuffle
-    or one window per group beats the fixed cost of the two-pass plans."""
-    limit = int(scan.sparkSession.conf.get(SMALL_INPUT_SPLITS_CONF, str(SMALL_INPUT_SPLITS)))
-    return scan.rdd.getNumPartitions() <= limit
-
-
-def _slots(df: DataFrame) -> int:
-    return df.sparkSession.sparkContext.defaultParallelism
-
-
-def needs_spread(scan: DataFrame) -> bool:
-    """True when a file scan has fewer splits than there are task slots.
-
-    ``scan`` must be a file scan (with filters and projections at most):
-    counting its splits only plans it, while on a plan with an exchange it
-    would run that exchange.
-    """
-    return scan.rdd.getNumPartitions() < _slots(scan)
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """Spread a scan's rows over all task slots when it has fewer splits.
-
-    A large input already has many splits and is returned unchanged; a small
-    file with a single row group would otherwise put all per-message work in
-    one task.
-    """
-    return scan.repartition(_slots(scan)) if needs_spread(scan) else scan
-
-
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``df`` with a broadcast hint when it has at most ``max_rows`` rows.
 
@@ -97,75 +45,9 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(saved) if n <= max_rows else saved
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
-
-
-def repeated_keys(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Keys that occur on more than one row, with their row count ``copies``."""
-    return (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
-            .filter(F.col("copies") > 1))
-
-
-def _with_position(df: DataFrame) -> DataFrame | None:
-    """``df`` with the file and row position of each row, or None when its
-    rows do not come straight from files."""
-    try:
-        return df.select("*", F.col("_metadata.file_path").alias("_file"),
-                         F.col("_metadata.row_index").alias("_row"))
-    except AnalysisException:
-        return None
-
-
-def distinct_messages(df: DataFrame, keys: list[str],
-                      max_broadcast_rows: int = BROADCAST_MAX_ROWS,
-                      spread_scan: bool = False) -> DataFrame:
-    """One row per distinct ``keys`` value; rows sharing a key must be copies.
-
-    See the module notes for the plan.  A small input (at most
-    ``tidewire.dedup.smallInputSplits`` splits, default 8) takes a plain
-    ``dropDuplicates``: one shuffle of at most about a gigabyte costs less
-    than the fixed cost of two passes.  When a larger ``df`` reads files, each
-    repeated key keeps the copy at the smallest (file, row) position, chosen
-    in a narrow pass over the copies only; the payload is then read once and
-    filtered through a broadcast join, with no shuffle.  Other inputs keep
-    unique rows through a broadcast anti join and de-duplicate the copies.
-    With ``spread_scan``, ``df`` is a file scan whose rows are spread over all
-    task slots for the per-row work that follows.  ``df`` must be a scan
-    (with filters and projections at most), as its splits are counted.
-    """
-    if is_small_input(df):
-        return df.dropDuplicates(keys)
-    splits = df.rdd.getNumPartitions()
-    spread_out = spread_scan and splits < _slots(df)
-
-    def finish(out: DataFrame) -> DataFrame:
-        return out.repartition(_slots(out)) if spread_out else out
-
-    repeated, n = materialize_small(repeated_keys(df.select(*keys), keys).select(*keys),
-                                    "repeated_keys")
-    if n == 0:
-        return finish(df)
-    if n > max_broadcast_rows:
-        return df.dropDuplicates(keys)
-    small = F.broadcast(repeated)
-    positioned = _with_position(df)
-    if positioned is None:
-        singles = df.join(small, _null_safe_on(df, small, keys), "left_anti")
-        copies = df.join(small, _null_safe_on(df, small, keys), "left_semi").dropDuplicates(keys)
-        return finish(singles.unionByName(copies))
-    copies = positioned.select(*keys, "_file", "_row").join(
-        small, _null_safe_on(positioned, small, keys), "left_semi")
-    keepers, _ = materialize_small(
-        copies.groupBy(*keys).agg(F.min(F.struct("_file", "_row")).alias("_keep"))
-        .select(*[F.col(k).alias(f"_k_{k}") for k in keys],
-                F.col("_keep._file").alias("_kfile"), F.col("_keep._row").alias("_krow")),
-        "copy_keepers")
-    on = reduce(lambda a, b: a & b, [positioned[k].eqNullSafe(F.col(f"_k_{k}")) for k in keys])
-    joined = positioned.join(F.broadcast(keepers), on, "left")
-    kept = joined.filter(F.col("_kfile").isNull()
-                         | ((F.col("_file") == F.col("_kfile")) & (F.col("_row") == F.col("_krow"))))
-    return finish(kept.select(*df.columns))
+def distinct_messages(df: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per distinct ``keys`` value; rows sharing a key must be copies."""
+    return df.dropDuplicates(keys)
 
 
 def unique_rows(df: DataFrame) -> DataFrame:

@@ -2,8 +2,7 @@
 
 Every job sees one row per message.  A capture may repeat a message, so the
 capture is de-duplicated on (topic, partition, offset) before anything is
-counted or encoded; see :mod:`tidewire.operators.dedup` for how that avoids
-shuffling payloads.
+counted or encoded.
 """
 
 from __future__ import annotations
@@ -17,13 +16,9 @@ from tidewire.sources.frame import MESSAGE_KEY
 
 
 def distinct_values(capture: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """One row per message: topic, partition, offset, value and ``extra`` columns.
-
-    ``capture`` is a scan of the capture; it is spread over all task slots
-    when it arrives in fewer splits, so per-message work runs in parallel.
-    """
+    """One row per message: topic, partition, offset, value and ``extra`` columns."""
     cols = MESSAGE_KEY + ["value"] + list(extra or [])
-    return distinct_messages(capture.select(*cols), MESSAGE_KEY, spread_scan=True)
+    return distinct_messages(capture.select(*cols), MESSAGE_KEY)
 
 
 def message_texts(capture: DataFrame, extra: list[str] | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewire.operators.dedup import is_small_input, materialize_small
+from tidewire.operators.dedup import materialize_small
 from tidewire.operators.ordered import count_at_or_above, prior_max
 
 PARTITION = ["topic", "partition"]
@@ -67,19 +67,16 @@ def commit_regressions(commits: DataFrame) -> DataFrame:
     distinct = commits.select("run_id", *PARTITION, "next_offset", "committed_at").distinct()
     timed = distinct.withColumn("_t", F.unix_micros("committed_at"))
     scanned = prior_max(timed, PARTITION, "_t", "next_offset",
-                        bucket_width=COMMIT_BUCKET_MICROS, out="previous_max",
-                        small=is_small_input(commits))
+                        bucket_width=COMMIT_BUCKET_MICROS, out="previous_max")
     return (scanned.filter(F.col("next_offset") < F.col("previous_max"))
             .select("run_id", "topic", "partition", "next_offset", "committed_at", "previous_max",
                     (F.col("previous_max") - F.col("next_offset")).alias("rewound")))
 
 
-def offset_gaps(message_keys: DataFrame, small: bool = False) -> DataFrame:
-    """Runs of missing offsets between consecutive captured offsets of a
-    partition.  ``small``: the capture is small enough for one window per
-    partition."""
+def offset_gaps(message_keys: DataFrame) -> DataFrame:
+    """Runs of missing offsets between consecutive captured offsets of a partition."""
     scanned = prior_max(message_keys.select(*PARTITION, "offset"), PARTITION, "offset", "offset",
-                        out="_prev", small=small)
+                        out="_prev")
     return (scanned.filter(F.col("offset") > F.col("_prev") + 1)
             .select("topic", "partition",
                     (F.col("_prev") + 1).alias("gap_start"),
@@ -87,12 +84,11 @@ def offset_gaps(message_keys: DataFrame, small: bool = False) -> DataFrame:
                     (F.col("offset") - F.col("_prev") - 1).alias("missing")))
 
 
-def late_messages(messages: DataFrame, small: bool = False) -> DataFrame:
+def late_messages(messages: DataFrame) -> DataFrame:
     """Messages older than some message with a smaller offset in the same
-    partition.  ``messages``: distinct (topic, partition, offset, timestamp);
-    ``small``: the capture is small enough for one window per partition."""
+    partition.  ``messages``: distinct (topic, partition, offset, timestamp)."""
     timed = messages.withColumn("_t", F.unix_micros("timestamp"))
-    scanned = prior_max(timed, PARTITION, "offset", "_t", out="_prior", small=small)
+    scanned = prior_max(timed, PARTITION, "offset", "_t", out="_prior")
     return (scanned.filter(F.col("_t") < F.col("_prior"))
             .select(F.col("topic").alias("src_topic"), F.col("partition").alias("src_partition"),
                     F.col("offset").alias("src_offset"), "timestamp",

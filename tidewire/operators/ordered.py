@@ -19,28 +19,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewire.operators.dedup import BROADCAST_MAX_ROWS, broadcast_if_small, materialize_small
-
 # 2^20 offsets per bucket: at most about a million rows sorted together.
 OFFSET_BUCKET_BITS = 20
-# With at most this many thresholds in every group, a key meets at most this
-# many thresholds in a direct range join, so that join stays linear in the keys.
-DIRECT_MAX_THRESHOLDS = 8
 
 
 def prior_max(df: DataFrame, group: list[str], order: str, value: str,
               bucket_width: int = 1 << OFFSET_BUCKET_BITS,
-              out: str = "prior_max", small: bool = False) -> DataFrame:
+              out: str = "prior_max") -> DataFrame:
     """Add ``out`` = greatest ``value`` over rows of the same group whose
     ``order`` (a long) is strictly smaller; null when there is none.
 
-    Ties in ``order`` never see each other.  With ``small`` (the caller knows
-    the input is small) one window per group is used instead of buckets.
+    Ties in ``order`` never see each other.
     """
-    if small:
-        whole = (Window.partitionBy(*group).orderBy(F.col(order).cast("long"))
-                 .rangeBetween(Window.unboundedPreceding, -1))
-        return df.withColumn(out, F.max(value).over(whole))
     b = "_bucket"
     rows = df.withColumn(b, F.floor(F.col(order) / F.lit(bucket_width)).cast("long"))
     within = (Window.partitionBy(*group, b).orderBy(F.col(order).cast("long"))
@@ -51,7 +41,6 @@ def prior_max(df: DataFrame, group: list[str], order: str, value: str,
     carry = (rows.groupBy(*group, b).agg(F.max(value).alias("_bucket_max"))
              .withColumn("_carry", F.max("_bucket_max").over(earlier))
              .drop("_bucket_max"))
-    carry = broadcast_if_small(carry)
     joined = rows.join(carry, [*group, b], "left")
     return (joined.withColumn(out, F.greatest("_in_bucket", "_carry"))
             .drop(b, "_in_bucket", "_carry"))
@@ -59,76 +48,31 @@ def prior_max(df: DataFrame, group: list[str], order: str, value: str,
 
 def count_at_or_above(keys: DataFrame, thresholds: DataFrame, group: list[str],
                       ids: list[str], order: str = "offset", threshold: str = "threshold",
-                      bucket_bits: int = OFFSET_BUCKET_BITS, coarse_bits: int = 10,
-                      out: str = "count") -> DataFrame:
+                      bucket_width: int = 1 << OFFSET_BUCKET_BITS, out: str = "count") -> DataFrame:
     """For every threshold row, how many ``keys`` rows of the same group have
     ``order`` >= ``threshold``.
 
     ``keys`` must be distinct.  ``thresholds`` has ``ids`` (unique per row),
     ``group`` and ``threshold``; a null threshold counts every row of its group.
-    When every group has at most ``DIRECT_MAX_THRESHOLDS`` thresholds, each
-    key is joined with its group's thresholds directly (a broadcast range
-    join, at most that many rows per key).  Otherwise the count is made of
-    three parts, none of which pairs a key or bucket with more than a bounded
-    number of thresholds:
 
-    * whole coarse blocks (2^coarse_bits fine buckets) above the threshold's
-      block, from a per-block histogram;
-    * whole fine buckets above the threshold's bucket inside its block, from a
-      per-bucket histogram;
-    * the keys of the threshold's own bucket, counted row by row.
+    Keys and thresholds are laid in one order per bucket and counted from the
+    top, and each bucket adds the keys of the buckets above it.  So the work is
+    linear in both, however many thresholds a group has.
     """
     lowest = F.lit(-(1 << 62)).cast("long")
-    fine, coarse = bucket_bits, bucket_bits + coarse_bits
-    gcols = [f"_g_{g}" for g in group]
-    idcols = [f"_id_{i}" for i in ids]
-    t = (thresholds.select(*[F.col(i).alias(f"_id_{i}") for i in ids],
-                           *[F.col(g).alias(f"_g_{g}") for g in group],
-                           F.coalesce(F.col(threshold).cast("long"), lowest).alias("_thr"))
-         .withColumn("_tb", F.shiftright(F.col("_thr"), fine))
-         .withColumn("_tc", F.shiftright(F.col("_thr"), coarse)))
-    t, n = materialize_small(t, "thresholds")
-    k = (keys.select(*[F.col(g).alias(f"_g_{g}") for g in group],
-                     F.col(order).cast("long").alias("_ord"))
-         .withColumn("_kb", F.shiftright(F.col("_ord"), fine))
-         .withColumn("_kc", F.shiftright(F.col("_ord"), coarse)))
-    # The ids come from the written thresholds, not from their (possibly costly) plan.
-    base = t.select(*idcols)
-    if n <= BROADCAST_MAX_ROWS:
-        widest = t.groupBy(*gcols).count().agg(F.max("count")).first()[0] or 0
-        if widest <= DIRECT_MAX_THRESHOLDS:
-            on = None
-            for g in gcols:
-                c = F.col(f"k.{g}") == F.col(f"t.{g}")
-                on = c if on is None else on & c
-            direct = (k.alias("k").join(F.broadcast(t).alias("t"), on & (F.col("k._ord") >= F.col("t._thr")))
-                      .groupBy(*[F.col(f"t.{i}") for i in idcols]).agg(F.count(F.lit(1)).alias("_n")))
-            return (base.join(direct, idcols, "left")
-                    .select(*[F.col(f"_id_{i}").alias(i) for i in ids],
-                            F.coalesce("_n", F.lit(0)).cast("long").alias(out)))
-        t = F.broadcast(t)
-    hist = k.groupBy(*gcols, "_kc", "_kb").agg(F.count(F.lit(1)).alias("_n"))
-    blocks = hist.groupBy(*gcols, "_kc").agg(F.sum("_n").alias("_n"))
-
-    def same_group(left: str, right: str):
-        cond = None
-        for g in gcols:
-            c = F.col(f"{left}.{g}") == F.col(f"{right}.{g}")
-            cond = c if cond is None else cond & c
-        return cond
-
-    def summed(joined: DataFrame, name: str) -> DataFrame:
-        return joined.groupBy(*[F.col(f"t.{i}") for i in idcols]).agg(F.sum("h._n").alias(name))
-
-    above_blocks = summed(t.alias("t").join(
-        blocks.alias("h"), same_group("t", "h") & (F.col("h._kc") > F.col("t._tc"))), "_blocks")
-    above_buckets = summed(t.alias("t").join(
-        hist.alias("h"), same_group("t", "h") & (F.col("h._kc") == F.col("t._tc"))
-        & (F.col("h._kb") > F.col("t._tb"))), "_buckets")
-    edge = (k.alias("k").join(t.alias("t"), same_group("k", "t") & (F.col("k._kb") == F.col("t._tb"))
-                              & (F.col("k._ord") >= F.col("t._thr")))
-            .groupBy(*[F.col(f"t.{i}") for i in idcols]).agg(F.count(F.lit(1)).alias("_edge")))
-    total = sum(F.coalesce(F.col(c), F.lit(0)) for c in ("_blocks", "_buckets", "_edge")).cast("long")
-    return (base.join(above_blocks, idcols, "left").join(above_buckets, idcols, "left")
-            .join(edge, idcols, "left")
-            .select(*[F.col(f"_id_{i}").alias(i) for i in ids], total.alias(out)))
+    names = [f"_g{i}" for i in range(len(group))]
+    groups = [F.col(g).alias(n) for g, n in zip(group, names)]
+    marks = (thresholds.select(*groups, F.coalesce(F.col(threshold).cast("long"), lowest).alias("_at"),
+                               F.lit(0).alias("_key"), F.struct(*ids).alias("_id")))
+    rows = (keys.select(*groups, F.col(order).cast("long").alias("_at"), F.lit(1).alias("_key"))
+            .unionByName(marks, allowMissingColumns=True)
+            .withColumn("_bucket", F.floor(F.col("_at") / F.lit(bucket_width)).cast("long")))
+    from_top = (Window.partitionBy(*names, "_bucket").orderBy(F.col("_at").desc())
+                .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    above = (Window.partitionBy(*names).orderBy(F.col("_bucket").desc())
+             .rowsBetween(Window.unboundedPreceding, -1))
+    carried = (rows.groupBy(*names, "_bucket").agg(F.sum("_key").alias("_n"))
+               .withColumn("_carried", F.coalesce(F.sum("_n").over(above), F.lit(0))).drop("_n"))
+    counted = rows.withColumn("_own", F.sum("_key").over(from_top)).filter("_key = 0")
+    return (counted.join(carried, [*names, "_bucket"])
+            .select("_id.*", (F.col("_own") + F.col("_carried")).cast("long").alias(out)))

@@ -6,11 +6,10 @@ bytes are read once to compute a length or a flag and never shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewire.functions.text import is_valid_utf8
-from tidewire.operators.dedup import BROADCAST_MAX_ROWS, materialize_small, repeated_keys
 from tidewire.sources.frame import MESSAGE_KEY
 
 # Byte lengths at which an Avro length prefix (the varint of 2n) grows a byte.
@@ -64,34 +63,33 @@ def payload_quantiles(capture: DataFrame) -> DataFrame:
                     F.col("q")[2].alias("p99"), "max_bytes"))
 
 
+def unfit_reason() -> Column:
+    """Why the record encoders can't carry a message's value faithfully
+    (null_value, invalid_utf8, empty_value); null when they can."""
+    v = F.col("value")
+    return (F.when(v.isNull(), "null_value")
+            .when(~is_valid_utf8(v), "invalid_utf8")
+            .when(F.octet_length(v) == 0, "empty_value"))
+
+
 def validation_reasons(capture: DataFrame) -> DataFrame:
     """Per distinct message: topic, partition, offset, reason (null when the
-    message is fine) and byte length.  Reasons: null_value, invalid_utf8,
-    empty_value."""
-    v = F.col("value")
-    flags = capture.select(
-        *MESSAGE_KEY,
-        F.when(v.isNull(), "null_value")
-        .when(~is_valid_utf8(v), "invalid_utf8")
-        .when(F.octet_length(v) == 0, "empty_value").alias("reason"),
-        F.octet_length(v).cast("int").alias("bytes"))
-    return flags.distinct()
+    message is fine) and byte length."""
+    return capture.select(*MESSAGE_KEY, unfit_reason().alias("reason"),
+                          F.octet_length("value").cast("int").alias("bytes")).distinct()
 
 
 def capture_copies(capture: DataFrame) -> DataFrame:
     """Messages held on more than one row: copies, and whether all copies are
-    equal in every column (nulls equal to nulls)."""
-    repeated, n = materialize_small(repeated_keys(capture.select(*MESSAGE_KEY), MESSAGE_KEY))
-    if n == 0:
-        return repeated.select(*MESSAGE_KEY, "copies", F.lit(True).alias("identical"))
-    small = F.broadcast(repeated.select(*MESSAGE_KEY)) if n <= BROADCAST_MAX_ROWS \
-        else repeated.select(*MESSAGE_KEY)
-    rows = capture.join(small, MESSAGE_KEY, "left_semi")
-    # Grouping by every column treats nulls as equal; one variant means identical copies.
-    variants = (rows.groupBy(*rows.columns).agg(F.lit(1).alias("_one"))
-                .groupBy(*MESSAGE_KEY).agg(F.count(F.lit(1)).alias("variants")))
-    return (repeated.join(variants, MESSAGE_KEY)
-            .select(*MESSAGE_KEY, "copies", (F.col("variants") == 1).alias("identical")))
+    equal in every column (nulls equal to nulls).
+
+    One aggregate over digests of the rows, combined before it is shuffled."""
+    rest = [c for c in capture.columns if c not in MESSAGE_KEY]
+    values = [v for c in rest for v in (F.col(c).isNull(), F.col(c))]
+    digest = F.struct(F.xxhash64(*values), F.xxhash64(F.lit(1), *values))
+    return (capture.select(*MESSAGE_KEY, digest.alias("digest")).groupBy(*MESSAGE_KEY)
+            .agg(F.count(F.lit(1)).alias("copies"), (F.min("digest") == F.max("digest")).alias("identical"))
+            .filter("copies > 1"))
 
 
 def hourly_volume(capture: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewire.functions.json import json_string, record_json
+from tidewire.functions.text import decode_utf8
 from tidewire.operators import delivery, offsets
 from tidewire.operators.messages import message_keys, message_texts
 from tidewire.operators.settings import (
@@ -318,3 +319,27 @@ SELECT c.run_id, c.previous_run_id, c.previous_end_state,
         WHERE d.run_id = c.run_id) AS redelivered
 FROM chained c
 """
+
+
+def output_trace_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every published message with the key, trace id and time of its input,
+    which the jobs don't publish.  Inputs missing from the capture give nulls."""
+    trace = F.try_element_at(F.filter("headers", lambda h: h["key"] == "trace-id"), F.lit(-1))["value"]
+    inputs = capture(spark, tables_dir).select(
+        F.col("topic").alias("src_topic"), F.col("partition").alias("src_partition"),
+        F.col("offset").alias("src_offset"), F.hex("key").alias("key_hex"),
+        decode_utf8(trace).alias("trace_id"), F.col("timestamp").alias("src_timestamp")).distinct()
+    source = ["src_topic", "src_partition", "src_offset"]
+    outputs = (read_table(spark, tables_dir, "delivery_log")
+               .select("out_topic", "out_partition", "out_offset", *source).distinct())
+    return outputs.join(inputs, source, "left").select(
+        "out_topic", "out_partition", "out_offset", *source, "key_hex", "trace_id", "src_timestamp")
+
+
+OUTPUT_TRACE_INDEX_SQL = f"""
+SELECT DISTINCT out_topic, out_partition, out_offset, src_topic, src_partition, src_offset,
+       hex(key) AS key_hex, {S.utf8_text("list_filter(headers, lambda h: h.key = 'trace-id')[-1].value")} AS trace_id,
+       "timestamp" AS src_timestamp
+FROM delivery_log LEFT JOIN topic_messages
+  ON topic = src_topic AND "partition" = src_partition AND "offset" = src_offset
+"""

@@ -126,7 +126,7 @@ def avro_job_with_quarantine(spark: SparkSession, tables_dir: str, in_topic: str
     quarantine folder with a reason instead of stopping the stream."""
     f = _folders(spark, "avro_job_with_quarantine", work_dir)
     sink = FolderTopic(f.topic(out_topic), out_topic)
-    quarantine = FolderTable(f.side("quarantine"))
+    quarantine = FolderTable(f.side("quarantine"), "src_timestamp timestamp, reason string")
 
     def quarantined(frame: DataFrame) -> DataFrame:
         return jobs.source_texts(frame).select(*jobs.LINEAGE, F.lit("null_value").alias("reason"))
@@ -149,8 +149,8 @@ def avro_job_with_quarantine(spark: SparkSession, tables_dir: str, in_topic: str
     return ok.unionByName(held)
 
 
-def registry_avro_job(spark: SparkSession, tables_dir: str, label: str = "ConfluentAvroPubSubJob",
-                      in_topic: str = "payments", subject: str = "payments-out-value",
+def registry_avro_job(spark: SparkSession, tables_dir: str, label: str = pipelines.REGISTRY_JOB_NAME,
+                      in_topic: str = "chat-lines", subject: str = "chat-lines-out-value",
                       out_topic: str | None = None, work_dir: str | None = None) -> DataFrame:
     """Publish each value as a record in the subject's current schema, framed
     with the schema id.  The schema is resolved and checked before the stream
@@ -225,7 +225,7 @@ def late_data_passthrough(spark: SparkSession, tables_dir: str, in_topic: str =
     """Stream a topic with no watermark and show every message passes, late
     and out-of-order ones included, timestamps unchanged."""
     f = _folders(spark, "late_data_passthrough", work_dir)
-    passed = FolderTable(f.side("passed"))
+    passed = FolderTable(f.side("passed"), "timestamp timestamp, timestampType int")
 
     def stamps(frame: DataFrame) -> DataFrame:
         return frame.select(F.col("topic").alias("src_topic"), F.col("partition").alias("src_partition"),
@@ -240,7 +240,7 @@ def late_data_passthrough(spark: SparkSession, tables_dir: str, in_topic: str =
 def _prefix_from_landing(spark: SparkSession, f: _Folders, landing: str, out_topic: str,
                          prefix: str, after_publish=None) -> tuple[jobs.StreamJob, FolderTopic]:
     sink = FolderTopic(f.topic(out_topic), out_topic)
-    job = jobs.StreamJob(source=read_capture_stream(spark, landing, max_files_per_trigger=1),
+    job = jobs.StreamJob(source=read_capture_stream(spark, landing, max_bytes_per_trigger=MAX_BYTES_PER_TRIGGER),
                          branches=[jobs.Branch(out_topic, jobs.prefix_transform(prefix), sink)],
                          checkpoint=f.checkpoint, after_publish=after_publish)
     return job, sink
@@ -254,7 +254,7 @@ def restart_after_stop(spark: SparkSession, tables_dir: str, in_topic: str = "pa
     the sink's rows with repeats removed: nothing may be missing."""
     f = _folders(spark, "restart_after_stop", work_dir)
     landing = f.side("landing")
-    replay.stage_slices(read_capture(spark, _capture_path(tables_dir), in_topic), landing, batches)
+    messages = read_capture(spark, _capture_path(tables_dir), in_topic)
     state = {"stopped": False}
 
     def stop_once(batch_id: int) -> None:
@@ -266,7 +266,8 @@ def restart_after_stop(spark: SparkSession, tables_dir: str, in_topic: str = "pa
         job, _ = _prefix_from_landing(spark, f, landing, f"{in_topic}-out", prefix, stop_once)
         return job
 
-    jobs.run_with_restarts(make)
+    replay.replay(replay.even_slices(messages, replay.slice_count(messages, batches)), landing,
+                  lambda: jobs.run_with_restarts(make))
     sink = FolderTopic(f.topic(f"{in_topic}-out"), f"{in_topic}-out")
     return _read_back(spark, sink).select("src_partition", "src_offset",
                                           F.col("value").cast("string").alias("value"))
@@ -279,10 +280,14 @@ def newest_first_replay(spark: SparkSession, tables_dir: str, in_topic: str = "s
     streaming prefix job; nothing is held back or dropped for lateness."""
     f = _folders(spark, "newest_first_replay", work_dir)
     landing = f.side("landing")
-    replay.stage_newest_first(read_capture(spark, _capture_path(tables_dir), in_topic), landing, batches)
-    job, sink = _prefix_from_landing(spark, f, landing, f"{in_topic}-out", prefix)
-    job.run_until_caught_up()
-    return _read_back(spark, sink).select("src_partition", "src_offset",
+    messages = read_capture(spark, _capture_path(tables_dir), in_topic)
+
+    def catch_up() -> None:
+        job, _ = _prefix_from_landing(spark, f, landing, f"{in_topic}-out", prefix)
+        job.run_until_caught_up()
+
+    replay.replay(replay.newest_first(messages, replay.slice_count(messages, batches)), landing, catch_up)
+    return _read_back(spark, FolderTopic(f.topic(f"{in_topic}-out"), f"{in_topic}-out")).select("src_partition", "src_offset",
                                           F.col("src_timestamp").alias("timestamp"),
                                           F.col("value").cast("string").alias("value"))
 

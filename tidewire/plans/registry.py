@@ -36,8 +36,8 @@ def registry_schema_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return schema_check(read_table(spark, tables_dir, REGISTRY))
 
 
-def wrap_registry_record(spark: SparkSession, tables_dir: str, in_topic: str = "payments",
-                         subject: str = "payments-out-value", label: str = "j") -> DataFrame:
+def wrap_registry_record(spark: SparkSession, tables_dir: str, in_topic: str = "chat-lines",
+                         subject: str = "chat-lines-out-value", label: str = "j") -> DataFrame:
     """Each message of ``in_topic`` conformed to the subject's current schema,
     shown as one-line JSON.  The schema is resolved and checked up front."""
     schema = resolve_subject(read_table(spark, tables_dir, REGISTRY), subject)

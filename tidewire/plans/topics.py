@@ -15,7 +15,7 @@ from tidewire.functions.avro import framed, name_job_datum, registry_frame_heade
 from tidewire.functions.json import name_job_json
 from tidewire.functions.text import DEFAULT_PREFIX, prefix_text
 from tidewire.operators import offsets, profile
-from tidewire.operators.dedup import distinct_messages, is_small_input
+from tidewire.operators.dedup import distinct_messages
 from tidewire.operators.messages import distinct_values, message_keys, message_texts
 from tidewire.plans import sql_text as S
 from tidewire.session import new_work_dir
@@ -147,9 +147,7 @@ def message_validation(spark: SparkSession, tables_dir: str, work_dir: str | Non
         F.col("offset").alias("src_offset"), "reason", "bytes")
     bad.write.mode("errorifexists").parquet(f"{root}/quarantine")
     held = spark.read.parquet(f"{root}/quarantine")
-    keys = held.select(F.col("src_topic").alias("topic"), F.col("src_partition").alias("partition"),
-                       F.col("src_offset").alias("offset"))
-    clean = distinct_messages(cap, MESSAGE_KEY).join(keys, MESSAGE_KEY, "left_anti")
+    clean = distinct_messages(cap.filter(profile.unfit_reason().isNull()), MESSAGE_KEY)
     clean.write.mode("errorifexists").parquet(f"{root}/clean")
     return held
 
@@ -223,8 +221,7 @@ def payload_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def offset_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of missing offsets inside each captured partition."""
-    cap = capture(spark, tables_dir)
-    return offsets.offset_gaps(message_keys(cap), small=is_small_input(cap))
+    return offsets.offset_gaps(message_keys(capture(spark, tables_dir)))
 
 
 OFFSET_GAP_REPORT_SQL = """
@@ -239,8 +236,7 @@ WHERE "offset" > prev + 1
 
 def out_of_order_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages older than an earlier-offset message of the same partition."""
-    cap = capture(spark, tables_dir)
-    return offsets.late_messages(message_keys(cap, ["timestamp"]), small=is_small_input(cap))
+    return offsets.late_messages(message_keys(capture(spark, tables_dir), ["timestamp"]))
 
 
 OUT_OF_ORDER_MESSAGES_SQL = """
@@ -288,3 +284,22 @@ SELECT topic, to_timestamp(floor(epoch_us("timestamp") / 3600000000) * 3600) AS
 FROM (SELECT DISTINCT topic, "partition", "offset", "timestamp", value FROM topic_messages)
 GROUP BY ALL
 """
+
+
+def latest_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The captured topics compacted: the last message of each key by offset,
+    without keys whose last message is a tombstone."""
+    last = F.max_by(F.struct("offset", "timestamp", "value"), "offset")
+    return (capture(spark, tables_dir).filter(F.col("key").isNotNull())
+            .groupBy("topic", "partition", "key").agg(last.alias("last"))
+            .filter(F.col("last.value").isNotNull())
+            .select("topic", "partition", F.hex("key").alias("key_hex"), "last.offset", "last.timestamp",
+                    F.hex("last.value").alias("value_hex")))
+
+
+LATEST_BY_KEY_SQL = """
+SELECT topic, "partition", hex(key) AS key_hex, "offset", "timestamp", hex(value) AS value_hex
+FROM (SELECT *, row_number() OVER (PARTITION BY topic, "partition", key ORDER BY "offset" DESC) AS place
+      FROM topic_messages WHERE key IS NOT NULL)
+WHERE place = 1 AND value IS NOT NULL
+"""

@@ -58,7 +58,8 @@ def read_capture_stream(spark: SparkSession, path: str, topic: str | None = None
     probe = spark.read.parquet(path)
     check_frame(probe.schema)
     folder, name = _stream_location(probe, path)
-    reader = spark.readStream.schema(probe.schema)
+    # By default Spark passes over files a week older than the newest one it has seen.
+    reader = spark.readStream.schema(probe.schema).option("maxFileAge", "3650d")
     if name is not None:
         reader = reader.option("pathGlobFilter", name)
     if max_files_per_trigger is not None:

@@ -15,13 +15,14 @@ def source_options(broker: str, topic: str, max_offsets_per_trigger: int | None
 
     Spark's streaming Kafka source starts at the latest offset by default, so
     ``startingOffsets`` is set explicitly.  Offsets are tracked in the query's
-    checkpoint, not committed to a consumer group.
+    checkpoint, not committed to a consumer group.  A query whose unread offsets
+    the broker has already deleted fails instead of skipping them.
     """
     opts = {
         "kafka.bootstrap.servers": broker,
         "subscribe": topic,
         "startingOffsets": "earliest",
-        "failOnDataLoss": "false",
+        "failOnDataLoss": "true",
         "includeHeaders": "true",
     }
     if max_offsets_per_trigger is not None:

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewire.operators.dedup import spread
 from tidewire.sources.frame import FRAME_COLUMNS
 
 DEFAULT_PARTITIONS = 4
@@ -39,7 +38,6 @@ def table_as_topic(df: DataFrame, *, topic: str, value: str, offset: str,
     non-negative remainder by ``partitions``; a null gives a null partition.
     ``key``, when given, is rendered as text.  Every row is kept, repeats included.
     """
-    df = spread(df)
     part_src = F.col(partition_of or offset)
     key_col = F.col(key).cast("string").cast("binary") if key else F.lit(None).cast("binary")
     ts_col = timestamp if timestamp is not None else F.lit(None).cast("timestamp")

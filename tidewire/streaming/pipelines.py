@@ -20,6 +20,7 @@ from tidewire.streaming.sinks import ConsoleTap, KafkaTopic
 # The label each entry point writes into the record's Job field by default.
 JSON_JOB_NAME = "PublishJsonJob"
 AVRO_JOB_NAME = "PublishAvroJob"
+REGISTRY_JOB_NAME = "ConfluentAvroPubSubJob"
 
 
 def prefix_pipeline(source: DataFrame, sink, checkpoint: str, prefix: str = DEFAULT_PREFIX,
@@ -66,7 +67,21 @@ def kafka_pipeline(spark: SparkSession, kind: str, *, broker: str, input_topic:
 
     ``registry`` is the registry table and ``subject`` defaults to
     ``<output_topic>-value``; the schema is resolved before anything starts.
+    ``job_name`` also names the streaming query.
     """
+    job = _kafka_job(spark, kind, broker, input_topic, output_topic, checkpoint, job_name, registry, subject,
+                     max_offsets_per_trigger)
+    job.query_name = job_name
+    return job
+
+
+def _kafka_job(spark: SparkSession, kind: str, broker: str, input_topic: str, output_topic: str, checkpoint: str,
+               job_name: str | None, registry: DataFrame | None, subject: str | None,
+               max_offsets_per_trigger: int | None) -> jobs.StreamJob:
+    if kind not in ("prefix", "json", "avro", "registry"):
+        raise ValueError(f"unknown pipeline {kind!r}")
+    if kind == "registry" and registry is None:
+        raise ValueError("the registry job needs the registry table")
     source = read_kafka_stream(spark, broker, input_topic, max_offsets_per_trigger)
     sink = KafkaTopic(broker, output_topic)
     if kind == "prefix":
@@ -76,9 +91,5 @@ def kafka_pipeline(spark: SparkSession, kind: str, *, broker: str, input_topic:
         return json_pipeline(source, sink, checkpoint, job_name or JSON_JOB_NAME)
     if kind == "avro":
         return avro_pipeline(source, sink, checkpoint, job_name or AVRO_JOB_NAME)
-    if kind == "registry":
-        if registry is None:
-            raise ValueError("the registry job needs the registry table")
-        schema = resolve_subject(registry, subject or f"{output_topic}-value")
-        return registry_avro_pipeline(source, sink, checkpoint, schema, job_name or "RegistryAvroJob")
-    raise ValueError(f"unknown pipeline {kind!r}")
+    schema = resolve_subject(registry, subject or f"{output_topic}-value")
+    return registry_avro_pipeline(source, sink, checkpoint, schema, job_name or REGISTRY_JOB_NAME)

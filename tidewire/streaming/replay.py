@@ -1,49 +1,56 @@
-"""Replaying a captured topic into a landing folder, batch by batch.
+"""Replaying a captured topic batch by batch.
 
-A streaming file source turns each new file into (part of) a micro-batch, in
-the order the files appeared.  To replay a capture as a live topic would
-deliver it -- in several batches, or newest first -- the capture is written to
-a landing folder in slices and a stream with ``maxFilesPerTrigger`` reads them
-back in that order.  The rows are not changed, only laid out.
+A capture is replayed as a live topic would deliver it, in several batches or
+newest first, by writing one slice of it to a landing folder, running the
+stream until it has caught up, and only then writing the next.  So the order of
+batches is sure, while each slice is written and read with full parallelism.
+The rows are not changed, only laid out.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Slices of a large topic hold about this many messages.
+MESSAGES_PER_SLICE = 50_000_000
+
+
+def slice_count(df: DataFrame, least: int) -> int:
+    """At least ``least`` slices, and more for a large topic."""
+    return max(least, -(-df.count() // MESSAGES_PER_SLICE))
 
-def stage_slices(df: DataFrame, landing: str, slices: int) -> int:
-    """Write ``df`` to ``landing`` as ``slices`` files of about equal size in
-    one pass (round-robin), so a stream reading one file per trigger sees at
-    least that many micro-batches.  Returns the slice count."""
-    df.repartition(slices).write.mode("append").parquet(landing)
-    return slices
 
+def even_slices(df: DataFrame, slices: int) -> Iterator[DataFrame]:
+    """The messages in slices of about equal size; copies stay together."""
+    number = F.pmod(F.xxhash64("topic", "partition", "offset"), F.lit(slices))
+    return (df.filter(number == k) for k in range(slices))
 
-def stage_newest_first(df: DataFrame, landing: str, slices: int) -> int:
-    """Write ``df`` to ``landing`` in ``slices`` writes by descending
-    timestamp: the newest slice is written (and replayed) first.
+
+def newest_first(df: DataFrame, slices: int) -> Iterator[DataFrame]:
+    """The messages in slices by descending timestamp; those without one come last.
 
     Slice borders are approximate timestamp quantiles (a few numbers brought to
     the driver); every row lands in exactly one slice.
     """
-    probs = [i / slices for i in range(1, slices)]
-    borders = df.select(F.unix_micros("timestamp").alias("t")).approxQuantile("t", probs, 0.001) \
-        if probs else []
-    borders = sorted({int(b) for b in borders})
-    edges = [None] + borders + [None]
     ts = F.col("timestamp")
-    written = 0
-    for hi_i in range(len(edges) - 1, 0, -1):
-        lo, hi = edges[hi_i - 1], edges[hi_i]
-        # Comparisons with timestamp literals reach the Parquet reader, which
-        # skips row groups outside the slice.
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (ts >= F.timestamp_micros(F.lit(lo)))
-        if hi is not None:
-            cond = cond & (ts < F.timestamp_micros(F.lit(hi)))
-        df.filter(cond).write.mode("append").parquet(landing)
-        written += 1
-    return written
+    probs = [i / slices for i in range(1, slices)]
+    borders = df.select(F.unix_micros(ts).alias("t")).approxQuantile("t", probs, 0.001) if probs else []
+    # Comparisons with timestamp literals reach the Parquet reader, which skips
+    # row groups outside the slice.
+    edges = [F.timestamp_micros(F.lit(int(b))) for b in sorted(set(borders), reverse=True)]
+    newer = None
+    for edge in edges:
+        yield df.filter(ts >= edge if newer is None else (ts >= edge) & (ts < newer))
+        newer = edge
+    yield df.filter(ts.isNotNull() if newer is None else ts < newer)
+    yield df.filter(ts.isNull())
+
+
+def replay(slices: Iterator[DataFrame], landing: str, catch_up: Callable[[], object]) -> None:
+    """Write each slice to ``landing`` and let ``catch_up`` run the stream to its end."""
+    for part in slices:
+        part.write.mode("append").parquet(landing)
+        catch_up()

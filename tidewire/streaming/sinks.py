@@ -30,6 +30,11 @@ from tidewire.session import new_work_dir
 from tidewire.sources import kafka
 
 
+_SOURCE = "src_topic string, src_partition int, src_offset long"
+# What a folder topic holds; named when reading, as a topic may have no message yet.
+PUBLISHED = f"key binary, value binary, topic string, {_SOURCE}, src_timestamp timestamp"
+
+
 def published(df: DataFrame, out_topic: str) -> DataFrame:
     """Shape ``df`` (``value`` plus ``src_*`` lineage columns) as published
     messages of ``out_topic``: value as bytes, no key, lineage kept."""
@@ -58,7 +63,7 @@ class FolderTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Everything published so far, repeats included."""
-        return spark.read.parquet(self.path)
+        return spark.read.schema(PUBLISHED).parquet(self.path)
 
 
 @dataclass
@@ -78,8 +83,11 @@ class KafkaTopic:
 
 @dataclass
 class FolderTable:
-    """A side output (quarantine, tap log) kept as Parquet, one sub-folder per batch."""
+    """A side output (quarantine, tap log) kept as Parquet, one sub-folder per batch.
+
+    ``columns`` are read besides the source coordinates, also while there are no rows."""
     path: str
+    columns: str
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
@@ -89,7 +97,7 @@ class FolderTable:
         return df.writeStream.format("parquet").option("path", self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path)
+        return spark.read.schema(f"{_SOURCE}, {self.columns}").parquet(self.path)
 
 
 class ConsoleTap:
@@ -102,7 +110,7 @@ class ConsoleTap:
     """
 
     def __init__(self, log_path: str | None, sample_rows: int = 20):
-        self.log = FolderTable(log_path) if log_path else None
+        self.log = FolderTable(log_path, "text string, is_null boolean, is_empty boolean") if log_path else None
         self.sample_rows = sample_rows
         self.counts: list[dict] = []
 
