@@ -136,16 +136,20 @@ def index_digests(digests: DataFrame, *, deleted: DataFrame | None = None,
     Digests of ``deleted`` are taken out of the earlier index before new rows come in.
     Returns one row per live digest: digest, keep_id (largest id), group_size.
     """
+    def turn(rows: DataFrame, place: int, is_deleted: bool = False) -> DataFrame:
+        return rows.select("digest", "keep_id", "group_size", F.lit(is_deleted).alias("deleted"),
+                           F.lit(place).alias("turn"))
+
     # Each input partition is indexed by itself first, so that a text which a third of
     # all rows hold reaches its bucket as one row from each partition.
-    new = (digests.select("digest", "doc_id", F.lit(1).cast("long").alias("rows"), F.lit(False).alias("deleted"))
-           .mapInArrow(_index_partition, _ENTRY)
-           .select("digest", "keep_id", "group_size", F.lit(False).alias("deleted"), F.lit(2).alias("turn")))
+    single = digests.select("digest", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
+    rows = turn(turn(single, 0).drop("turn").mapInArrow(_index_partition, _ENTRY), 2)
     if index is not None:
-        new = index.select("digest", "keep_id", "group_size", F.lit(False), F.lit(0)).union(new)
+        rows = rows.union(turn(index, 0))
     if deleted is not None:
-        new = new.union(deleted.select("digest", F.lit(None), F.lit(0), F.lit(True), F.lit(1)))
-    buckets = new.repartition("digest")
+        gone = deleted.withColumn("keep_id", F.lit(None).cast("long")).withColumn("group_size", F.lit(0).cast("long"))
+        rows = rows.union(turn(gone, 1, is_deleted=True))
+    buckets = rows.repartition("digest")
     if deleted is not None:
         buckets = buckets.sortWithinPartitions("turn")
     return buckets.drop("turn").mapInArrow(_index_partition, _ENTRY)
