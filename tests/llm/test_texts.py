@@ -94,6 +94,16 @@ def test_one_large_group_of_near_copies(spark):
     assert result(link_similar(table), "n_shingles", "component_id") == brute.similar_groups(rows)
 
 
+def test_near_copies_that_link_to_each_other_but_not_to_one_hub(spark):
+    """Made-up texts in a chain: each links to its neighbours; copies of them lie between."""
+    words = [f"w{k}" for k in range(140)]
+    rows = [(k, " ".join(words[k // 2:k // 2 + 100])) for k in range(80)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    for percent in (90, 97):
+        assert result(link_similar(table, percent=percent), "n_shingles", "component_id") == brute.similar_groups(
+            rows, percent=percent)
+
+
 def test_components(spark):
     edges = [(k, k + 1) for k in range(0, 40)] + [(100, 90), (90, 95), (7, 7)]
     got = {r["node"]: r["component"] for r in

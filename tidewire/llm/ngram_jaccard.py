@@ -14,9 +14,10 @@ Relations between sets save most of the work that is left:
   document; one that grows with the set screens what is left, before texts move.
 * Each list has a hub, the document with the fewest rarer n-grams before the shared one.
   All others are compared with the hub only.  A document that links to the hub takes over
-  what is known of the hub: its group.  Only those that don't are compared with the other
-  documents of that hub.  So a group of thousands of near-copies takes thousands of
-  comparisons, not millions, and still no link between groups is lost.
+  what is known of the hub: its group.  Those left outside are compared with a few
+  witnesses, and after that only with documents of the same hub that are still in another
+  group.  So a group of thousands of near-copies takes thousands of comparisons, not
+  millions, and still no link between groups is lost.
 
 The order needs no exact counts, just the same order everywhere, so n-grams are counted
 in a sketch of fixed size, over all documents.
@@ -40,6 +41,7 @@ from tidewire.session import new_work_dir
 SLOT_BITS = 18
 SEGMENTS = 16
 MARKS = [f"mark{k}" for k in range(16)]  # of 64 bits each
+WITNESSES = 8
 
 
 def _sets(column: pa.Array, size: int) -> Iterator[tuple[slice, list[np.ndarray]]]:
@@ -221,7 +223,6 @@ def link_similar(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
     described = written(docs.mapInArrow(
         _describe(ngram), "doc_id long, n_shingles long, set_key binary, segment int, counts binary, "
         + ", ".join(f"{m} long" for m in MARKS)), "sets")
-    sets = described.filter("segment is null").select("doc_id", "n_shingles", "set_key")
     sketch = (described.filter("segment is not null").select("segment", "counts").groupBy("segment")
               .applyInArrow(_add_up, "segment int, counts binary").toArrow().sort_by("segment"))
     rarity = spark.sparkContext.broadcast(joined(sketch["counts"], np.int64))
@@ -232,15 +233,25 @@ def link_similar(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
         .groupBy("bucket").applyInArrow(
             _lists(percent), "gram long, doc long, size long, place long, hub long, hub_size long, hub_place long"),
         "lists")
-    marks = described.filter("segment is null").select("doc_id", F.struct("n_shingles", *MARKS).alias("mark"))
+    # Documents with the same set are one node, named by the smallest id.
+    sets = described.filter("segment is null")
+    classes = sets.filter("doc_id is not null and set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("node"))
+    sets = written(sets.join(classes, "set_key", "left").select(
+        "doc_id", "n_shingles", "node", F.when(F.col("doc_id") == F.col("node"), F.struct("n_shingles", *MARKS)).alias("mark")),
+        "nodes")
 
     def marked(column: str) -> DataFrame:
-        return marks.select(F.col("doc_id").alias(column), F.col("mark").alias(f"{column}_mark"))
+        return sets.filter("doc_id = node").select(F.col("node").alias(column), F.col("mark").alias(f"{column}_mark")).distinct()
 
     # What a document has in common with a hub: the best position at which they met.
-    met = (members.filter("doc != hub").groupBy("doc", "hub")
-           .agg(F.max(_can_link(percent, "size", "place", "hub_size", "hub_place")).alias("can_link"))
-           .join(marked("doc"), "doc").join(marked("hub"), "hub")
+    def best(met: DataFrame, can_link: str | Column) -> DataFrame:
+        return met.filter("doc != hub").groupBy("doc", "hub").agg(F.max(can_link).alias("can_link"))
+
+    met = best(members, _can_link(percent, "size", "place", "hub_size", "hub_place"))
+    for end in ("doc", "hub"):
+        node = sets.filter("node is not null").select(F.col("doc_id").alias(end), "node").distinct()
+        met = met.join(node, end).drop(end).withColumnRenamed("node", end)
+    met = (best(met, "can_link").join(marked("doc"), "doc").join(marked("hub"), "hub")
            .withColumn("can_link", F.col("can_link") & _marks_allow(percent, "doc_mark", "hub_mark")))
     # A hub that met one document, and can't link to it, has nothing to say.
     busy = met.groupBy("hub").agg((F.count("*") > 1).alias("busy"))
@@ -256,33 +267,43 @@ def link_similar(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
                 for end in "ab"]
 
     def compared(pairs: DataFrame, name: str) -> DataFrame:
-        """Whether the two documents of each pair (a, b) link."""
+        """The pairs (a, b) that link."""
         one, other = ends("text")
         return written(pairs.join(one, "a").join(other, "b").select("a", "b", "text_a", "text_b").mapInArrow(
-            _compare(ngram, percent), "a long, b long, linked boolean"), name)
-
-    first = compared(met.filter("can_link").select(F.col("doc").alias("a"), F.col("hub").alias("b")), "hub-links")
-
-    # Documents that don't link to a hub, against the others that met it.
-    linked = first.filter("linked").select(F.col("a").alias("doc"), F.col("b").alias("hub"))
-    alone = (met.join(linked, ["doc", "hub"], "left_anti")
-             .select("hub", F.col("doc").alias("other"), F.col("doc_mark").alias("other_mark")))
-    rest = (alone.join(met, "hub").filter("other != doc").filter(_marks_allow(percent, "doc_mark", "other_mark"))
-            .select(F.greatest("other", "doc").alias("a"), F.least("other", "doc").alias("b")).distinct())
-    one, other = ends("size", "wide")
-    possible = written(rest.join(one, "a").join(other, "b").select("a", "b", "size_a", "wide_a", "size_b", "wide_b")
-                       .mapInArrow(_screen(percent), "a long, b long"), "possible")
-    second = compared(possible, "other-links")
-
-    # Documents with the same set are one node, so links of copies aren't followed one by one.
-    keyed = sets.filter("doc_id is not null and set_key is not null")
-    classes = keyed.groupBy("set_key").agg(F.min("doc_id").alias("class"))
-    links = first.union(second).filter("linked").select("a", "b")
-    for end in "ab":
-        node = keyed.select(F.col("doc_id").alias(end), "set_key").join(classes, "set_key").select(end, "class")
-        links = links.join(node, end).drop(end).withColumnRenamed("class", f"class_{end}")
-    groups = connected_components(links.select(F.col("class_a").alias("a"), F.col("class_b").alias("b")))
-    return (sets.join(classes, "set_key", "left")
-            .join(groups.withColumnRenamed("node", "class"), "class", "left")
-            .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce(
-                "component", "class", "doc_id")).alias("component_id")))
+            _compare(ngram, percent), "a long, b long, linked boolean").filter("linked").select("a", "b"), name)
+
+    def screened(pairs: DataFrame, name: str) -> DataFrame:
+        """The pairs (doc, other), each once, that the wide marks allow to link."""
+        one, other = ends("size", "wide")
+        return written(pairs.select(F.greatest("other", "doc").alias("a"), F.least("other", "doc").alias("b")).distinct()
+                       .join(one, "a").join(other, "b").select("a", "b", "size_a", "wide_a", "size_b", "wide_b")
+                       .mapInArrow(_screen(percent), "a long, b long"), name)
+
+    def grouped(links: DataFrame) -> DataFrame:
+        """``met`` with the groups that the links found so far make."""
+        groups, table = connected_components(links), met
+        for end in ("doc", "hub"):
+            group = groups.select(F.col("node").alias(end), F.col("component").alias(f"{end}_group"))
+            table = table.join(group, end, "left").withColumn(f"{end}_group", F.coalesce(f"{end}_group", end))
+        return table.drop("can_link")
+
+    links = compared(met.filter("can_link").select(F.col("doc").alias("a"), F.col("hub").alias("b")), "hub-links")
+    outside = F.col("doc_group") != F.col("hub_group")
+    other = F.struct(F.col("doc").alias("other"), F.col("doc_group").alias("other_group"), F.col("doc_mark").alias("other_mark"))
+    for turn in ("witness", "other"):
+        now = written(grouped(links), f"{turn}-groups")
+        if turn == "witness":
+            # A few of those that met the hub, half of them from outside its group.
+            drawn = [F.struct(F.xxhash64("doc", F.lit(k)).alias("draw"), other.alias("other")) for k in range(WITNESSES)]
+            others = now.groupBy("hub").agg(F.array(*(
+                F.min(F.when(outside, d) if k % 2 else d) for k, d in enumerate(drawn))).alias("drawn")).select(
+                "hub", F.explode(F.array_distinct("drawn.other")).alias("other")).select("hub", "other.*")
+        else:
+            others = now.select("hub", other.alias("other")).select("hub", "other.*")
+        pairs = (now.filter(outside).join(others, "hub").filter("doc_group != other_group")
+                 .filter(_marks_allow(percent, "doc_mark", "other_mark")))
+        links = links.union(compared(screened(pairs, f"{turn}-pairs"), f"{turn}-links"))
+
+    groups = connected_components(links)
+    return (sets.join(groups, "node", "left")
+            .select("doc_id", "n_shingles", F.coalesce("component", "node", "doc_id").alias("component_id")))
