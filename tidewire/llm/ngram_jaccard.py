@@ -11,7 +11,8 @@ Relations between sets save most of the work that is left:
 * Every set has a mark: for each of its bits, whether the set holds an odd number of
   n-grams with that bit.  Sets differ in at least as many n-grams as marks in bits, so most
   pairs that can't link are found out by their marks.  One of fixed size travels with each
-  document; one that grows with the set screens what is left, before texts move.
+  document; one that grows with the set screens what is left.  Only the texts of pairs that
+  pass both move at all.
 * Each list has a hub, the document with the fewest rarer n-grams before the shared one.
   All others are compared with the hub only.  A document that links to the hub takes over
   what is known of the hub: its group.  Those left outside are compared with a few
@@ -64,11 +65,16 @@ def _mark(grams: np.ndarray, bits: int) -> np.ndarray:
     return np.packbits(np.bincount((grams % np.uint64(bits)).astype(np.int64), minlength=bits) & 1)
 
 
+def _wide_mark(grams: np.ndarray) -> bytes:
+    """A mark of at least two bits for each n-gram."""
+    return _mark(grams, max(64, 1 << (2 * len(grams)).bit_length())).tobytes()
+
+
 def _describe(size: int):
     """A row for each document, and at a task's end rows with its part of the sketch."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketch = np.zeros(1 << SLOT_BITS, np.uint32)
-        names = ["doc_id", "n_shingles", "set_key", "segment", "counts", *MARKS]
+        names = ["doc_id", "n_shingles", "set_key", "wide", "segment", "counts", *MARKS]
         for batch in batches:
             for rows, sets in _sets(batch.column(1), size):
                 for own in sets:
@@ -76,10 +82,10 @@ def _describe(size: int):
                 keys = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[rows], pa.array([len(s) for s in sets], pa.int64()), pa.array(keys, pa.binary()),
-                     pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.binary()),
+                     pa.array([_wide_mark(s) for s in sets], pa.binary()), pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.binary()),
                      *(pa.array(m) for m in np.stack([_mark(s, 64 * len(MARKS)).view(np.int64) for s in sets]).T)], names=names)
         yield pa.RecordBatch.from_arrays(
-            [pa.nulls(SEGMENTS, pa.int64()), pa.nulls(SEGMENTS, pa.int64()), pa.nulls(SEGMENTS, pa.binary()),
+            [pa.nulls(SEGMENTS, pa.int64()), pa.nulls(SEGMENTS, pa.int64()), pa.nulls(SEGMENTS, pa.binary()), pa.nulls(SEGMENTS, pa.binary()),
              pa.array(range(SEGMENTS), pa.int32()),
              pa.array([s.tobytes() for s in np.split(sketch, SEGMENTS)], pa.binary()),
              *(pa.nulls(SEGMENTS, pa.int64()) for _ in MARKS)], names=names)
@@ -159,18 +165,6 @@ def _marks_allow(percent: int, one: str, other: str) -> Column:
     return F.expr(f"{100 + percent} * ({differ}) <= {100 - percent} * ({one}.n_shingles + {other}.n_shingles)")
 
 
-def _with_wide_mark(size: int):
-    """Adds the set's size and a mark of at least two bits for each n-gram."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, sets in _sets(batch.column(1), size):
-                marks = [_mark(s, max(64, 1 << (2 * len(s)).bit_length())).tobytes() for s in sets]
-                yield pa.RecordBatch.from_arrays(
-                    [*(c[rows] for c in batch.columns), pa.array([len(s) for s in sets], pa.int64()),
-                     pa.array(marks, pa.binary())], names=["doc_id", "text", "size", "wide"])
-    return run
-
-
 def _differing_bits(one: bytes, other: bytes) -> int:
     """Bits in which two marks differ, the longer one folded to the length of the shorter."""
     one, other = sorted((np.frombuffer(one, np.uint8), np.frombuffer(other, np.uint8)), key=len)
@@ -221,7 +215,7 @@ def link_similar(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
         return spark.read.schema(table.schema).parquet(f"{work}/{name}")
 
     described = written(docs.mapInArrow(
-        _describe(ngram), "doc_id long, n_shingles long, set_key binary, segment int, counts binary, "
+        _describe(ngram), "doc_id long, n_shingles long, set_key binary, wide binary, segment int, counts binary, "
         + ", ".join(f"{m} long" for m in MARKS)), "sets")
     sketch = (described.filter("segment is not null").select("segment", "counts").groupBy("segment")
               .applyInArrow(_add_up, "segment int, counts binary").toArrow().sort_by("segment"))
@@ -256,28 +250,22 @@ def link_similar(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
     # A hub that met one document, and can't link to it, has nothing to say.
     busy = met.groupBy("hub").agg((F.count("*") > 1).alias("busy"))
     met = written(met.drop("hub_mark").join(busy, "hub").filter("can_link or busy").drop("busy"), "met")
-    involved = written(
-        known.join(met.select(F.explode(F.when(F.col("can_link"), F.array("doc", "hub")).otherwise(F.array("doc")))
-                              .alias("doc_id")).distinct(), "doc_id")
-        .mapInArrow(_with_wide_mark(ngram), "doc_id long, text string, size long, wide binary"), "texts")
-
-    def ends(*columns: str) -> list[DataFrame]:
-        """What is known of the two documents of a pair (a, b), to join with it."""
-        return [involved.select(F.col("doc_id").alias(end), *(F.col(c).alias(f"{c}_{end}") for c in columns))
-                for end in "ab"]
-
-    def compared(pairs: DataFrame, name: str) -> DataFrame:
-        """The pairs (a, b) that link."""
-        one, other = ends("text")
-        return written(pairs.join(one, "a").join(other, "b").select("a", "b", "text_a", "text_b").mapInArrow(
-            _compare(ngram, percent), "a long, b long, linked boolean").filter("linked").select("a", "b"), name)
 
     def screened(pairs: DataFrame, name: str) -> DataFrame:
         """The pairs (doc, other), each once, that the wide marks allow to link."""
-        one, other = ends("size", "wide")
+        one, other = (described.filter("doc_id is not null").select(
+            F.col("doc_id").alias(end), F.col("n_shingles").alias(f"size_{end}"), F.col("wide").alias(f"wide_{end}")) for end in "ab")
         return written(pairs.select(F.greatest("other", "doc").alias("a"), F.least("other", "doc").alias("b")).distinct()
                        .join(one, "a").join(other, "b").select("a", "b", "size_a", "wide_a", "size_b", "wide_b")
-                       .mapInArrow(_screen(percent), "a long, b long"), name)
+                       .mapInArrow(_screen(percent), "a long, b long"), f"{name}-pairs").distinct()
+
+    def compared(pairs: DataFrame, name: str) -> DataFrame:
+        """The pairs (a, b) that link."""
+        # Each end finds its text by itself, so that no text moves along to the other end's.
+        one, other = (known.join(pairs, F.col("doc_id") == F.col(end)).select("a", "b", F.col("text").alias(f"text_{end}"))
+                      for end in "ab")
+        return written(one.join(other, ["a", "b"]).select("a", "b", "text_a", "text_b").mapInArrow(
+            _compare(ngram, percent), "a long, b long, linked boolean").filter("linked").select("a", "b"), f"{name}-links")
 
     def grouped(links: DataFrame) -> DataFrame:
         """``met`` with the groups that the links found so far make."""
@@ -287,7 +275,7 @@ def link_similar(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
             table = table.join(group, end, "left").withColumn(f"{end}_group", F.coalesce(f"{end}_group", end))
         return table.drop("can_link")
 
-    links = compared(met.filter("can_link").select(F.col("doc").alias("a"), F.col("hub").alias("b")), "hub-links")
+    links = compared(screened(met.filter("can_link").select("doc", F.col("hub").alias("other")), "hub"), "hub")
     outside = F.col("doc_group") != F.col("hub_group")
     other = F.struct(F.col("doc").alias("other"), F.col("doc_group").alias("other_group"), F.col("doc_mark").alias("other_mark"))
     for turn in ("witness", "other"):
@@ -302,7 +290,7 @@ def link_similar(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
             others = now.select("hub", other.alias("other")).select("hub", "other.*")
         pairs = (now.filter(outside).join(others, "hub").filter("doc_group != other_group")
                  .filter(_marks_allow(percent, "doc_mark", "other_mark")))
-        links = links.union(compared(screened(pairs, f"{turn}-pairs"), f"{turn}-links"))
+        links = links.union(compared(screened(pairs, turn), turn))
 
     groups = connected_components(links)
     return (sets.join(groups, "node", "left")
