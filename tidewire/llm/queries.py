@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +19,17 @@ from tidewire.llm.line_dedup import drop_repeated_lines
 from tidewire.llm.ngram_jaccard import link_similar
 from tidewire.llm.quality_classifier import quality_score, train_quality_model
 from tidewire.llm.sharding import assign_shards
+from tidewire.llm.source_mixing import mix_sources
 from tidewire.llm.substring_dedup import remove_repeated_passages
+from tidewire.llm.token_alignment import (
+    ByteLevelTokenizer,
+    PieceTokenizer,
+    align_tokens,
+    groups_text,
+    read_fragment,
+    score_links,
+)
+from tidewire.session import new_work_dir
 from tidewire.sources.tables import read_table
 
 SHARDS = 24
@@ -107,3 +120,40 @@ def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without lines that an earlier one holds."""
     left = drop_repeated_lines(read_table(spark, tables_dir, "documents"))
     return left.select("doc_id", "n_lines", "n_dropped", _sha256("text").alias("kept_sha256"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents mixed to source weights of 1, 2, 3, 1, ..., in three copies at most.
+
+    Within a source, longer documents come in more copies, with the number of binary digits
+    of their length, so that the mix trains long contexts without moving the shares.
+    """
+    mix = mix_sources(read_table(spark, tables_dir, "documents"), F.col("place") % 3 + 1, most=3,
+                      preference=F.length(F.bin("size")))
+    return mix.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def _digest_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        kept = ["doc_id", "n_links", "n_best", "count_sum"]
+        for low in range(0, batch.num_rows, 256):
+            part = batch.slice(low, 256)
+            found = [read_fragment(r) for r in part.select(["a", "b", "a_ends", "b_ends"]).to_pylist()]
+            columns = {
+                "n_a": pa.array([len(f.a) for f in found], pa.int64()), "n_b": pa.array([len(f.b) for f in found], pa.int64()),
+                "n_groups": pa.array([len(f.a_ends) for f in found], pa.int64()),
+                "groups_sha256": pa.array([hashlib.sha256(groups_text(f)).hexdigest() if len(f.a) else "" for f in found])}
+            yield pa.RecordBatch.from_pydict({**{k: part[k] for k in kept}, **columns})
+
+
+def tokenizer_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    aligned = align_tokens(read_table(spark, tables_dir, "documents"),
+                           ByteLevelTokenizer(os.path.join(folder, "byte_bpe_50k.json")),
+                           PieceTokenizer(os.path.join(folder, "piece_bpe_32k.model")))
+    path = f"{new_work_dir(spark, 'alignment')}/fragments"
+    aligned.write.parquet(path)
+    schema = "doc_id long, n_links long, n_best long, count_sum long, n_a long, n_b long, n_groups long, groups_sha256 string"
+    return score_links(spark.read.parquet(path)).mapInArrow(_digest_groups, schema).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
