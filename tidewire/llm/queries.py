@@ -25,9 +25,9 @@ from tidewire.llm.token_alignment import (
     ByteLevelTokenizer,
     PieceTokenizer,
     align_tokens,
+    count_links,
     groups_text,
     read_fragment,
-    score_links,
 )
 from tidewire.session import new_work_dir
 from tidewire.sources.tables import read_table
@@ -133,19 +133,6 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mix.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
 
 
-def _digest_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        kept = ["doc_id", "n_links", "n_best", "count_sum"]
-        for low in range(0, batch.num_rows, 256):
-            part = batch.slice(low, 256)
-            found = [read_fragment(r) for r in part.select(["a", "b", "a_ends", "b_ends"]).to_pylist()]
-            columns = {
-                "n_a": pa.array([len(f.a) for f in found], pa.int64()), "n_b": pa.array([len(f.b) for f in found], pa.int64()),
-                "n_groups": pa.array([len(f.a_ends) for f in found], pa.int64()),
-                "groups_sha256": pa.array([hashlib.sha256(groups_text(f)).hexdigest() if len(f.a) else "" for f in found])}
-            yield pa.RecordBatch.from_pydict({**{k: part[k] for k in kept}, **columns})
-
-
 def tokenizer_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the tokens of a byte-level and a piece tokenizer line up in every document."""
     folder = os.environ["TOKENIZER_DIR"]
@@ -154,6 +141,20 @@ def tokenizer_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
                            PieceTokenizer(os.path.join(folder, "piece_bpe_32k.model")))
     path = f"{new_work_dir(spark, 'alignment')}/fragments"
     aligned.write.parquet(path)
-    schema = "doc_id long, n_links long, n_best long, count_sum long, n_a long, n_b long, n_groups long, groups_sha256 string"
-    return score_links(spark.read.parquet(path)).mapInArrow(_digest_groups, schema).select(
-        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+    aligned = spark.read.parquet(path)
+    counts = spark.sparkContext.broadcast(count_links(aligned))
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch.slice(low, 256) for batch in batches for low in range(0, batch.num_rows, 256)):
+            rows = []
+            for row in part.to_pylist():
+                f = read_fragment(row)
+                digest = hashlib.sha256(groups_text(f)).hexdigest() if len(f.a) else ""
+                rows.append((row["doc_id"], len(f.a), len(f.b), len(f.ends()[0]), *counts.value.of(f), digest))
+            types = [pa.int64()] * 7 + [pa.string()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)],
+                                             names=[c.split()[0] for c in schema.split(", ")])
+
+    schema = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, "
+              "groups_sha256 string")
+    return aligned.mapInArrow(describe, schema)

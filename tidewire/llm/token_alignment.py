@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from functools import cached_property, reduce
+from functools import cache, cached_property, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +23,8 @@ import regex
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+
+from tidewire.llm.byte_bpe import Vocabulary
 
 # Longer texts are cut.
 CHUNK_CHARS = 50_000
@@ -36,34 +37,46 @@ _WORD_END = regex.compile("[A-Za-zÀ-ɏα-ωа-я一-鿿](?=[\\x00-\\x40、。
 
 
 class ByteLevelTokenizer:
-    """A byte-level BPE from a ``tokenizers`` file; texts get a space in front."""
+    """A byte-level BPE from a ``tokenizers`` file; texts get a space in front.
+
+    The ids of its tokens have to follow the order of its merges, as they do where the
+    vocabulary was learnt together with them.
+    """
 
     def __init__(self, path: str):
         self.path = path
 
     @cached_property
-    def _model(self) -> Tokenizer:
-        model = Tokenizer.from_file(self.path)
-        model.encode_special_tokens = True
-        return model
-
-    @cached_property
-    def tokens(self) -> np.ndarray:
-        """Each id's bytes: its characters stand for bytes, the printable ones for themselves
+    def _ranks(self) -> dict[bytes, int]:
+        """Each token's bytes: its characters stand for bytes, the printable ones for themselves
         and the others, in order, for U+0100 and on."""
         plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
         others = [b for b in range(256) if b not in plain]
         byte_of = {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(others)}
-        return _table({i: bytes(byte_of[c] for c in token) if all(c in byte_of for c in token) else token.encode()
-                       for token, i in self._model.get_vocab(with_added_tokens=True).items()})
+        with open(self.path, encoding="utf-8") as file:
+            model = json.load(file)["model"]
+        pairs = (m.split(" ") if isinstance(m, str) else m for m in model["merges"])
+        merged = [model["vocab"][left + right] for left, right in pairs]
+        if merged != sorted(merged):
+            raise ValueError(f"the ids in {self.path} don't follow its merges")
+        return {bytes(byte_of[c] for c in token): i for token, i in model["vocab"].items()
+                if len(token) == 1 or i <= merged[-1]}
+
+    @cached_property
+    def _vocabulary(self) -> Vocabulary:
+        return Vocabulary(self._ranks)
+
+    @cached_property
+    def tokens(self) -> np.ndarray:
+        return _table({i: token for token, i in self._ranks.items()})
 
     def can_cut(self, left: str, right: str) -> bool:
         """No pre-token holds both; ``_WORD_END`` offers no other places."""
         return True
 
-    def encode(self, texts: list[str], first: list[bool]) -> list[list[int]]:
-        whole = [" " + t if f else t for t, f in zip(texts, first, strict=True)]
-        return [e.ids for e in self._model.encode_batch(whole, add_special_tokens=False)]
+    def encode(self, texts: list[str], first: list[bool]) -> list[np.ndarray]:
+        return [np.frombuffer(self._vocabulary.encode(" " + t if f else t), "<u4")
+                for t, f in zip(texts, first, strict=True)]
 
 
 class PieceTokenizer:
@@ -145,34 +158,41 @@ class Side:
 
 
 class Fragment(NamedTuple):
-    """Token ids of both sides that end in a stretch of text, and how many tokens of each
-    stand before every group end in it."""
+    """Token ids of both sides that end in a stretch of text.
+
+    The last token of each group is held as its id's complement, a negative number.
+    """
 
     a: np.ndarray
     b: np.ndarray
-    a_ends: np.ndarray
-    b_ends: np.ndarray
 
     def then(self, right: Fragment) -> Fragment:
         """The fragment of both stretches: what is open between them becomes one group."""
-        return Fragment(np.concatenate([self.a, right.a]), np.concatenate([self.b, right.b]),
-                        np.concatenate([self.a_ends, right.a_ends + len(self.a)]),
-                        np.concatenate([self.b_ends, right.b_ends + len(self.b)]))
+        return Fragment(np.concatenate([self.a, right.a]), np.concatenate([self.b, right.b]))
+
+    def ids(self) -> tuple[np.ndarray, np.ndarray]:
+        return tuple(np.where(side < 0, ~side, side) for side in self)
+
+    def ends(self) -> tuple[np.ndarray, np.ndarray]:
+        """How many tokens of each side stand before every group end."""
+        return tuple(np.flatnonzero(side < 0) + 1 for side in self)
 
 
 _NONE = np.zeros(0, np.int64)
-EMPTY = Fragment(_NONE, _NONE, _NONE, _NONE)
-_FIELDS = "a binary, b binary, a_ends binary, b_ends binary"
+EMPTY = Fragment(_NONE.astype("<i4"), _NONE.astype("<i4"))
+_FIELDS = "a binary, b binary"
 
 
 def align(a: np.ndarray, a_at: np.ndarray, b: np.ndarray, b_at: np.ndarray) -> Fragment:
     """Fragment of tokens ``a`` and ``b`` that end at bytes ``a_at`` and ``b_at``."""
-    _, in_a, in_b = np.intersect1d(a_at, b_at, assume_unique=True, return_indices=True)
-    return Fragment(a, b, in_a + 1, in_b + 1)
+    sides = a.astype("<i4"), b.astype("<i4")
+    for ids, last in zip(sides, np.intersect1d(a_at, b_at, assume_unique=True, return_indices=True)[1:], strict=True):
+        ids[last] = ~ids[last]
+    return Fragment(*sides)
 
 
 def _batch(keys: dict[str, pa.Array], fragments: list[Fragment]) -> pa.RecordBatch:
-    columns = {f: pa.array([getattr(x, f).astype("<i4").tobytes() for x in fragments], pa.binary())
+    columns = {f: pa.array([getattr(x, f).tobytes() for x in fragments], pa.binary())
                for f in Fragment._fields}
     return pa.RecordBatch.from_pydict({**keys, **columns})
 
@@ -279,10 +299,9 @@ def align_tokens(docs: DataFrame, a: ByteLevelTokenizer, b: PieceTokenizer, *, i
                  text_col: str = "text", chunk_chars: int = CHUNK_CHARS) -> DataFrame:
     """The tokens of both tokenizers for a space and each whole text, and where groups end.
 
-    Returns one row per input row: doc_id and, as little-endian 32-bit integers, a and b
-    (token ids) and a_ends and b_ends (tokens before each group end).  All are empty for a
-    text that is null, empty or not given back byte for byte by either tokenizer.  Special
-    tokens' strings are plain text.  Repeated rows and null ids stay as they are.
+    Returns one row per input row: doc_id and the ids of both, a and b, as little-endian
+    32-bit integers; see :func:`read_fragment`.  Both are empty for a text that is null, empty
+    or not given back byte for byte by either tokenizer.  Special tokens' strings are plain text.  Repeated rows and null ids stay as they are.
     """
     sides = Side(a), Side(b)
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
@@ -298,78 +317,65 @@ def align_tokens(docs: DataFrame, a: ByteLevelTokenizer, b: PieceTokenizer, *, i
     return short.union(fragments.select("doc_id", *Fragment._fields))
 
 
-def _pairs(row: dict[str, bytes]) -> np.ndarray:
-    """The linked pairs of a row as a's id * 2^32 + b's id: the last tokens of each group."""
-    f = read_fragment(row)
-    return (f.a[f.a_ends - 1].astype(np.int64) << 32) | f.b[f.b_ends - 1]
+def _links(f: Fragment) -> np.ndarray:
+    """The linked tokens as a's id * 2^32 + b's id: of each group, the last ones."""
+    return (~f.a[f.a < 0]).astype(np.int64) << 32 | ~f.b[f.b < 0]
 
 
-def count_links(aligned: DataFrame) -> DataFrame:
-    """pair (a's id * 2^32 + b's id) and n: how often tokens of the two end together.
+class LinkCounts(NamedTuple):
+    """How often pairs of tokens are linked in all texts, that is, end at the same byte.
 
     Of two tokens that end together, one ends with the other's bytes.  So each token has at
-    most as many partners shorter than itself as it has bytes, and the table is bounded by
+    most as many partners shorter than itself as it has bytes, and the counts are bounded by
     the vocabularies, however many texts there are.
     """
+
+    pairs: np.ndarray
+    n: np.ndarray
+    highest: np.ndarray  # by b's id
+
+    def of(self, f: Fragment) -> tuple[int, int, int]:
+        """Links of a text, those whose count is the highest of b's token, and all counts summed."""
+        links = _links(f)
+        n = self.n[np.searchsorted(self.pairs, links)]
+        return len(links), int((n == self.highest[links & 0xFFFFFFFF]).sum()), int(n.sum())
+
+
+def count_links(aligned: DataFrame) -> LinkCounts:
+    """Count the links of all rows; each task adds up its own first."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, n = _NONE, _NONE
         for part in (p for batch in batches for p in _parts(batch, 1024)):
-            met = [_pairs(r) for r in part.to_pylist()]
-            pairs, at = np.unique(np.concatenate([pairs, *met]), return_inverse=True)
-            weights = np.concatenate([n, np.ones(len(at) - len(n), np.int64)])
-            n = np.bincount(at, weights, len(pairs)).astype(np.int64)
+            pairs, at = np.unique(np.concatenate([pairs, *(_links(read_fragment(r)) for r in part.to_pylist())]),
+                                  return_inverse=True)
+            n = np.bincount(at, np.concatenate([n, np.ones(len(at) - len(n), np.int64)]), len(pairs)).astype(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(pairs, pa.int64()), pa.array(n, pa.int64())], names=["pair", "n"])
 
-    return (aligned.select(*Fragment._fields).mapInArrow(count, "pair long, n long")
-            .groupBy("pair").agg(F.sum("n").alias("n")))
-
-
-def score_links(aligned: DataFrame) -> DataFrame:
-    """``aligned`` with n_links, count_sum (how often the linked pairs are linked in all texts,
-    summed) and n_best (links to the partner that b's token has most often, ties included).
-
-    ``aligned`` is read twice, so it should be a written table.
-    """
-    counts = count_links(aligned).orderBy("pair").toArrow()
+    counts = (aligned.select(*Fragment._fields).mapInArrow(count, "pair long, n long")
+              .groupBy("pair").agg(F.sum("n").alias("n")).orderBy("pair").toArrow())
     pairs, n = (counts[c].to_numpy() for c in ("pair", "n"))
-    best = np.zeros(int((pairs & 0xFFFFFFFF).max(initial=0)) + 1, np.int64)
-    np.maximum.at(best, pairs & 0xFFFFFFFF, n)
-    shared = aligned.sparkSession.sparkContext.broadcast((pairs, n, best))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs, n, best = shared.value
-        for part in (p for batch in batches for p in _parts(batch)):
-            met = [_pairs(r) for r in part.select(Fragment._fields).to_pylist()]
-            counts = [n[np.searchsorted(pairs, m)] for m in met]
-            columns = [[len(m) for m in met], [int(c.sum()) for c in counts],
-                       [int((c == best[m & 0xFFFFFFFF]).sum()) for m, c in zip(met, counts, strict=True)]]
-            yield pa.RecordBatch.from_arrays([*part.columns, *(pa.array(c, pa.int64()) for c in columns)],
-                                             names=[*part.schema.names, "n_links", "count_sum", "n_best"])
-
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in aligned.schema)
-    return aligned.mapInArrow(score, f"{schema}, n_links long, count_sum long, n_best long")
+    highest = np.zeros(int((pairs & 0xFFFFFFFF).max(initial=0)) + 1, np.int64)
+    np.maximum.at(highest, pairs & 0xFFFFFFFF, n)
+    return LinkCounts(pairs, n, highest)
 
 
-_DIGITS = 10
-
-
-def _decimal(ids: np.ndarray, after: np.ndarray) -> np.ndarray:
-    """A row of bytes for each id: its decimal digits and then the byte ``after``, zeros left out later."""
-    out = np.zeros((len(ids), _DIGITS + 1), np.uint8)
-    rest = ids.astype(np.int64)
-    for k in range(_DIGITS - 1, -1, -1):
-        out[:, k] = np.where((rest > 0) | (k == _DIGITS - 1), 48 + rest % 10, 0)
-        rest = rest // 10
-    out[:, _DIGITS] = after
-    return out
+@cache
+def _decimals(n: int) -> np.ndarray:
+    """The digits of 0 to n - 1, one number a row, with room for a byte after them."""
+    width = len(str(n)) + 1
+    return np.array([str(k) for k in range(n)], f"S{width}").view(np.uint8).reshape(n, width)
 
 
 def groups_text(f: Fragment) -> bytes:
     """The groups as ``a1,a2|b1;a3|b2,b3``."""
-    after_a, after_b = np.full(len(f.a), ord(",")), np.full(len(f.b), ord(","))
-    after_a[f.a_ends - 1], after_b[f.b_ends - 1] = ord("|"), ord(";")
-    # Of each group, a's tokens come first.
-    place = np.concatenate([2 * np.searchsorted(f.a_ends, np.arange(len(f.a)), "right"),
-                            2 * np.searchsorted(f.b_ends, np.arange(len(f.b)), "right") + 1])
-    rows = np.concatenate([_decimal(f.a, after_a), _decimal(f.b, after_b)])[np.argsort(place, kind="stable")]
-    return rows[rows > 0].tobytes()[:-1]
+    (a, b), (a_ends, b_ends) = f.ids(), f.ends()
+    digits = _decimals(1 << int(max(a.max(initial=0), b.max(initial=0))).bit_length())
+    out = np.zeros((len(a) + len(b), digits.shape[1]), np.uint8)
+    # A group's tokens of a come after all earlier ones of b, those of b after its own of a.
+    in_a, in_b = (np.diff(ends, prepend=0) for ends in (a_ends, b_ends))
+    place_a = np.arange(len(a)) + np.repeat(b_ends - in_b, in_a)
+    place_b = np.arange(len(b)) + np.repeat(a_ends, in_b)
+    out[place_a], out[place_b] = digits[a], digits[b]
+    out[:, -1] = ord(",")
+    out[place_a[a_ends - 1], -1], out[place_b[b_ends - 1], -1] = ord("|"), ord(";")
+    return out[out > 0].tobytes()[:-1]
