@@ -21,6 +21,8 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewire.llm.batches import bound_batches
+
 # The split pattern that belongs to the .tiktoken rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -148,6 +150,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, *, id_col: str = "doc_
     Returns one row per input row: doc_id, ids (little-endian unsigned 32-bit integers).
     A null or empty text has no ids.
     """
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
     is_long = F.char_length("text") > chunk_chars
@@ -160,6 +163,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, *, id_col: str = "doc_
 
 def decode_ids(encoded: DataFrame, vocabulary: Vocabulary, *, ids_col: str = "ids") -> DataFrame:
     """Replaces the column of ids by ``decoded``: the tokens' bytes, one after another."""
+    bound_batches(encoded.sparkSession)
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
     others = [c for c in encoded.columns if c != ids_col]
     rows = encoded.select(*others, F.coalesce(ids_col, F.lit(b"")).alias(ids_col))

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewire.llm.batches import bound_batches
 from tidewire.llm.probing import KeySet, count_shingles, lower_words, shingles
 from tidewire.llm.words import covered, texts
 
@@ -154,6 +155,7 @@ def find_benchmark_windows(docs: DataFrame, items: DataFrame, *, id_col: str = "
                             F.col(item_text_col).alias("text"))
                .mapInArrow(_windows(window), "item_id string, words binary").distinct())
     blocks = max(1, -(-windows.count() // windows_per_block))
+    bound_batches(docs.sparkSession)
     found = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
                         F.lit(None).cast(_SPANS).alias("spans"), F.lit(None).cast("array<string>").alias("items"))
     for k in range(blocks):

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewire.llm.batches import bound_batches
 from tidewire.llm.words import Texts, mix, texts
 
 UNDETERMINED = "und"
@@ -23,6 +24,9 @@ BUCKETS = 1 << 15
 SEGMENTS = 32
 TRAINING_ROWS = 20_000
 
+# A language's rows fall into this many parts, by which its sample is drawn.
+_SHARES = 1 << 60
+
 
 class LanguageModel(NamedTuple):
     """``log_probs[l, b]``: bucket b in language l; the last bucket, for no n-gram, is 0."""
@@ -83,6 +87,11 @@ def _add_up(key: tuple, group: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         names=["lang", "segment", "counts"])
 
 
+def sampling_share(rows: int, max_rows: int) -> int:
+    """How many of ``_SHARES`` equal parts of a language's rows make about ``max_rows`` rows; one at least."""
+    return _SHARES if rows <= max_rows else max(1, _SHARES * max_rows // rows)
+
+
 def train_language_model(docs: DataFrame, *, text_col: str = "text", lang_col: str = "lang",
                          id_col: str = "doc_id", max_rows: int = TRAINING_ROWS) -> LanguageModel:
     """Learn from the rows of ``docs`` that have a text and a language.
@@ -90,12 +99,13 @@ def train_language_model(docs: DataFrame, *, text_col: str = "text", lang_col: s
     Of a language with more than about ``max_rows`` rows, a sample of that size by id hash
     is used.  Its n-grams are counted where the texts are; only counts come to the driver.
     """
+    bound_batches(docs.sparkSession)
     labelled = docs.filter(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
     rows = {r[0]: r[1] for r in labelled.groupBy(lang_col).count().toArrow().to_pandas().itertuples(index=False)}
     if not rows:
         return LanguageModel([], np.zeros(0), np.zeros((0, BUCKETS + 1), np.float32))
-    lucky = F.pmod(F.xxhash64(F.col(id_col)), F.lit(1_000_000))
-    wanted = F.create_map(*(F.lit(x) for lang, n in rows.items() for x in (lang, int(1e6 * min(1, max_rows / n)))))
+    lucky = F.pmod(F.xxhash64(F.col(id_col)), F.lit(_SHARES))
+    wanted = F.create_map(*(F.lit(x) for lang, n in rows.items() for x in (lang, sampling_share(n, max_rows))))
     schema = "lang string, segment int, counts array<bigint>"
     counted = (labelled.filter(lucky < wanted[F.col(lang_col)]).select(F.col(lang_col), F.col(text_col))
                .mapInArrow(_count, schema).groupBy("lang", "segment").applyInArrow(_add_up, schema).toArrow())
@@ -143,6 +153,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, id_col: str = "
     with score 0, as is every text if the model has learned no language.
     """
     text = F.col(text_col)
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), text.alias("text"),
                        F.coalesce(text.rlike(r"\p{L}"), F.lit(False)).alias("has_letter")).mapInArrow(

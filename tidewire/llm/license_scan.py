@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewire.llm.batches import bound_batches
 from tidewire.llm.probing import KeySet, count_shingles, lower_words, word_hashes
 from tidewire.llm.words import texts
 
@@ -146,6 +147,7 @@ def scan_licenses(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "t
                 for label, words in notices.items()]
     sought = [_Phrase(label, words, min(range(len(words)), key=[rarity(w) for w in words].__getitem__))
               for label, words in names]
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast((prepared, sought))
     block = "array<struct<label:string,start:bigint,end:bigint,containment:double>>"
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(

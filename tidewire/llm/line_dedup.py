@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewire.llm.batches import bound_batches
 from tidewire.llm.words import BETWEEN_SPACES, LOWER, Texts, hash_ranges, texts
 
 
@@ -117,6 +118,7 @@ def drop_repeated_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: st
     id are one document.  A row without an id loses nothing and counts for nothing.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    bound_batches(docs.sparkSession)
     lines = docs.filter("doc_id is not null").mapInArrow(
         _hash_lines(min_chars), "doc_id long, line_hash long, line_hash2 long")
     key = ["line_hash", "line_hash2"]

@@ -34,6 +34,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewire.llm.batches import bound_batches
 from tidewire.llm.components import connected_components
 from tidewire.llm.packing import binary, joined
 from tidewire.llm.words import BETWEEN_SPACES, LOWER, find_words, hash_ranges, hash_windows, texts
@@ -206,6 +207,7 @@ def link_similar(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
     keep a null component.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     work = new_work_dir(spark, "similar")
     buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewire.llm.batches import bound_batches
 from tidewire.llm.words import BETWEEN_SPACES, Texts, find_words, hash_ranges, texts
 
 WORD_BUCKETS = 1 << 13
@@ -161,6 +162,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, *, id_col: str = "do
 
     Features are made where the texts are; those of the sample come to the driver.
     """
+    bound_batches(docs.sparkSession)
     sample = (labels.select(F.col(id_col).alias("labelled"), F.col(label_col).cast("double").alias("label")).dropna()
               .orderBy(F.xxhash64("labelled"), "labelled", "label").limit(max_rows))
     numbers = [F.col(c).cast("double").alias(f"number{k}") for k, c in enumerate(metadata)]
@@ -184,6 +186,7 @@ def quality_score(spark: SparkSession, model: FactorisationMachine | None, *, te
     A null text is scored as an empty one, missing metadata as missing.  Without a model
     every score is 0.5.
     """
+    bound_batches(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")

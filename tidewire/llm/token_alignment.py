@@ -24,6 +24,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewire.llm.batches import bound_batches
 from tidewire.llm.byte_bpe import Vocabulary
 
 # Longer texts are cut.
@@ -303,6 +304,7 @@ def align_tokens(docs: DataFrame, a: ByteLevelTokenizer, b: PieceTokenizer, *, i
     32-bit integers; see :func:`read_fragment`.  Both are empty for a text that is null, empty
     or not given back byte for byte by either tokenizer.  Special tokens' strings are plain text.  Repeated rows and null ids stay as they are.
     """
+    bound_batches(docs.sparkSession)
     sides = Side(a), Side(b)
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
     is_long = F.char_length("text") > chunk_chars

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 256 << 10
 
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 # Everything but ASCII white space belongs to a word.
