@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewire.llm.batches import bound_batches
 from tidewire.llm.packing import binary, joined
 from tidewire.llm.words import (
     BETWEEN_SPACES,
@@ -35,6 +36,9 @@ from tidewire.llm.words import (
 )
 
 WINDOW_WORDS = 50
+# Hashes are dealt over one bucket for so many bytes of text, however many tasks there are.
+BUCKET_BYTES = 16 << 20
+LEAST_BUCKETS = 24
 NO_ID = -(1 << 63)
 _PACKED = "bucket int, kind int, docs binary, counts binary, hashes binary"
 _BLOCK, _PROBE, _PASSAGE, _FOUND = range(4)
@@ -212,7 +216,9 @@ def remove_repeated_passages(docs: DataFrame, *, id_col: str = "doc_id", text_co
     id are one document.  So are rows without an id, which come before all others.
     """
     spark = docs.sparkSession
-    buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    bound_batches(spark)
+    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    buckets = max(LEAST_BUCKETS, size // BUCKET_BYTES)
     # Computed columns, unlike renamed ones, look the same to Spark in both uses of ``by_id``.
     docs = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("doc_id"),
                        F.coalesce(F.col(text_col), F.lit("")).alias("text"))
