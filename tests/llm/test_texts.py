@@ -104,10 +104,11 @@ def test_near_copies_that_link_to_each_other_but_not_to_one_hub(spark):
             rows, percent=percent)
 
 
-def test_components(spark):
+@pytest.mark.parametrize("few_edges", [0, 100])
+def test_components(spark, few_edges):
     edges = [(k, k + 1) for k in range(0, 40)] + [(100, 90), (90, 95), (7, 7)]
     got = {r["node"]: r["component"] for r in
-           connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
+           connected_components(spark.createDataFrame(edges, "a long, b long"), few_edges).collect()}
     assert got == {**dict.fromkeys(range(41), 0), 90: 90, 95: 90, 100: 90}
 
 
