@@ -83,9 +83,11 @@ def capture_copies(capture: DataFrame) -> DataFrame:
     """Messages held on more than one row: copies, and whether all copies are
     equal in every column (nulls equal to nulls).
 
-    One aggregate over digests of the rows, combined before it is shuffled."""
-    rest = [c for c in capture.columns if c not in MESSAGE_KEY]
-    values = [v for c in rest for v in (F.col(c).isNull(), F.col(c))]
+    One aggregate over digests of the rows, combined before it is shuffled.  A hash passes
+    over nulls, so each value is hashed together with whether it is null."""
+    rest = [F.transform(c, lambda h: F.struct(h["key"].isNull(), h["key"], h["value"].isNull(), h["value"]))
+            if c == "headers" else F.col(c) for c in capture.columns if c not in MESSAGE_KEY]
+    values = [v for c in rest for v in (c.isNull(), c)]
     digest = F.struct(F.xxhash64(*values), F.xxhash64(F.lit(1), *values))
     return (capture.select(*MESSAGE_KEY, digest.alias("digest")).groupBy(*MESSAGE_KEY)
             .agg(F.count(F.lit(1)).alias("copies"), (F.min("digest") == F.max("digest")).alias("identical"))

@@ -188,6 +188,11 @@ def _field_spec(field: dict) -> FieldSpec:
     return FieldSpec(field["name"], None, None)
 
 
+def _registry_schema(row) -> RegistrySchema:
+    fields = tuple(_field_spec(f) for f in json.loads(row["schema"])["fields"])
+    return RegistrySchema(row["subject"], row["version"], row["id"], row["schema"], fields)
+
+
 def resolve_subject(registry: DataFrame, subject: str) -> RegistrySchema:
     """The current schema of ``subject``, or :class:`SchemaError`.
 
@@ -200,8 +205,13 @@ def resolve_subject(registry: DataFrame, subject: str) -> RegistrySchema:
     row = rows[0]
     if row["reason"] is not None:
         raise SchemaError(f"subject {subject!r} version {row['version']} is unusable: {row['reason']}")
-    fields = tuple(_field_spec(f) for f in json.loads(row["schema"])["fields"])
-    return RegistrySchema(row["subject"], row["version"], row["id"], row["schema"], fields)
+    return _registry_schema(row)
+
+
+def usable_versions(registry: DataFrame) -> list[RegistrySchema]:
+    """Every usable version of every subject, deleted ones included, in ascending order."""
+    rows = with_unfit_reason(registry.select("subject", "version", "id", "schema").distinct()).filter("reason is null")
+    return [_registry_schema(r) for r in rows.orderBy("subject", "version").collect()]
 
 
 def _string_field_datum(spec: FieldSpec, text: Column) -> Column:

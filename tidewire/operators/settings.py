@@ -28,6 +28,8 @@ ENTRY_DEFAULTS = {
     "PublishGenericAvroJob": ("flink-in", "flink-out", "broker:9092", "PublishAvroJob"),
     "ConfluentAvroPubSubJob": ("flink-in", "flink-out", "broker:9092", None),
 }
+# What the entry points' parameter parser gives for a key without a value.
+NO_VALUE = "__NO_VALUE_KEY"
 # The registry job publishes under this fixed subject.
 REGISTRY_SUBJECT = "flink-out-value"
 

@@ -11,6 +11,7 @@ from tidewire.functions.text import decode_utf8
 from tidewire.operators import delivery, offsets
 from tidewire.operators.messages import message_keys, message_texts
 from tidewire.operators.settings import (
+    NO_VALUE,
     ENTRY_DEFAULTS,
     REGISTRY_SUBJECT,
     parse_args,
@@ -234,8 +235,8 @@ def json_republish_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each JSON run published: its acknowledged messages rendered with
     the run's own job-name label."""
     runs = read_table(spark, tables_dir, "job_runs").filter(F.col("entry") == "PublishJsonJob")
-    labels = runs.select("run_id", F.coalesce(setting(parse_args(F.col("args")), "jobName", None),
-                                              F.lit("PublishJsonJob")).alias("label"))
+    labels = runs.select("run_id", F.coalesce(setting(parse_args(F.col("args")), "jobName", "PublishJsonJob"),
+                                              F.lit(NO_VALUE)).alias("label"))
     acks = delivery.acknowledgements(_log(spark, tables_dir))
     published = (acks.join(labels, "run_id")
                  .select("run_id", "label", "src_topic", "src_partition", "src_offset").distinct())
@@ -247,14 +248,14 @@ def json_republish_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 JSON_REPUBLISH_BY_RUN_SQL = f"""
 WITH named AS (
-       SELECT run_id,
+       SELECT run_id, list_has_any(args, ['--jobName', '-jobName']) AS given,
               args[list_filter(range(1, len(args) + 1),
                                lambda i: args[i] IN ('--jobName', '-jobName'))[-1] + 1] AS nxt
        FROM job_runs WHERE entry = 'PublishJsonJob'),
      runs AS (
        SELECT run_id, CASE WHEN nxt IS NOT NULL AND (NOT starts_with(nxt, '-')
                                OR regexp_full_match(nxt, '[-+]?(\\d+\\.?\\d*|\\.\\d+)([eE][-+]?\\d+)?'))
-                           THEN nxt ELSE 'PublishJsonJob' END AS label
+                           THEN nxt WHEN given THEN '{NO_VALUE}' ELSE 'PublishJsonJob' END AS label
        FROM named),
      pub AS (SELECT DISTINCT d.run_id, d.src_topic, d.src_partition, d.src_offset
              FROM delivery_log d JOIN runs r ON r.run_id = d.run_id),

@@ -266,7 +266,8 @@ def restart_after_stop(spark: SparkSession, tables_dir: str, in_topic: str = "pa
         job, _ = _prefix_from_landing(spark, f, landing, f"{in_topic}-out", prefix, stop_once)
         return job
 
-    replay.replay(replay.even_slices(messages, replay.slice_count(messages, batches)), landing,
+    slices = replay.slice_count(messages, batches)
+    replay.replay(replay.even_slices(messages, slices), slices, f.side("slices"), landing,
                   lambda: jobs.run_with_restarts(make))
     sink = FolderTopic(f.topic(f"{in_topic}-out"), f"{in_topic}-out")
     return _read_back(spark, sink).select("src_partition", "src_offset",
@@ -286,7 +287,8 @@ def newest_first_replay(spark: SparkSession, tables_dir: str, in_topic: str = "s
         job, _ = _prefix_from_landing(spark, f, landing, f"{in_topic}-out", prefix)
         job.run_until_caught_up()
 
-    replay.replay(replay.newest_first(messages, replay.slice_count(messages, batches)), landing, catch_up)
+    slices = replay.slice_count(messages, batches)
+    replay.replay(replay.newest_first(messages, slices), slices, f.side("slices"), landing, catch_up)
     return _read_back(spark, FolderTopic(f.topic(f"{in_topic}-out"), f"{in_topic}-out")).select("src_partition", "src_offset",
                                           F.col("src_timestamp").alias("timestamp"),
                                           F.col("value").cast("string").alias("value"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidewire.functions.avro import framed, name_job_datum, registry_frame_header
 from tidewire.functions.json import name_job_json
 from tidewire.functions.text import DEFAULT_PREFIX, prefix_text
-from tidewire.operators import offsets, profile
+from tidewire.operators import offsets, payments, profile
 from tidewire.operators.dedup import distinct_messages
 from tidewire.operators.messages import distinct_values, message_keys, message_texts
 from tidewire.plans import sql_text as S
@@ -303,3 +303,9 @@ FROM (SELECT *, row_number() OVER (PARTITION BY topic, "partition", key ORDER BY
       FROM topic_messages WHERE key IS NOT NULL)
 WHERE place = 1 AND value IS NOT NULL
 """
+
+
+def typed_payments(spark: SparkSession, tables_dir: str, in_topic: str = "payments", out_dir: str | None = None) -> DataFrame:
+    """The JSON payments of a topic as a typed table; broken messages are set aside with the reason."""
+    msgs = distinct_values(capture(spark, tables_dir, in_topic), extra=["timestamp"])
+    return payments.typed_payments(msgs, out_dir or new_work_dir(spark, "typed_payments"))

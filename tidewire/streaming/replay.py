@@ -1,21 +1,26 @@
 """Replaying a captured topic batch by batch.
 
 A capture is replayed as a live topic would deliver it, in several batches or
-newest first, by writing one slice of it to a landing folder, running the
-stream until it has caught up, and only then writing the next.  So the order of
-batches is sure, while each slice is written and read with full parallelism.
-The rows are not changed, only laid out.
+newest first.  The topic is read once and written as numbered slices; each slice
+is then put into a landing folder, and the stream runs until it has caught up
+before the next one follows.  So the order of batches is sure, every slice is
+written and read with full parallelism, and however many slices there are, each
+message is read twice.  The rows are not changed, only laid out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewire.sources.frame import MESSAGE_KEY
+
 # Slices of a large topic hold about this many messages.
 MESSAGES_PER_SLICE = 50_000_000
+# Each slice is written by so many tasks.
+TASKS_PER_SLICE = 16
 
 
 def slice_count(df: DataFrame, least: int) -> int:
@@ -23,34 +28,25 @@ def slice_count(df: DataFrame, least: int) -> int:
     return max(least, -(-df.count() // MESSAGES_PER_SLICE))
 
 
-def even_slices(df: DataFrame, slices: int) -> Iterator[DataFrame]:
-    """The messages in slices of about equal size; copies stay together."""
-    number = F.pmod(F.xxhash64("topic", "partition", "offset"), F.lit(slices))
-    return (df.filter(number == k) for k in range(slices))
-
-
-def newest_first(df: DataFrame, slices: int) -> Iterator[DataFrame]:
-    """The messages in slices by descending timestamp; those without one come last.
-
-    Slice borders are approximate timestamp quantiles (a few numbers brought to
-    the driver); every row lands in exactly one slice.
-    """
-    ts = F.col("timestamp")
-    probs = [i / slices for i in range(1, slices)]
-    borders = df.select(F.unix_micros(ts).alias("t")).approxQuantile("t", probs, 0.001) if probs else []
-    # Comparisons with timestamp literals reach the Parquet reader, which skips
-    # row groups outside the slice.
-    edges = [F.timestamp_micros(F.lit(int(b))) for b in sorted(set(borders), reverse=True)]
-    newer = None
-    for edge in edges:
-        yield df.filter(ts >= edge if newer is None else (ts >= edge) & (ts < newer))
-        newer = edge
-    yield df.filter(ts.isNotNull() if newer is None else ts < newer)
-    yield df.filter(ts.isNull())
-
-
-def replay(slices: Iterator[DataFrame], landing: str, catch_up: Callable[[], object]) -> None:
-    """Write each slice to ``landing`` and let ``catch_up`` run the stream to its end."""
-    for part in slices:
-        part.write.mode("append").parquet(landing)
+def even_slices(df: DataFrame, slices: int) -> DataFrame:
+    """The messages with a ``slice`` of about equal size each; copies stay together."""
+    return _numbered(df.repartition(slices * TASKS_PER_SLICE, *MESSAGE_KEY))
+
+
+def newest_first(df: DataFrame, slices: int) -> DataFrame:
+    """The messages with a ``slice`` by descending timestamp; those without one come last."""
+    return _numbered(df.repartitionByRange(slices * TASKS_PER_SLICE, F.col("timestamp").desc_nulls_last()))
+
+
+def _numbered(dealt: DataFrame) -> DataFrame:
+    return dealt.withColumn("slice", F.floor(F.spark_partition_id() / TASKS_PER_SLICE).cast("int"))
+
+
+def replay(sliced: DataFrame, slices: int, staging: str, landing: str, catch_up: Callable[[], object]) -> None:
+    """Write ``sliced`` to ``staging`` in one pass, then put slice after slice into
+    ``landing`` and let ``catch_up`` run the stream to its end."""
+    sliced.write.partitionBy("slice").parquet(staging)
+    staged = sliced.sparkSession.read.schema(sliced.schema).parquet(staging)
+    for k in range(slices):
+        staged.filter(F.col("slice") == k).drop("slice").write.mode("append").parquet(landing)
         catch_up()
