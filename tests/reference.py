@@ -41,6 +41,8 @@ def decode(value):
 
 def normalise(df, cols):
     """A pandas frame in a canonical, comparable form."""
+    import datetime
+
     import pandas as pd
 
     df = df[cols].copy()
@@ -53,6 +55,8 @@ def normalise(df, cols):
                 return bytes(x).hex()
             if x is None:
                 return None
+            if isinstance(x, datetime.date):
+                return str(pd.Timestamp(x))
             if not isinstance(x, (list, dict, tuple)) and pd.isna(x):
                 return None
             if isinstance(x, float) and x.is_integer():

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewire.operators.dedup import broadcast_if_small, unique_rows
-from tidewire.operators.ordered import count_at_or_above
+from tidewire.operators.ordered import count_at_or_above, place_and_later_min
 
 OUT_POSITION = ["out_topic", "out_partition", "out_offset"]
 SOURCE = ["src_topic", "src_partition", "src_offset"]
@@ -176,3 +176,19 @@ def restart_redeliveries(settings: DataFrame, runs: DataFrame, log: DataFrame) -
             .select("run_id", "previous_run_id", "previous_end_state",
                     F.coalesce("delivered", F.lit(0)).alias("delivered"),
                     F.coalesce("redelivered", F.lit(0)).alias("redelivered")))
+
+
+def key_order(log: DataFrame, keyed: DataFrame) -> DataFrame:
+    """The place of every delivered message among those of its key, and whether a newer one
+    was acknowledged before it.
+
+    ``keyed``: distinct (topic, partition, offset, key) of the messages with a key.  Places
+    go by input offset, per output topic, input partition and key (compared as bytes).
+    """
+    firsts = log.groupBy("out_topic", *SOURCE).agg(F.min("acked_at").alias("first_acked_at"))
+    rows = firsts.join(keyed.select(F.col("topic").alias("src_topic"), F.col("partition").alias("src_partition"),
+                                    F.col("offset").alias("src_offset"), "key"), SOURCE)
+    placed = place_and_later_min(rows, ["out_topic", "src_topic", "src_partition", "key"], "src_offset", "first_acked_at")
+    return placed.select("out_topic", *SOURCE, F.hex("key").alias("key_hex"), F.col("place").cast("long").alias("seq"),
+                         "first_acked_at",
+                         F.coalesce(F.col("later_min") < F.col("first_acked_at"), F.lit(False)).alias("overtaken"))

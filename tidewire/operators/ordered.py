@@ -76,3 +76,22 @@ def count_at_or_above(keys: DataFrame, thresholds: DataFrame, group: list[str],
     counted = rows.withColumn("_own", F.sum("_key").over(from_top)).filter("_key = 0")
     return (counted.join(carried, [*names, "_bucket"])
             .select("_id.*", (F.col("_own") + F.col("_carried")).cast("long").alias(out)))
+
+
+def place_and_later_min(df: DataFrame, group: list[str], order: str, value: str,
+                        bucket_width: int = 1 << OFFSET_BUCKET_BITS) -> DataFrame:
+    """Add ``place``, a row's number in its group by ``order`` (a long, unique in the group),
+    from 1, and ``later_min``, the least ``value`` of the rows after it (null for the last)."""
+    b = "_bucket"
+    rows = df.withColumn(b, F.floor(F.col(order) / F.lit(bucket_width)).cast("long"))
+    within = Window.partitionBy(*group, b).orderBy(order)
+    across = Window.partitionBy(*group).orderBy(b)
+    carry = (rows.groupBy(*group, b).agg(F.count("*").alias("_n"), F.min(value).alias("_least"))
+             .select(*group, b, F.sum("_n").over(across.rowsBetween(Window.unboundedPreceding, -1)).alias("_earlier"),
+                     F.min("_least").over(across.rowsBetween(1, Window.unboundedFollowing)).alias("_later")))
+    return (rows.withColumn("_place", F.row_number().over(within))
+            .withColumn("_after", F.min(value).over(within.rowsBetween(1, Window.unboundedFollowing)))
+            .join(carry, [*group, b])
+            .withColumn("place", F.col("_place") + F.coalesce("_earlier", F.lit(0)))
+            .withColumn("later_min", F.least("_after", "_later"))
+            .drop(b, "_place", "_after", "_earlier", "_later"))

@@ -91,3 +91,14 @@ def typed_payments(messages: DataFrame, path: str) -> DataFrame:
             .withColumn("value", F.when(broken, F.col("value"))).withColumn("quarantined", broken))
     rows.write.partitionBy("quarantined").parquet(path)
     return messages.sparkSession.read.schema(rows.schema).parquet(path).drop("value", "quarantined")
+
+
+def payment_rows(messages: DataFrame) -> DataFrame:
+    """Only the payments among distinct ``messages``: src_topic, src_partition, src_offset,
+    acct, cur, amt, timestamp."""
+    text = F.make_valid_utf8(F.col("value").cast("string"))
+    # A payment is an object, so nothing else has to be parsed.
+    objects = messages.filter(F.ltrim(F.translate(text, "\t\r\n", "   ")).startswith("{"))
+    return (objects.withColumn("_p", payment(text)).filter(F.col("_p.status") == OK)
+            .select(F.col("topic").alias("src_topic"), F.col("partition").alias("src_partition"),
+                    F.col("offset").alias("src_offset"), "_p.acct", "_p.cur", "_p.amt", "timestamp"))

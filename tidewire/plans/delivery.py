@@ -10,9 +10,10 @@ from tidewire.functions.json import json_string, record_json
 from tidewire.functions.text import decode_utf8
 from tidewire.operators import delivery, offsets
 from tidewire.operators.messages import message_keys, message_texts
+from tidewire.operators.progress import DeliveryProgress
 from tidewire.operators.settings import (
-    NO_VALUE,
     ENTRY_DEFAULTS,
+    NO_VALUE,
     REGISTRY_SUBJECT,
     parse_args,
     setting,
@@ -20,6 +21,7 @@ from tidewire.operators.settings import (
 from tidewire.operators.settings import run_settings as resolve_settings
 from tidewire.plans import sql_text as S
 from tidewire.plans.topics import capture
+from tidewire.session import new_work_dir
 from tidewire.sources.tables import read_table
 
 
@@ -344,3 +346,60 @@ SELECT DISTINCT out_topic, out_partition, out_offset, src_topic, src_partition,
 FROM delivery_log LEFT JOIN topic_messages
   ON topic = src_topic AND "partition" = src_partition AND "offset" = src_offset
 """
+
+
+def restore_key_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published messages in the order of their keys, which keyless output loses, and those
+    that a newer message of their key overtook."""
+    keyed = capture(spark, tables_dir).filter(F.col("key").isNotNull()).select("topic", "partition", "offset", "key").distinct()
+    return delivery.key_order(_log(spark, tables_dir), keyed)
+
+
+RESTORE_KEY_ORDER_SQL = """
+WITH firsts AS (SELECT out_topic, src_topic, src_partition, src_offset, min(acked_at) AS first_acked_at
+                FROM delivery_log GROUP BY ALL),
+     keyed AS (SELECT DISTINCT topic, "partition", "offset", key FROM topic_messages WHERE key IS NOT NULL)
+SELECT out_topic, src_topic, src_partition, src_offset, hex(key) AS key_hex, row_number() OVER w AS seq, first_acked_at,
+       coalesce(min(first_acked_at) OVER (w ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) < first_acked_at, false) AS overtaken
+FROM firsts JOIN keyed ON topic = src_topic AND "partition" = src_partition AND "offset" = src_offset
+WINDOW w AS (PARTITION BY out_topic, src_topic, src_partition, key ORDER BY src_offset)
+"""
+
+
+def delivery_progress(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Per output topic and UTC day: what it holds of its input and how many holes remain.
+
+    The log is laid out by day once; each day is then added to the store by itself, as a daily
+    job would do.
+    """
+    root = store or new_work_dir(spark, "delivery_progress")
+    log = _log(spark, tables_dir).withColumn("day", F.date_from_unix_date(
+        F.floor(F.unix_micros("acked_at") / 86_400_000_000).cast("int")))
+    log.write.partitionBy("day").parquet(f"{root}/log")
+    log = spark.read.schema(log.schema).parquet(f"{root}/log")
+    progress = DeliveryProgress(spark, f"{root}/store")
+    progress.start(message_keys(capture(spark, tables_dir)))
+    for row in log.select("day").distinct().orderBy("day").collect():
+        progress.add_day(log.filter(F.col("day") == F.lit(row["day"])), row["day"])
+    return progress.report()
+
+
+DELIVERY_PROGRESS_SQL = """
+WITH acks AS (SELECT DISTINCT out_topic, out_partition, out_offset, src_topic, src_partition, src_offset,
+                     CAST(timezone('UTC', acked_at) AS DATE) AS day FROM delivery_log),
+     days AS (SELECT out_topic, day, count(DISTINCT (out_partition, out_offset)) AS acks FROM acks GROUP BY ALL),
+     firsts AS (SELECT out_topic, src_topic, src_partition, src_offset, min(day) AS day FROM acks GROUP BY ALL),
+     spans AS (SELECT d.out_topic, d.day, src_topic, src_partition, min(src_offset) AS lo, max(src_offset) AS hi,
+                      count(*) AS delivered
+               FROM days d JOIN firsts f ON f.out_topic = d.out_topic AND f.day <= d.day GROUP BY ALL),
+     messages AS (SELECT DISTINCT topic, "partition", "offset" FROM topic_messages),
+     holes AS (SELECT s.out_topic, s.day, count(*) AS missing
+               FROM spans s JOIN messages m ON topic = s.src_topic AND "partition" = s.src_partition AND "offset" BETWEEN lo AND hi
+               LEFT JOIN firsts f ON f.out_topic = s.out_topic AND f.src_topic = s.src_topic AND f.day <= s.day
+                    AND f.src_partition = s.src_partition AND f.src_offset = "offset"
+               WHERE f.out_topic IS NULL GROUP BY ALL)
+SELECT d.out_topic, d.day, d.acks, (SELECT count(*) FROM firsts f WHERE f.out_topic = d.out_topic AND f.day = d.day) AS first_time,
+       (SELECT sum(delivered)::BIGINT FROM spans s WHERE s.out_topic = d.out_topic AND s.day = d.day) AS delivered,
+       coalesce(h.missing, 0) AS missing
+FROM days d LEFT JOIN holes h ON h.out_topic = d.out_topic AND h.day = d.day
+"""

@@ -17,18 +17,23 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewire.functions.text import DEFAULT_PREFIX
 from tidewire.operators.dedup import distinct_messages
-from tidewire.operators.registry import resolve_subject
+from tidewire.operators.messages import distinct_values
+from tidewire.operators.payments import payment_rows
+from tidewire.operators.registry import SchemaError, resolve_subject
+from tidewire.operators.settings import ENTRY_DEFAULTS, NO_VALUE, run_settings
 from tidewire.plans import sql_text as S
 from tidewire.session import new_work_dir
-from tidewire.sources.capture import read_capture, read_capture_stream
+from tidewire.sources.capture import read_capture, read_capture_stream, read_files_stream
 from tidewire.sources.tables import read_table
 from tidewire.streaming import jobs, pipelines, replay
 from tidewire.streaming.sinks import ConsoleTap, FolderTable, FolderTopic
+from tidewire.streaming.totals import PaymentTotals
 
 CAPTURE = "topic_messages"
 SOURCE_KEY = ["src_topic", "src_partition", "src_offset"]
@@ -119,6 +124,19 @@ def avro_job(spark: SparkSession, tables_dir: str, in_topic: str = "audit-trail"
                                           F.hex("value").alias("value_hex"))
 
 
+def _quarantine(f: _Folders) -> FolderTable:
+    return FolderTable(f.side("quarantine"), "src_timestamp timestamp, reason string")
+
+
+def _without_nulls(transform: jobs.Transform, sink: FolderTopic, quarantine: FolderTable) -> list[jobs.Branch]:
+    """Branches that publish messages with a value and set the others aside."""
+    def set_aside(frame: DataFrame) -> DataFrame:
+        return jobs.source_texts(frame).select(*jobs.LINEAGE, F.lit("null_value").alias("reason"))
+
+    return [jobs.Branch("ok", transform, sink, keep=lambda b: b.filter(F.col("value").isNotNull())),
+            jobs.Branch("quarantine", set_aside, quarantine, keep=lambda b: b.filter(F.col("value").isNull()))]
+
+
 def avro_job_with_quarantine(spark: SparkSession, tables_dir: str, in_topic: str = "payments",
                              out_topic: str = "payments-out", label: str = "PublishAvroJob",
                              work_dir: str | None = None) -> DataFrame:
@@ -126,20 +144,9 @@ def avro_job_with_quarantine(spark: SparkSession, tables_dir: str, in_topic: str
     quarantine folder with a reason instead of stopping the stream."""
     f = _folders(spark, "avro_job_with_quarantine", work_dir)
     sink = FolderTopic(f.topic(out_topic), out_topic)
-    quarantine = FolderTable(f.side("quarantine"), "src_timestamp timestamp, reason string")
-
-    def quarantined(frame: DataFrame) -> DataFrame:
-        return jobs.source_texts(frame).select(*jobs.LINEAGE, F.lit("null_value").alias("reason"))
-
-    job = jobs.StreamJob(
-        source=_stream(spark, tables_dir, in_topic),
-        branches=[
-            jobs.Branch("ok", jobs.avro_transform(label), sink,
-                        keep=lambda b: b.filter(F.col("value").isNotNull())),
-            jobs.Branch("quarantine", quarantined, quarantine,
-                        keep=lambda b: b.filter(F.col("value").isNull())),
-        ],
-        checkpoint=f.checkpoint)
+    quarantine = _quarantine(f)
+    job = jobs.StreamJob(source=_stream(spark, tables_dir, in_topic), checkpoint=f.checkpoint,
+                         branches=_without_nulls(jobs.avro_transform(label), sink, quarantine))
     job.run_until_caught_up()
     ok = _read_back(spark, sink).select("src_partition", "src_offset", F.lit("ok").alias("status"),
                                         F.hex("value").alias("value_hex"))
@@ -294,6 +301,79 @@ def newest_first_replay(spark: SparkSession, tables_dir: str, in_topic: str = "s
                                           F.col("value").cast("string").alias("value"))
 
 
+def _latest_runs(spark: SparkSession, tables_dir: str, registry_job_name: str) -> list:
+    """Settings of the last submitted run of each output topic, one row a topic."""
+    runs = read_table(spark, tables_dir, "job_runs").filter(F.col("entry").isin(*ENTRY_DEFAULTS))
+    settings = run_settings(runs, registry_job_name).join(runs.select("run_id", "submitted_at"), "run_id")
+    latest = F.max_by(F.struct(*settings.columns), F.struct("submitted_at", "run_id"))
+    return settings.filter("output_topic is not null").groupBy("output_topic").agg(latest.alias("run")).select("run.*").collect()
+
+
+def _transform_of(run, registry: DataFrame) -> tuple[jobs.Transform, bool]:
+    """What a run does with each message, and whether it can publish a null value."""
+    label = NO_VALUE if run["label"] is None else run["label"]
+    if run["entry"] == "ModifyKafkaMessageJob":
+        return jobs.prefix_transform(), True
+    if run["entry"] == "PublishJsonJob":
+        return jobs.json_transform(label), True
+    if run["entry"] == "PublishGenericAvroJob":
+        return jobs.avro_transform(label), False
+    schema = resolve_subject(registry, run["subject"])
+    name = next(f for f in schema.fields if f.name == "Name")
+    return jobs.registry_transform(schema, label), name.null_index is not None
+
+
+def rerun_latest_jobs(spark: SparkSession, tables_dir: str, registry_job_name: str = pipelines.REGISTRY_JOB_NAME,
+                      work_dir: str | None = None) -> DataFrame:
+    """Rebuild every output topic: run its last submitted job again, with the arguments it was
+    given, over its whole input topic.
+
+    Each job is a stream of its own with its own checkpoint and is named after the run's job
+    name.  They run one after another, as several may have the same name.  A run that can't
+    start, because its subject is missing or unfit, or that fails, doesn't keep the others
+    from running; its reason is in the folder ``failed``.  Messages that a record can't hold
+    are set aside and come back with a null value.
+    """
+    f = _folders(spark, "rerun_latest_jobs", work_dir)
+    registry = read_table(spark, tables_dir, "registry_schemas")
+    columns = ["output_topic", "run_id", "src_partition", "src_offset", "value_hex"]
+    results = spark.createDataFrame([], "output_topic string, run_id long, src_partition int, src_offset long, value_hex string")
+    failed = []
+    for run in _latest_runs(spark, tables_dir, registry_job_name):
+        own = _Folders(f"{f.root}/runs/{run['run_id']}")
+        sink, quarantine = FolderTopic(own.topic("out"), run["output_topic"]), _quarantine(own)
+        try:
+            transform, holds_null = _transform_of(run, registry)
+            branches = [jobs.Branch("out", transform, sink)] if holds_null else _without_nulls(transform, sink, quarantine)
+            jobs.StreamJob(source=_stream(spark, tables_dir, run["input_topic"]), branches=branches,
+                           checkpoint=own.checkpoint, query_name=run["job_name"]).run_until_caught_up()
+        except (SchemaError, StreamingQueryException) as reason:
+            failed.append((run["run_id"], run["output_topic"], str(reason)))
+            continue
+        found = _read_back(spark, sink).withColumn("value_hex", F.hex("value"))
+        if not holds_null:
+            found = found.unionByName(_read_back(spark, quarantine), allowMissingColumns=True)
+        results = results.unionByName(found.withColumn("output_topic", F.lit(run["output_topic"]))
+                                      .withColumn("run_id", F.lit(run["run_id"])).select(*columns))
+    (spark.createDataFrame(failed, "run_id long, output_topic string, reason string")
+     .write.mode("append").parquet(f.side("failed")))
+    return results
+
+
+def delivered_payment_totals(spark: SparkSession, tables_dir: str, out_topic: str = "payments-out",
+                             work_dir: str | None = None) -> DataFrame:
+    """Running totals per account of the payments delivered to ``out_topic``, each counted once
+    although the log repeats messages.  A later run on the same ``work_dir`` goes on from there."""
+    f = _folders(spark, "delivered_payment_totals", work_dir)
+    payments = payment_rows(distinct_values(read_capture(spark, _capture_path(tables_dir)), extra=["timestamp"]))
+    path = new_work_dir(spark, "payments")
+    payments.write.parquet(path)
+    totals = PaymentTotals(spark, f.side("totals"), f.checkpoint)
+    log = read_files_stream(spark, f"{tables_dir.rstrip('/')}/delivery_log.parquet", max_bytes_per_trigger=MAX_BYTES_PER_TRIGGER)
+    totals.catch_up(log, spark.read.schema(payments.schema).parquet(path), out_topic)
+    return totals.read()
+
+
 def _topic_sql(topic: str, columns: str, where: str = "") -> str:
     """Reference SQL over the distinct messages of one captured topic."""
     return (f"SELECT {columns} FROM (SELECT DISTINCT topic, \"partition\", \"offset\", value, "

@@ -43,20 +43,15 @@ def read_capture(spark: SparkSession, path: str, topic: str | None = None) -> Da
     return df
 
 
-def read_capture_stream(spark: SparkSession, path: str, topic: str | None = None,
-                        max_files_per_trigger: int | None = None,
-                        max_bytes_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of a capture from its earliest message.
-
-    The schema is taken from the files once and checked against the frame
-    before the stream starts.  New files dropped into the folder later are
-    picked up as new micro-batches.  No watermark is set: late and
-    out-of-order messages pass like any other.  A backlog is cut into
-    micro-batches of at most ``max_files_per_trigger`` files or about
-    ``max_bytes_per_trigger`` bytes (set one of them).
+def read_files_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                      max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """Streaming read of a Parquet file or folder from its first file on.
+
+    The schema is taken from the files once.  New files dropped into the folder later are
+    picked up as new micro-batches.  A backlog is cut into micro-batches of at most
+    ``max_files_per_trigger`` files or about ``max_bytes_per_trigger`` bytes (set one).
     """
     probe = spark.read.parquet(path)
-    check_frame(probe.schema)
     folder, name = _stream_location(probe, path)
     # By default Spark passes over files a week older than the newest one it has seen.
     reader = spark.readStream.schema(probe.schema).option("maxFileAge", "3650d")
@@ -66,10 +61,20 @@ def read_capture_stream(spark: SparkSession, path: str, topic: str | None = None
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     elif max_bytes_per_trigger is not None:
         reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
-    df = reader.parquet(folder)
-    if topic is not None:
-        df = df.filter(F.col("topic") == F.lit(topic))
-    return df
+    return reader.parquet(folder)
+
+
+def read_capture_stream(spark: SparkSession, path: str, topic: str | None = None,
+                        max_files_per_trigger: int | None = None,
+                        max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """Streaming read of a capture from its earliest message (see :func:`read_files_stream`).
+
+    Its schema is checked against the frame before the stream starts.  No watermark is set:
+    late and out-of-order messages pass like any other.
+    """
+    df = read_files_stream(spark, path, max_files_per_trigger, max_bytes_per_trigger)
+    check_frame(df.schema)
+    return df if topic is None else df.filter(F.col("topic") == F.lit(topic))
 
 
 def write_capture(frame: DataFrame, path: str) -> None:
