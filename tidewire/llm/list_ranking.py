@@ -18,9 +18,10 @@ SHORT_LIST = 250_000
 def _sum_to_end(weights: list[str]):
     """Every entry's weights summed from it to the end, by doubling how far each one sees."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches))
-        if not len(table):
+        batches = list(batches)
+        if not batches:
             return
+        table = pa.Table.from_batches(batches)
         ids = table["id"].to_numpy()
         order = np.argsort(ids)
         after = np.append(np.full(len(ids), len(ids)), len(ids))
