@@ -172,5 +172,5 @@ def test_json_republish_labels_on_odd_arguments(spark, tmp_path):
     assert same_rows(got, expected)
     labels = dict(zip(got["run_id"], got["value"]))
     assert labels[1].endswith('"Job": "b c"}') and labels[2].endswith('"Job": "__NO_VALUE_KEY"}')
-    assert labels[3].endswith('"Job": "PublishJsonJob"}') and labels[4].endswith('"Job": "-7"}')
+    assert labels[3].endswith('"Job": "__NO_VALUE_KEY"}') and labels[4].endswith('"Job": "-7"}')
     assert labels[5].endswith('"Job": "PublishJsonJob"}')
