@@ -100,3 +100,19 @@ def phrase_places(text, phrases):
     words = PLAIN.findall(lower(text))
     return len(words), sorted((i, label) for phrase, label in phrases.items() for i in range(len(words))
                               if words[i:i + len(phrase.split())] == phrase.split())
+
+
+def notice_blocks(text, notices, containment):
+    """Joined runs of as many words as a notice has that hold enough of its words."""
+    words, out = PLAIN.findall(lower(text)), set()
+    for label, notice in notices.items():
+        wanted = PLAIN.findall(lower(notice))
+        reach = min(len(wanted), len(words))
+        held = {i: len(set(words[i:i + reach]) & set(wanted)) for i in range(len(words) - reach + 1)}
+        run = []
+        for i in [*(i for i, n in held.items() if n >= containment * len(set(wanted)) - 1e-9), None]:
+            if run and (i is None or i - run[-1] >= reach):
+                out.add((label, run[0], run[-1] + reach, round(max(held[j] for j in run) / len(set(wanted)), 9)))
+                run = []
+            run.append(i)
+    return out

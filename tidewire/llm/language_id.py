@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewire.llm.batches import bound_batches
-from tidewire.llm.words import Texts, mix, texts
+from tidewire.llm.words import CHUNK_BYTES, Texts, mix, texts
 
 UNDETERMINED = "und"
 ORDERS = (1, 2, 3)
@@ -44,8 +44,41 @@ def _characters(run: Texts) -> tuple[np.ndarray, np.ndarray]:
     return codes + np.uint32(32) * upper, before[run.offsets]
 
 
-def _buckets(run: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each order, the bucket of the n-gram at every character, and the texts' starts."""
+def _character_start(data: np.ndarray, at: int, further: int = 0) -> int:
+    """Where the first character at or after byte ``at`` starts, or one ``further`` on."""
+    starts = np.flatnonzero((data[at:at + 4 * (further + 1)] & 0xC0) != 0x80)
+    return at + int(starts[further]) if len(starts) > further else len(data)
+
+
+def _pieces(run: Texts, piece_bytes: int) -> Iterator[tuple[Texts, int]]:
+    """The run, or pieces of a very long text; each with the number of its bytes whose n-grams count.
+
+    What follows these bytes in a piece only completes the last n-grams.
+    """
+    size = len(run.data)
+    if len(run.offsets) > 2 or size <= 2 * piece_bytes:
+        yield run, size
+        return
+    low = 0
+    while low < size:
+        high = _character_start(run.data, low + piece_bytes)
+        data = run.data[low:_character_start(run.data, high, max(ORDERS) - 1)]
+        yield Texts(run.rows, data, np.array([0, len(data)])), high - low
+        low = high
+
+
+def _buckets(run: Texts, piece_bytes: int = CHUNK_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each order, the bucket of the n-gram at every character, and the texts' starts.
+
+    A very long text comes in pieces, so that memory doesn't grow with its length.
+    """
+    for piece, n_bytes in _pieces(run, piece_bytes):
+        counted = int(np.count_nonzero((piece.data[:n_bytes] & 0xC0) != 0x80))
+        for bucket, offsets in _piece_buckets(piece):
+            yield bucket[:counted], np.minimum(offsets, counted)
+
+
+def _piece_buckets(run: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     codes, offsets = _characters(run)
     rolled = np.zeros(len(codes), np.uint64)
     for order in range(1, max(ORDERS) + 1):

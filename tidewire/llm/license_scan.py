@@ -23,6 +23,8 @@ from tidewire.llm.probing import KeySet, count_shingles, lower_words, word_hashe
 from tidewire.llm.words import texts
 
 CONTAINMENT = 0.8
+# Words whose surroundings are looked at together.
+SPAN_WORDS = 1 << 13
 
 # Names that a licence goes by in running text; their words must stand together.
 PHRASES = {
@@ -70,6 +72,19 @@ class _Phrase(NamedTuple):
     rarest: int
 
 
+def _meeting(template: _Template, hashes: np.ndarray, reach: int, low: int, high: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of ``reach`` words between ``low`` and ``high`` meet the template, and how many of its words they hold."""
+    starts, shares = [], []
+    for first in range(low, high - reach + 1, SPAN_WORDS):
+        held = hashes[first:min(first + SPAN_WORDS + reach - 1, high), None] == template.words[None, :]
+        total = np.concatenate([np.zeros((1, held.shape[1]), np.int32), np.cumsum(held, axis=0, dtype=np.int32)])
+        share = ((total[reach:] - total[:-reach]) > 0).sum(axis=1)
+        good = np.flatnonzero(share >= template.needed)
+        starts.append(first + good)
+        shares.append(share[good])
+    return np.concatenate(starts), np.concatenate(shares)
+
+
 def _blocks(template: _Template, hashes: np.ndarray, at: np.ndarray) -> list[Block]:
     """Blocks of one document that meet the template; ``at``: where its rarest words stand."""
     out: list[Block] = []
@@ -80,13 +95,11 @@ def _blocks(template: _Template, hashes: np.ndarray, at: np.ndarray) -> list[Blo
     gaps = np.flatnonzero(np.diff(at) >= reach)
     for low, high in zip(at[np.append(0, gaps + 1)], at[np.append(gaps, len(at) - 1)], strict=True):
         low, high = max(0, low - reach + 1), min(len(hashes), high + reach)
-        held = hashes[low:high, None] == template.words[None, :]
-        total = np.concatenate([np.zeros((1, held.shape[1]), np.int64), np.cumsum(held, axis=0)])
-        share = ((total[reach:] - total[:-reach]) > 0).sum(axis=1)
-        good = np.flatnonzero(share >= template.needed)
-        for run in np.split(good, np.flatnonzero(np.diff(good) >= reach) + 1) if len(good) else []:
-            out.append(Block(template.label, int(low + run[0]), int(low + run[-1] + reach),
-                             float(share[run].max() / len(template.words))))
+        good, share = _meeting(template, hashes, reach, low, high)
+        cuts = np.flatnonzero(np.diff(good) >= reach) + 1
+        for run, held in zip(np.split(good, cuts), np.split(share, cuts), strict=True) if len(good) else ():
+            out.append(Block(template.label, int(run[0]), int(run[-1] + reach),
+                             float(held.max() / len(template.words))))
     return out
 
 

@@ -5,9 +5,10 @@ counted, lines of hashes that enough documents hold are dropped everywhere but
 in the document with the smallest id, and what is left is put together again by
 position.
 
-Only hashes move between machines while counting, partial counts first, so a
-line that a third of all documents hold is no hot key.  The texts move once, to
-meet the hashes that their document loses.
+Only hashes move between machines while counting, partial counts first, and the
+documents of a very common line are spread over many tasks when they meet what was
+counted; so a line that a third of all documents hold is no hot key.  The texts move
+once, to meet the hashes that their document loses.
 """
 
 from __future__ import annotations
@@ -21,7 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewire.llm.batches import bound_batches
+from tidewire.llm.skew import join_counted
 from tidewire.llm.words import BETWEEN_SPACES, LOWER, Texts, hash_ranges, texts
+from tidewire.session import new_work_dir
 
 
 class Lines(NamedTuple):
@@ -117,8 +120,9 @@ def drop_repeated_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: st
     dropping), n_dropped.  A null or empty text is one empty line.  Rows that repeat an
     id are one document.  A row without an id loses nothing and counts for nothing.
     """
+    spark = docs.sparkSession
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    bound_batches(docs.sparkSession)
+    bound_batches(spark)
     lines = docs.filter("doc_id is not null").mapInArrow(
         _hash_lines(min_chars), "doc_id long, line_hash long, line_hash2 long")
     key = ["line_hash", "line_hash2"]
@@ -127,9 +131,13 @@ def drop_repeated_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: st
     else:
         enough = F.count("*") >= min_docs
         lines = lines.distinct()
-    repeated = (lines.groupBy(*key).agg(F.min("doc_id").alias("keeper"), enough.alias("enough"))
+    repeated = (lines.groupBy(*key).agg(F.min("doc_id").alias("keeper"), F.count("*").alias("n"), enough.alias("enough"))
                 .filter("enough").drop("enough"))
-    lost = (lines.join(repeated, key).filter("doc_id != keeper")
+    path = f"{new_work_dir(spark, 'lines')}/repeated"
+    repeated.write.parquet(path)
+    repeated = spark.read.schema(repeated.schema).parquet(path)
+    total = repeated.agg(F.sum("n")).first()[0] or 0
+    lost = (join_counted(lines, repeated, key, "doc_id", total).filter("doc_id != keeper")
             .groupBy("doc_id").agg(F.collect_set("line_hash").alias("lost")))
     return docs.join(lost, "doc_id", "left").mapInArrow(
         _drop_lines(min_chars), "doc_id long, text string, n_lines long, n_dropped long")
