@@ -119,6 +119,13 @@ def schema_check(registry: DataFrame) -> DataFrame:
                           "reason")
 
 
+def field_position(schema: Column, name: str) -> Column:
+    """1-based position of a field in a record schema given as JSON text; null when absent."""
+    names = F.transform(F.from_json(schema, _RECORD_SHAPE)["fields"], lambda f: f["name"])
+    pos = F.array_position(names, name).cast("int")
+    return F.when(pos > 0, pos)
+
+
 def field_order_changes(registry: DataFrame) -> DataFrame:
     """Per subject and non-deleted version: the positions of Name and Job
     (1-based, null when absent) and whether either moved since the
@@ -129,14 +136,8 @@ def field_order_changes(registry: DataFrame) -> DataFrame:
     are ordered by number, never by id.
     """
     live = registry.filter(~F.col("deleted")).select("subject", "version", "id", "schema").distinct()
-    names = F.transform(F.from_json("schema", _RECORD_SHAPE)["fields"], lambda f: f["name"])
-
-    def position(name: str) -> Column:
-        pos = F.array_position(names, name).cast("int")
-        return F.when(pos > 0, pos)
-
-    placed = live.select("subject", "version", "id", position("Name").alias("name_pos"),
-                         position("Job").alias("job_pos"))
+    placed = live.select("subject", "version", "id", field_position(F.col("schema"), "Name").alias("name_pos"),
+                         field_position(F.col("schema"), "Job").alias("job_pos"))
     prev = Window.partitionBy("subject").orderBy("version")
     return (placed
             .withColumn("prev_version", F.lag("version").over(prev))
@@ -168,6 +169,11 @@ class RegistrySchema:
     schema: str
     fields: tuple[FieldSpec, ...]
 
+    @property
+    def holds_null(self) -> bool:
+        """Whether a message without a value fits the record."""
+        return next(f for f in self.fields if f.name == "Name").null_index is not None
+
 
 def _type_name_py(t) -> str | None:
     if isinstance(t, str):
@@ -208,6 +214,12 @@ def resolve_subject(registry: DataFrame, subject: str) -> RegistrySchema:
     return _registry_schema(row)
 
 
+def first_versions(history: DataFrame) -> list[RegistrySchema]:
+    """The first version of every subject whose first version is usable, deleted ones included."""
+    first = history.groupBy("subject").agg(F.min_by(F.struct("version", "id", "schema"), "version").alias("v"))
+    return [_registry_schema(r) for r in with_unfit_reason(first.select("subject", "v.*")).filter("reason is null").collect()]
+
+
 def usable_versions(registry: DataFrame) -> list[RegistrySchema]:
     """Every usable version of every subject, deleted ones included, in ascending order."""
     rows = with_unfit_reason(registry.select("subject", "version", "id", "schema").distinct()).filter("reason is null")

@@ -22,16 +22,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewire.functions.text import DEFAULT_PREFIX
-from tidewire.operators.dedup import distinct_messages
+from tidewire.operators.dedup import distinct_messages, materialize_small
 from tidewire.operators.messages import distinct_values
 from tidewire.operators.payments import payment_rows
-from tidewire.operators.registry import SchemaError, resolve_subject
+from tidewire.operators.registry import SchemaError, first_versions, resolve_subject
 from tidewire.operators.settings import ENTRY_DEFAULTS, NO_VALUE, run_settings
 from tidewire.plans import sql_text as S
 from tidewire.session import new_work_dir
 from tidewire.sources.capture import read_capture, read_capture_stream, read_files_stream
 from tidewire.sources.tables import read_table
 from tidewire.streaming import jobs, pipelines, replay
+from tidewire.streaming.guard import SchemaGuard
 from tidewire.streaming.sinks import ConsoleTap, FolderTable, FolderTopic
 from tidewire.streaming.totals import PaymentTotals
 
@@ -360,6 +361,69 @@ def rerun_latest_jobs(spark: SparkSession, tables_dir: str, registry_job_name: s
     return results
 
 
+def guarded_registry_jobs(messages: DataFrame, history: DataFrame, label: str = pipelines.REGISTRY_JOB_NAME,
+                          subject_suffix: str = "-out-value", work_dir: str | None = None) -> DataFrame:
+    """Run the registry job on every topic, day by day, while its subject gains new versions.
+
+    ``history`` has subject, version, id, schema and ``since``, the time from which a version is
+    current.  A job pins the first version of its subject; if that is missing or unfit, the
+    topic has no rows.  It stops before the first day by which a version has moved ``Name`` or
+    ``Job``.  Each topic is a stream with its own checkpoint, so one that stops doesn't keep
+    the others from running, and what it holds back can follow later.  Why a topic stopped or
+    didn't start is in the folder ``stopped``.
+
+    Returns one row per message: src_topic, src_partition, src_offset, status (``published``,
+    ``set_aside`` for a null value that the schema can't hold, or ``held``) and value_hex.
+    """
+    spark = messages.sparkSession
+    f = _folders(spark, "guarded_registry_jobs", work_dir)
+    history = materialize_small(history, "registry_history")[0]
+    first = {s.subject: s for s in first_versions(history)}
+    topics = sorted(r[0] for r in messages.select("topic").distinct().collect())
+    own = {t: _Folders(f"{f.root}/topics/{k}") for k, t in enumerate(topics)}
+    landing, guards, branches, stopped = f.side("landing"), {}, {}, {}
+    for topic in topics:
+        subject = f"{topic}{subject_suffix}"
+        if subject not in first:
+            stopped[topic] = f"not started: {subject} has no first version that the job can use"
+            continue
+        guards[topic] = SchemaGuard(history, first[subject])
+        sink, transform = FolderTopic(own[topic].topic("out"), f"{topic}-out"), jobs.registry_transform(first[subject], label)
+        branches[topic] = [jobs.Branch("published", transform, sink)] if first[subject].holds_null else \
+            _without_nulls(transform, sink, _quarantine(own[topic]))
+        for branch in branches[topic]:  # so that a sink can be read if the topic stops at once
+            branch.sink.write_batch(branch.transform(messages.limit(0)), -1)
+
+    def catch_up() -> None:
+        """All topics that still run, at the same time."""
+        queries = {topic: jobs.StreamJob(
+            source=read_capture_stream(spark, landing, topic, max_bytes_per_trigger=MAX_BYTES_PER_TRIGGER),
+            branches=branches[topic], checkpoint=own[topic].checkpoint, checks=[guard]).start()
+            for topic, guard in guards.items()}
+        for topic, query in queries.items():
+            try:
+                query.awaitTermination()
+            except StreamingQueryException:
+                if guards[topic].stopped_by is None:
+                    raise
+                stopped[topic] = f"stopped: {guards.pop(topic).stopped_by}"
+
+    sliced, slices = replay.by_day(messages.filter(F.col("topic").isin(list(branches))))
+    replay.replay(sliced, slices, f.side("slices"), landing, catch_up)
+    spark.createDataFrame(list(stopped.items()), "topic string, reason string").write.mode("append").parquet(f.side("stopped"))
+
+    results = spark.createDataFrame([], "src_topic string, src_partition int, src_offset long, status string, value_hex string")
+    for branch in (b for own_branches in branches.values() for b in own_branches):
+        aside = isinstance(branch.sink, FolderTable)
+        results = results.unionByName(_read_back(spark, branch.sink).select(
+            *SOURCE_KEY, F.lit("set_aside" if aside else "published").alias("status"),
+            (F.lit(None).cast("string") if aside else F.hex("value")).alias("value_hex")))
+    held = messages.filter(F.col("topic").isin([t for t in branches if t in stopped])).select(
+        F.col("topic").alias("src_topic"), F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset")).distinct()
+    return results.unionByName(held.join(results, SOURCE_KEY, "left_anti").select(
+        *SOURCE_KEY, F.lit("held").alias("status"), F.lit(None).cast("string").alias("value_hex")))
+
+
 def delivered_payment_totals(spark: SparkSession, tables_dir: str, out_topic: str = "payments-out",
                              work_dir: str | None = None) -> DataFrame:
     """Running totals per account of the payments delivered to ``out_topic``, each counted once

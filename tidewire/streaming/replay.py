@@ -38,6 +38,20 @@ def newest_first(df: DataFrame, slices: int) -> DataFrame:
     return _numbered(df.repartitionByRange(slices * TASKS_PER_SLICE, F.col("timestamp").desc_nulls_last()))
 
 
+def by_day(df: DataFrame) -> tuple[DataFrame, int]:
+    """The messages with a ``slice`` for each UTC day that has any, and the number of slices.
+
+    Messages of one topic lie together, so that a reader of one topic passes over the rest.
+    """
+    day = F.floor(F.unix_seconds("timestamp") / 86400)
+    days = sorted(r[0] for r in df.select(day).distinct().collect())
+    if not days:
+        return df.withColumn("slice", F.lit(0)), 0
+    place = F.array_position(F.array(*map(F.lit, days)), day) - 1
+    return (df.withColumn("slice", place.cast("int"))
+            .repartitionByRange(len(days) * TASKS_PER_SLICE, "slice", *MESSAGE_KEY)), len(days)
+
+
 def _numbered(dealt: DataFrame) -> DataFrame:
     return dealt.withColumn("slice", F.floor(F.spark_partition_id() / TASKS_PER_SLICE).cast("int"))
 
