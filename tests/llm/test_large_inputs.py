@@ -1,6 +1,7 @@
 """Very long texts and very common keys give what small ones give."""
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -11,8 +12,10 @@ from tidewire.llm import license_scan
 from tidewire.llm.language_id import BUCKETS, _buckets
 from tidewire.llm.license_scan import TEMPLATES, scan_licenses
 from tidewire.llm.line_dedup import drop_repeated_lines
+from tidewire.llm.ngram_jaccard import link_similar
 from tidewire.llm.skew import join_counted
 from tidewire.llm.words import texts
+from tidewire.session import checkpoint_root
 
 
 @pytest.mark.parametrize("text", ["añb€😀c" * 40, "x" * 200, "😀" * 90, "ab" * 33 + "é"])
@@ -70,3 +73,23 @@ def test_a_line_of_most_documents(spark):
     got = {r["doc_id"]: (r["text"], r["n_lines"], r["n_dropped"])
            for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got == brute.without_repeated_lines(rows)
+
+
+@pytest.mark.parametrize(("ngram", "percent"), [(3, 90), (5, 80)])
+def test_near_copies_are_compared_about_once_each(spark, ngram, percent):
+    draw = random.Random(8)
+    rows = []
+    for family in range(5):
+        words = [f"w{draw.randrange(10**6)}" for _ in range(300)]
+        for k in range(40):
+            # One word of each copy is changed, made up for the test.
+            copy = list(words)
+            copy[draw.randrange(300)] = f"changed{k}"
+            rows.append((family * 40 + k, " ".join(copy)))
+    root = Path(checkpoint_root(spark).removeprefix("file:")) / "tidewire"
+    earlier = set(root.glob("similar-*"))
+    found = link_similar(spark.createDataFrame(rows, "doc_id long, text string"), ngram=ngram, percent=percent).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 40 for i, _ in rows}
+    work, = set(root.glob("similar-*")) - earlier
+    compared = sum(spark.read.parquet(str(p)).count() for p in work.glob("*-pairs"))
+    assert compared <= len(rows)

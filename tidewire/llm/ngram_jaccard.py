@@ -14,7 +14,8 @@ Relations between sets save most of the work that is left:
   document; one that grows with the set screens what is left.  Only the texts of pairs that
   pass both move at all.
 * Each list has a hub, the document with the fewest rarer n-grams before the shared one.
-  All others are compared with the hub only.  A document that links to the hub takes over
+  All others are compared with the hub only: with one of their hubs first, and with the
+  rest only while these are in another group.  A document that links to the hub takes over
   what is known of the hub: its group.  Those left outside are compared with a few
   witnesses, and after that only with documents of the same hub that are still in another
   group.  So a group of thousands of near-copies takes thousands of comparisons, not
@@ -263,10 +264,11 @@ def link_similar(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
 
     def compared(pairs: DataFrame, name: str) -> DataFrame:
         """The pairs (a, b) that link."""
-        # Each end finds its text by itself, so that no text moves along to the other end's.
-        one, other = (known.join(pairs, F.col("doc_id") == F.col(end)).select("a", "b", F.col("text").alias(f"text_{end}"))
-                      for end in "ab")
-        return written(one.join(other, ["a", "b"]).select("a", "b", "text_a", "text_b").mapInArrow(
+        # Most pairs have their hub, the smaller id, in common: its text moves once for all of them.
+        one = known.join(pairs, F.col("doc_id") == F.col("a")).select("a", "b", F.col("text").alias("text_a"))
+        other = known.join(pairs.select(F.col("b").alias("doc_id")), "doc_id", "left_semi").select(
+            F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
+        return written(one.join(other, "b").select("a", "b", "text_a", "text_b").mapInArrow(
             _compare(ngram, percent), "a long, b long, linked boolean").filter("linked").select("a", "b"), f"{name}-links")
 
     def grouped(links: DataFrame) -> DataFrame:
@@ -275,13 +277,18 @@ def link_similar(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
         for end in ("doc", "hub"):
             group = groups.select(F.col("node").alias(end), F.col("component").alias(f"{end}_group"))
             table = table.join(group, end, "left").withColumn(f"{end}_group", F.coalesce(f"{end}_group", end))
-        return table.drop("can_link")
+        return table
 
-    links = compared(screened(met.filter("can_link").select("doc", F.col("hub").alias("other")), "hub"), "hub")
+    # Near-copies share many hubs, and one link is enough to bring a document into their group.
+    links = compared(screened(met.filter("can_link").groupBy("doc").agg(F.min("hub").alias("other")), "first"), "first")
     outside = F.col("doc_group") != F.col("hub_group")
     other = F.struct(F.col("doc").alias("other"), F.col("doc_group").alias("other_group"), F.col("doc_mark").alias("other_mark"))
-    for turn in ("witness", "other"):
+    for turn in ("hub", "witness", "other"):
         now = written(grouped(links), f"{turn}-groups")
+        if turn == "hub":
+            pairs = now.filter(outside & F.col("can_link")).select("doc", F.col("hub").alias("other"))
+            links = links.union(compared(screened(pairs, turn), turn))
+            continue
         if turn == "witness":
             # A few of those that met the hub, half of them from outside its group.
             drawn = [F.struct(F.xxhash64("doc", F.lit(k)).alias("draw"), other.alias("other")) for k in range(WITNESSES)]
