@@ -5,7 +5,7 @@ import random
 import pytest
 
 from tidewire.operators.dedup import distinct_messages
-from tidewire.operators.ordered import count_at_or_above, prior_max
+from tidewire.operators.ordered import count_at_or_above, place_and_later_min, prior_max
 
 KEY = ["topic", "partition", "offset"]
 
@@ -146,3 +146,14 @@ def test_bucketed_commit_regressions_match_sql(spark, odd):
     got = delivery.commit_regressions(spark, odd).toPandas()
     expected = duck(odd).execute(delivery.COMMIT_REGRESSIONS_SQL).df()
     assert same_rows(got, expected)
+
+
+@pytest.mark.parametrize("width", [1, 7, 1 << 20])
+def test_place_and_later_min_never_scans_the_rest_of_a_group_for_each_row(spark, width):
+    draw = random.Random(4)
+    rows = [(g, o, draw.randrange(1000)) for g in "ab" for o in draw.sample(range(200), 60)]
+    got = place_and_later_min(spark.createDataFrame(rows, "g string, o long, v long"), ["g"], "o", "v", width)
+    want = {(g, o, v, 1 + sum(h == g and p < o for h, p, _ in rows),
+             min((w for h, p, w in rows if h == g and p > o), default=None)) for g, o, v in rows}
+    assert {tuple(r) for r in got.select("g", "o", "v", "place", "later_min").collect()} == want
+    assert "unboundedfollowing" not in got._jdf.queryExecution().toString().lower()

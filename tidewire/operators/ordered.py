@@ -84,14 +84,17 @@ def place_and_later_min(df: DataFrame, group: list[str], order: str, value: str,
     from 1, and ``later_min``, the least ``value`` of the rows after it (null for the last)."""
     b = "_bucket"
     rows = df.withColumn(b, F.floor(F.col(order) / F.lit(bucket_width)).cast("long"))
-    within = Window.partitionBy(*group, b).orderBy(order)
-    across = Window.partitionBy(*group).orderBy(b)
+    # What comes later is gathered from the end: a running minimum, where a frame that
+    # reaches to the end would be computed anew for each row.
+    before = (Window.unboundedPreceding, -1)
+    later = Window.partitionBy(*group, b).orderBy(F.desc(order)).rowsBetween(*before)
+    across = Window.partitionBy(*group)
     carry = (rows.groupBy(*group, b).agg(F.count("*").alias("_n"), F.min(value).alias("_least"))
-             .select(*group, b, F.sum("_n").over(across.rowsBetween(Window.unboundedPreceding, -1)).alias("_earlier"),
-                     F.min("_least").over(across.rowsBetween(1, Window.unboundedFollowing)).alias("_later")))
-    return (rows.withColumn("_place", F.row_number().over(within))
-            .withColumn("_after", F.min(value).over(within.rowsBetween(1, Window.unboundedFollowing)))
+             .select(*group, b, F.sum("_n").over(across.orderBy(b).rowsBetween(Window.unboundedPreceding, 0)).alias("_so_far"),
+                     F.min("_least").over(across.orderBy(F.desc(b)).rowsBetween(*before)).alias("_later")))
+    return (rows.withColumn("_n_after", F.count("*").over(later))
+            .withColumn("_after", F.min(value).over(later))
             .join(carry, [*group, b])
-            .withColumn("place", F.col("_place") + F.coalesce("_earlier", F.lit(0)))
+            .withColumn("place", F.col("_so_far") - F.col("_n_after"))
             .withColumn("later_min", F.least("_after", "_later"))
-            .drop(b, "_place", "_after", "_earlier", "_later"))
+            .drop(b, "_n_after", "_after", "_so_far", "_later"))
