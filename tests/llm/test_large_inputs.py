@@ -93,3 +93,24 @@ def test_near_copies_are_compared_about_once_each(spark, ngram, percent):
     work, = set(root.glob("similar-*")) - earlier
     compared = sum(spark.read.parquet(str(p)).count() for p in work.glob("*-pairs"))
     assert compared <= len(rows)
+
+
+def test_only_texts_of_similar_documents_are_shuffled(spark):
+    draw = random.Random(8)
+    rows = [(k, " ".join(f"{draw.randrange(16**12):x}" for _ in range(1000))) for k in range(300)]
+    # Near-copies of the first three, made up for the test.
+    rows += [(300 + k, rows[k][1] + " changed") for k in range(3)]
+    folders = [Path(d.getPath()) for d in spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()]
+
+    def shuffled():
+        return {p: p.stat().st_size for folder in folders for p in folder.rglob("shuffle_*.data")}
+
+    setting, earlier = "spark.sql.autoBroadcastJoinThreshold", shuffled()
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")  # as if the tables were large
+    try:
+        found = link_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert {r.doc_id: r.component_id for r in found} == {k: k % 300 for k, _ in rows}
+    assert sum(size for p, size in shuffled().items() if p not in earlier) < sum(len(text) for _, text in rows) / 2

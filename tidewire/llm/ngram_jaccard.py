@@ -28,6 +28,7 @@ in a sketch of fixed size, over all documents.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -41,10 +42,13 @@ from tidewire.llm.packing import binary, joined
 from tidewire.llm.words import BETWEEN_SPACES, LOWER, find_words, hash_ranges, hash_windows, texts
 from tidewire.session import new_work_dir
 
-SLOT_BITS = 18
-SEGMENTS = 16
+# With fewer slots, common n-grams of a large corpus look as rare as others.
+SLOT_BITS = 22
+SEGMENTS = 256
 MARKS = [f"mark{k}" for k in range(16)]  # of 64 bits each
 WITNESSES = 8
+# So few pairs are sent to the texts, and only texts of these pairs are shuffled.
+FEW_PAIRS = 500_000
 
 
 def _sets(column: pa.Array, size: int) -> Iterator[tuple[slice, list[np.ndarray]]]:
@@ -72,6 +76,15 @@ def _wide_mark(grams: np.ndarray) -> bytes:
     return _mark(grams, max(64, 1 << (2 * len(grams)).bit_length())).tobytes()
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    """Compressed counts, their lowest bytes first: nearly all others are 0."""
+    return zlib.compress(counts.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(packed), np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel()
+
+
 def _describe(size: int):
     """A row for each document, and at a task's end rows with its part of the sketch."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,7 +102,7 @@ def _describe(size: int):
         yield pa.RecordBatch.from_arrays(
             [pa.nulls(SEGMENTS, pa.int64()), pa.nulls(SEGMENTS, pa.int64()), pa.nulls(SEGMENTS, pa.binary()), pa.nulls(SEGMENTS, pa.binary()),
              pa.array(range(SEGMENTS), pa.int32()),
-             pa.array([s.tobytes() for s in np.split(sketch, SEGMENTS)], pa.binary()),
+             pa.array([_packed(s) for s in np.split(sketch, SEGMENTS)], pa.binary()),
              *(pa.nulls(SEGMENTS, pa.int64()) for _ in MARKS)], names=names)
     return run
 
@@ -97,7 +110,8 @@ def _describe(size: int):
 def _add_up(group: pa.Table) -> pa.Table:
     total = np.zeros((1 << SLOT_BITS) // SEGMENTS, np.int64)
     for counts in group["counts"]:
-        total += np.frombuffer(counts.as_py(), np.uint32)
+        total += _unpacked(counts.as_py())
+    total = np.minimum(total, np.iinfo(np.uint32).max).astype(np.uint32)
     return pa.table([group["segment"][:1], pa.array([total.tobytes()], pa.binary())], names=["segment", "counts"])
 
 
@@ -162,9 +176,11 @@ def _can_link(percent: int, size: str, place: str, other_size: str, other_place:
 
 
 def _marks_allow(percent: int, one: str, other: str) -> Column:
-    """Whether two marks, with the sets' sizes beside them, differ little enough for a link."""
+    """Whether two marks, and the sets' sizes beside them, differ little enough for a link."""
     differ = " + ".join(f"bit_count({one}.{m} ^ {other}.{m})" for m in MARKS)
-    return F.expr(f"{100 + percent} * ({differ}) <= {100 - percent} * ({one}.n_shingles + {other}.n_shingles)")
+    sizes = f"{one}.n_shingles, {other}.n_shingles"
+    return F.expr(f"100 * least({sizes}) >= {percent} * greatest({sizes})"
+                  f" and {100 + percent} * ({differ}) <= {100 - percent} * ({one}.n_shingles + {other}.n_shingles)")
 
 
 def _differing_bits(one: bytes, other: bytes) -> int:
@@ -195,6 +211,30 @@ def _compare(size: int, percent: int):
     return run
 
 
+def _with_both(pairs: DataFrame, table: DataFrame) -> DataFrame:
+    """``pairs`` (a, b) with the columns of ``table`` for either doc_id, as ``text_a`` and ``text_b``.
+
+    Most pairs have their hub, the smaller id, in common: its row moves once for all of them.
+    """
+    few = pairs.count() <= FEW_PAIRS
+
+    def side(end: str) -> DataFrame:
+        return table.select(F.col("doc_id").alias(end), *(F.col(c).alias(f"{c}_{end}") for c in table.columns if c != "doc_id"))
+
+    one, other = (F.broadcast(p) if few else p for p in (pairs, pairs.select("b")))
+    return side("a").join(one, "a").join(side("b").join(other, "b", "left_semi"), "b")
+
+
+def _apart(pairs: DataFrame, links: DataFrame) -> DataFrame:
+    """``pairs`` (a, b) that ``links`` leave in two groups, with the smaller group as low and the other as high."""
+    groups = connected_components(links)
+    for end in "ab":
+        group = groups.select(F.col("node").alias(end), F.col("component").alias(f"group_{end}"))
+        pairs = pairs.join(group, end, "left").withColumn(f"group_{end}", F.coalesce(f"group_{end}", end))
+    return pairs.filter("group_a != group_b").select(
+        "a", "b", F.least("group_a", "group_b").alias("low"), F.greatest("group_a", "group_b").alias("high"))
+
+
 def link_similar(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", ngram: int = 3,
                  percent: int = 90) -> DataFrame:
     """The group of every document under links of Jaccard similarity ``percent`` or more.
@@ -222,7 +262,7 @@ def link_similar(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
         + ", ".join(f"{m} long" for m in MARKS)), "sets")
     sketch = (described.filter("segment is not null").select("segment", "counts").groupBy("segment")
               .applyInArrow(_add_up, "segment int, counts binary").toArrow().sort_by("segment"))
-    rarity = spark.sparkContext.broadcast(joined(sketch["counts"], np.int64))
+    rarity = spark.sparkContext.broadcast(joined(sketch["counts"], np.uint32))
 
     known = docs.filter("doc_id is not null")
     members = written(known.mapInArrow(
@@ -256,21 +296,29 @@ def link_similar(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
 
     def screened(pairs: DataFrame, name: str) -> DataFrame:
         """The pairs (doc, other), each once, that the wide marks allow to link."""
-        one, other = (described.filter("doc_id is not null").select(
-            F.col("doc_id").alias(end), F.col("n_shingles").alias(f"size_{end}"), F.col("wide").alias(f"wide_{end}")) for end in "ab")
-        return written(pairs.select(F.greatest("other", "doc").alias("a"), F.least("other", "doc").alias("b")).distinct()
-                       .join(one, "a").join(other, "b").select("a", "b", "size_a", "wide_a", "size_b", "wide_b")
+        pairs = written(pairs.select(F.greatest("other", "doc").alias("a"), F.least("other", "doc").alias("b")).distinct(),
+                        f"{name}-met")
+        sized = described.filter("doc_id is not null").select("doc_id", F.col("n_shingles").alias("size"), "wide")
+        return written(_with_both(pairs, sized).select("a", "b", "size_a", "wide_a", "size_b", "wide_b")
                        .mapInArrow(_screen(percent), "a long, b long"), f"{name}-pairs").distinct()
 
     def compared(pairs: DataFrame, name: str) -> DataFrame:
         """The pairs (a, b) that link."""
-        # Most pairs have their hub, the smaller id, in common: its text moves once for all of them.
-        one = known.join(pairs, F.col("doc_id") == F.col("a")).select("a", "b", F.col("text").alias("text_a"))
-        other = known.join(pairs.select(F.col("b").alias("doc_id")), "doc_id", "left_semi").select(
-            F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-        return written(one.join(other, "b").select("a", "b", "text_a", "text_b").mapInArrow(
+        return written(_with_both(pairs, known).select("a", "b", "text_a", "text_b").mapInArrow(
             _compare(ngram, percent), "a long, b long, linked boolean").filter("linked").select("a", "b"), f"{name}-links")
 
+    def joining(links: DataFrame, pairs: DataFrame, name: str) -> DataFrame:
+        """``links`` and those of ``pairs`` that join groups.
+
+        Each group is compared by one pair first, with the smallest other group that it has a
+        pair with.  The other pairs are compared only if their groups are still apart.
+        """
+        first = written(_apart(pairs, links).groupBy("high").agg(F.min(F.struct("low", "a", "b")).alias("pair"))
+                        .select("pair.a", "pair.b"), f"{name}-one")
+        links = links.union(compared(first, f"{name}-one"))
+        rest = written(_apart(pairs.join(first, ["a", "b"], "left_anti"), links).select("a", "b"), f"{name}-rest")
+        return links.union(compared(rest, f"{name}-rest"))
+
     def grouped(links: DataFrame) -> DataFrame:
         """``met`` with the groups that the links found so far make."""
         groups, table = connected_components(links), met
@@ -287,7 +335,7 @@ def link_similar(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
         now = written(grouped(links), f"{turn}-groups")
         if turn == "hub":
             pairs = now.filter(outside & F.col("can_link")).select("doc", F.col("hub").alias("other"))
-            links = links.union(compared(screened(pairs, turn), turn))
+            links = joining(links, screened(pairs, turn), turn)
             continue
         if turn == "witness":
             # A few of those that met the hub, half of them from outside its group.
@@ -299,7 +347,7 @@ def link_similar(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
             others = now.select("hub", other.alias("other")).select("hub", "other.*")
         pairs = (now.filter(outside).join(others, "hub").filter("doc_group != other_group")
                  .filter(_marks_allow(percent, "doc_mark", "other_mark")))
-        links = links.union(compared(screened(pairs, turn), turn))
+        links = joining(links, screened(pairs, turn), turn)
 
     groups = connected_components(links)
     return (sets.join(groups, "node", "left")
