@@ -52,11 +52,17 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """doc_id, n_tokens, ids (little-endian unsigned 32-bit) and the text they decode to."""
+    """doc_id, n_tokens, ids (little-endian unsigned 32-bit) and the text they decode to.
+
+    The ids are written before they are decoded.  In one pass, each task would need two
+    Python workers, and executors keep their workers in memory for later stages.
+    """
     vocabulary = Vocabulary(read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)))
-    encoded = encode_texts(docs, vocabulary).select(
+    encoded, path = encode_texts(docs, vocabulary), f"{new_work_dir(spark, 'tokens')}/ids"
+    encoded.write.parquet(path)
+    described = spark.read.schema(encoded.schema).parquet(path).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", F.col("ids").alias("to_decode"))
-    return decode_ids(encoded, vocabulary, ids_col="to_decode").select(
+    return decode_ids(described, vocabulary, ids_col="to_decode").select(
         "doc_id", "n_tokens", "ids", F.col("decoded").cast("string").alias("text"))
 
 

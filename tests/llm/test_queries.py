@@ -132,6 +132,14 @@ def test_pipeline(spark, odd, docs):
     assert not any(hit for _, hit, _ in brute.benchmark_hits(left, items).values())
 
 
+@needs_vocabularies
+def test_tokenising_needs_one_python_worker_a_task(spark, odd, docs, capsys):
+    found = corpus_pipeline.tokenise(spark, spark.read.parquet(f"{odd}/documents.parquet"), odd)
+    found.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+    assert {r.doc_id: r.text for r in found.collect()} == {k: r.text or "" for k, r in docs.items()}
+
+
 @needs_vocabularies
 def test_pipeline_without_documents(spark, odd, tmp_path):
     for name in ("documents", "labels", "benchmark"):
